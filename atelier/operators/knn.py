@@ -16,16 +16,23 @@ so that buckets hold a few hundred vectors.
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier.operators.ranking import top_n_per_group
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _schema(id_type: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("id", id_type), T.StructField("other_id", id_type),
