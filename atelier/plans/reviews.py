@@ -212,6 +212,49 @@ def verified_reviews(reviews: DataFrame, transactions: DataFrame) -> DataFrame:
                     (bought == F.col("verified_purchase")).alias("flag_ok"))
 
 
+def similar_reviews_rule(reviews: DataFrame, k: int = 5) -> DataFrame:
+    """For each review, the ``k`` most similar other reviews by a fixed rule:
+    0.45 same article + 0.25 same sentiment label (nulls equal) + a rating term
+    greatest(0, 0.30 - 0.075 * |rating difference|), or 0.10 when a rating is null;
+    ties by newer review, then smaller id.
+
+    The score only depends on (same article, same label, other rating), so the
+    winners always lie in small pools: the newest k+1 reviews of every
+    (article, label, rating) cell for same-article candidates, and, for other
+    articles, the newest 2k of each (label, rating) cell taken from the newest k
+    per article (at most k per article, so any article still leaves k others).
+    Every review scores a bounded candidate set; no pairs are enumerated.
+    """
+    r = reviews.select("review_id", "article_id", "sentiment_label", "rating", "created_at")
+    newest = [F.col("created_at").desc_nulls_last(), F.col("review_id")]
+    cell = ["sentiment_label", "rating"]
+    same_pool = top_n_per_group(r, ["article_id", *cell], newest, k + 1, "_p")
+    per_article = top_n_per_group(r, ["article_id", *cell], newest, k, "_p").drop("_p")
+    other_pool = top_n_per_group(per_article, cell, newest, 2 * k, "_p").drop("_p")
+    labels = [row[0] for row in r.select("sentiment_label").distinct().collect()]
+    label_arr = F.array(*[F.lit(v).cast("string") for v in labels])
+
+    def cand(pool, prefix):
+        return pool.select(*[F.col(c).alias(f"{prefix}{c}") for c in
+                             ("review_id", "article_id", "sentiment_label", "rating", "created_at")])
+    same = r.join(cand(same_pool, "o_"), r["article_id"] == F.col("o_article_id"))
+    probe = r.withColumn("_label", F.explode(label_arr))
+    others = probe.join(F.broadcast(cand(other_pool, "o_")), probe["_label"].eqNullSafe(F.col("o_sentiment_label"))) \
+        .where(F.col("o_article_id") != F.col("article_id")).drop("_label")
+    pairs = same.unionByName(others).where(F.col("o_review_id") != F.col("review_id"))
+    def d(x):
+        return F.lit(x).cast("decimal(6,3)")
+    rating_term = F.when(F.col("rating").isNull() | F.col("o_rating").isNull(), d(0.10)) \
+        .otherwise(F.greatest(d(0), d(0.30) - d(0.075) * F.abs(F.col("rating") - F.col("o_rating"))))
+    score = (F.when(F.col("article_id") == F.col("o_article_id"), d(0.45)).otherwise(d(0))
+             + F.when(F.col("sentiment_label").eqNullSafe(F.col("o_sentiment_label")), d(0.25)).otherwise(d(0))
+             + rating_term)
+    scored = pairs.select("review_id", F.col("o_review_id").alias("other_id"), score.alias("_s"), "o_created_at")
+    top = top_n_per_group(scored, ["review_id"], [F.col("_s").desc(), F.col("o_created_at").desc_nulls_last(),
+                                                  F.col("other_id")], k)
+    return top.select("review_id", F.col("rank").cast("int"), "other_id", F.col("_s").cast("double").alias("score"))
+
+
 # ---------------------------------------------------------------- runners
 
 def _run(fn, *tables):
@@ -239,3 +282,4 @@ run_review_leaders = _run(review_leaders, "reviews")
 run_rating_sentiment_mismatch = _run(rating_sentiment_mismatch, "reviews")
 run_article_rating = _run(article_rating, "reviews")
 run_verified_reviews = _run(verified_reviews, "reviews", "transactions")
+run_similar_reviews_rule = _run(similar_reviews_rule, "reviews")
