@@ -10,7 +10,8 @@ from atelier.functions.events import count_stage
 from atelier.operators.quantiles import exact_quantiles
 from atelier.operators.ranking import exact_ntile, top_n_per_group
 from atelier.plans.sales import top_n_global
-from atelier.sources.conformed import latest_articles, unique_events, unique_transactions
+from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, TX_ALL_SQL, TX_SQL, latest_articles,
+                                       unique_events, unique_transactions)
 from atelier.sources.tables import Shop
 
 RFM_AS_OF = "2025-01-01"
@@ -312,3 +313,131 @@ def run_customer_history(spark: SparkSession, base: str) -> DataFrame:
 def run_conform_customers(spark: SparkSession, base: str) -> DataFrame:
     s = Shop(spark, base)
     return conform_customers(s.customers, s.transactions)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CUSTOMER_CLV_SQL = """
+WITH o AS (SELECT customer_id, count(*) AS n, sum(total_amount) AS s, min(order_date) AS first_order_date,
+                  max(order_date) AS last_order_date FROM shop_orders GROUP BY 1)
+SELECT c.customer_id, coalesce(o.n, 0) AS total_orders, CAST(coalesce(o.s, 0) AS DECIMAL(22,2)) AS total_spent,
+       CAST((2 * CAST(o.s * 100 AS HUGEINT) + o.n) // (2 * o.n) AS DECIMAL(24,0)) * CAST(0.01 AS DECIMAL(3,2))
+         AS avg_order_value, o.first_order_date, o.last_order_date,
+       date_diff('day', CAST(o.first_order_date AS DATE), CAST(o.last_order_date AS DATE)) AS customer_lifespan_days
+FROM customers c LEFT JOIN o USING (customer_id)"""
+
+PURCHASE_FREQUENCY_SQL = """
+WITH p AS (SELECT customer_id, count(*) AS total_orders,
+                  CAST(date_trunc('month', min(order_date)) AS DATE) AS first_month,
+                  CAST(date_trunc('month', max(order_date)) AS DATE) AS last_month
+           FROM shop_orders GROUP BY 1)
+SELECT *, CAST(date_diff('month', first_month, last_month) + 1 AS INTEGER) AS months_active,
+       total_orders / (date_diff('month', first_month, last_month) + 1) AS avg_orders_per_month FROM p"""
+
+RFM_SQL = """
+WITH p AS (SELECT customer_id, date_diff('day', CAST(max(order_date) AS DATE), DATE '2025-01-01') AS recency_days,
+                  count(*) AS frequency, CAST(sum(total_amount) AS DECIMAL(22,2)) AS monetary
+           FROM shop_orders GROUP BY 1)
+SELECT *, ntile(4) OVER (ORDER BY recency_days, customer_id) AS r_score,
+       ntile(4) OVER (ORDER BY frequency, customer_id) AS f_score,
+       ntile(4) OVER (ORDER BY monetary, customer_id) AS m_score FROM p"""
+
+CUSTOMER_ENGAGEMENT_SQL = f"""
+WITH {EVENTS_SQL},
+e AS (SELECT customer_id, count(*) AS total_events, count(*) FILTER (WHERE etype = 'view') AS views,
+             count(*) FILTER (WHERE etype = 'click') AS clicks, count(*) FILTER (WHERE etype = 'wishlist') AS wishlists,
+             count(*) FILTER (WHERE etype IN ('add_to_cart', 'cart')) AS carts,
+             count(*) FILTER (WHERE etype IN ('purchase', 'buy')) AS purchases FROM ev GROUP BY 1),
+o AS (SELECT customer_id, count(*) AS n FROM shop_orders GROUP BY 1),
+r AS (SELECT customer_id, count(*) AS n FROM reviews GROUP BY 1)
+SELECT c.customer_id, coalesce(e.total_events, 0) AS total_events, coalesce(e.views, 0) AS views,
+       coalesce(e.clicks, 0) AS clicks, coalesce(e.wishlists, 0) AS wishlists, coalesce(e.carts, 0) AS carts,
+       coalesce(e.purchases, 0) AS purchases, coalesce(o.n, 0) AS total_orders, coalesce(r.n, 0) AS total_reviews
+FROM customers c LEFT JOIN e USING (customer_id) LEFT JOIN o USING (customer_id) LEFT JOIN r USING (customer_id)"""
+
+CUSTOMER_DEMOGRAPHICS_SQL = """
+SELECT customer_id, age, active, club_member_status, fashion_news_frequency,
+       date_diff('day', CAST(signup_date AS DATE), DATE '2025-01-01') AS signup_age_days FROM customers"""
+
+TRAILING_WINDOW_SPEND_SQL = f"""
+WITH {TX_SQL}
+SELECT customer_id, count(*) AS transactions, coalesce(sum(price), 0) AS total_spent, min(t_dat) AS first_purchase,
+       max(t_dat) AS last_purchase, date_diff('day', max(t_dat), DATE '2024-12-31') AS recency_days,
+       count(*) FILTER (WHERE t_dat BETWEEN DATE '2024-12-31' - INTERVAL 6 MONTH AND DATE '2024-12-31') AS frequency_6m,
+       coalesce(sum(price) FILTER (WHERE t_dat BETWEEN DATE '2024-12-31' - INTERVAL 6 MONTH AND DATE '2024-12-31'), 0)
+         AS monetary_6m,
+       count(*) FILTER (WHERE t_dat BETWEEN DATE '2024-12-31' - INTERVAL 12 MONTH AND DATE '2024-12-31')
+         AS frequency_12m,
+       coalesce(sum(price) FILTER (WHERE t_dat BETWEEN DATE '2024-12-31' - INTERVAL 12 MONTH AND DATE '2024-12-31'), 0)
+         AS monetary_12m
+FROM tx GROUP BY 1"""
+
+ORDER_BEHAVIOR_SQL = """
+WITH i AS (SELECT order_id, sum(quantity) AS q FROM order_items GROUP BY 1)
+SELECT o.customer_id, count(DISTINCT o.order_id) AS total_orders, coalesce(sum(i.q), 0) AS total_items,
+       CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(sum(o.total_amount) AS DOUBLE) / count(DISTINCT o.order_id) AS avg_order_value
+FROM shop_orders o LEFT JOIN i USING (order_id) GROUP BY 1"""
+
+TOP_CATEGORY_SQL = f"""
+WITH {TX_ALL_SQL}, {LATEST_ARTICLES_SQL},
+c AS (SELECT t.customer_id, lower(trim(a.product_type_name)) AS ptype, count(*) AS n
+      FROM tx_all t JOIN latest_articles a USING (article_id) GROUP BY 1, 2)
+SELECT customer_id, ptype AS top_type, n AS purchases FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, ptype NULLS FIRST) AS rn FROM c)
+WHERE rn = 1"""
+
+TOP_K_CATEGORIES_SQL = f"""
+WITH {TX_ALL_SQL}, {LATEST_ARTICLES_SQL},
+c AS (SELECT t.customer_id, lower(trim(a.product_type_name)) AS ptype, count(*) AS n
+      FROM tx_all t JOIN latest_articles a USING (article_id) WHERE a.product_type_name IS NOT NULL GROUP BY 1, 2)
+SELECT customer_id, list_slice(list(ptype ORDER BY n DESC, ptype), 1, 3) AS top_categories FROM c GROUP BY 1"""
+
+CHANNEL_PREFERENCE_SQL = f"""
+WITH {TX_ALL_SQL},
+p AS (SELECT customer_id, count(*) FILTER (WHERE sales_channel_id = 1) AS channel_1,
+             count(*) FILTER (WHERE sales_channel_id = 2) AS channel_2,
+             count(*) FILTER (WHERE sales_channel_id = 3) AS channel_3
+      FROM tx_all WHERE sales_channel_id IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN channel_1 >= channel_2 AND channel_1 >= channel_3 THEN 1
+               WHEN channel_2 >= channel_3 THEN 2 ELSE 3 END AS preferred_channel FROM p"""
+
+RFM_QUINTILES_SQL = f"""
+WITH {TX_SQL},
+p AS (SELECT customer_id, date_diff('day', max(t_dat), DATE '2025-01-01') AS recency, count(*) AS frequency,
+             CAST(sum(coalesce(price, 0)) AS DOUBLE) AS monetary FROM tx GROUP BY 1),
+e AS (SELECT list_distinct(quantile_cont(recency, [0, 0.2, 0.4, 0.6, 0.8, 1])) AS re,
+             list_distinct(quantile_cont(frequency, [0, 0.2, 0.4, 0.6, 0.8, 1])) AS fe,
+             list_distinct(quantile_cont(monetary, [0, 0.2, 0.4, 0.6, 0.8, 1])) AS me FROM p),
+b AS (SELECT p.*, greatest(len(list_filter(re, lambda x: x < recency)) - 1, 0) AS r_bin,
+             greatest(len(list_filter(fe, lambda x: x < frequency)) - 1, 0) AS f_bin,
+             greatest(len(list_filter(me, lambda x: x < monetary)) - 1, 0) AS m_bin FROM p, e)
+SELECT *, r_bin + f_bin + m_bin AS rfm_score FROM b"""
+
+LOYALTY_SUMMARY_SQL = """
+SELECT 'summary' AS row_kind, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS customer_id,
+       count(loyalty_score) AS customers, min(loyalty_score) AS min_score, max(loyalty_score) AS max_score,
+       CAST(round(avg(loyalty_score), 2) AS DECIMAL(16,2)) AS avg_score FROM customers
+UNION ALL
+SELECT 'top', rank, customer_id, NULL, NULL, loyalty_score, NULL FROM (
+  SELECT row_number() OVER (ORDER BY loyalty_score DESC, customer_id) AS rank, customer_id, loyalty_score
+  FROM customers) WHERE rank <= 20"""
+
+CUSTOMER_HISTORY_SQL = """
+SELECT customer_id, position, order_id, order_date, total_amount, payment_status FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS position
+  FROM shop_orders) WHERE position <= 10"""
+
+CONFORM_CUSTOMERS_SQL = f"""
+WITH {TX_SQL},
+recent AS (SELECT DISTINCT customer_id FROM tx WHERE t_dat >= (SELECT max(t_dat) FROM tx) - INTERVAL 90 DAY),
+c AS (SELECT *, trim(email) AS em,
+             row_number() OVER (PARTITION BY lower(trim(email)) ORDER BY customer_id) AS n FROM customers)
+SELECT c.customer_id,
+       CASE WHEN n >= 2 THEN
+         lower(CASE WHEN strpos(em, '@') > 0 THEN split_part(em, '@', 1) ELSE em END) || '+' || n || '@' ||
+         lower(CASE WHEN strpos(em, '@') > 0 THEN substr(em, strpos(em, '@') + 1) ELSE '' END)
+       ELSE em END AS email,
+       coalesce(c.active, r.customer_id IS NOT NULL) AS active,
+       coalesce(nullif(trim(gender), ''), 'Other') AS gender, age, club_member_status, signup_date
+FROM c LEFT JOIN recent r USING (customer_id)"""

@@ -10,7 +10,7 @@ from atelier.functions.ids import canonical_article_id
 from atelier.operators.ranking import top_n_per_group
 from atelier.operators import sessions as sessions_op
 from atelier.plans.sales import top_n_global
-from atelier.sources.conformed import latest_articles, unique_events
+from atelier.sources.conformed import EVENTS_SQL, LATEST_ARTICLES_SQL, canon_sql, latest_articles, unique_events
 from atelier.sources.tables import Shop
 
 #: Funnel stage numbers used for the furthest stage of a session.
@@ -200,3 +200,95 @@ def run_latest_events(spark: SparkSession, base: str) -> DataFrame:
 
 def run_event_search(spark: SparkSession, base: str) -> DataFrame:
     return event_search(Shop(spark, base).site_events)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EVENTS_ENRICHED_SQL = f"""
+WITH {EVENTS_SQL}, {LATEST_ARTICLES_SQL}
+SELECT e.event_id, e.customer_id, e.session_id, e.article_id, e.etype AS event_type, e.created_at, a.category_id,
+       hour(e.created_at) AS event_hour, dayofweek(e.created_at) AS event_day
+FROM ev e LEFT JOIN latest_articles a ON a.article_id = {canon_sql('e.article_id')}"""
+
+EVENT_TYPE_COUNTS_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT etype AS event_type, count(*) AS total,
+       CAST(round(count(*) / (SELECT count(*) FROM ev) * 100, 2) AS DECIMAL(6,2)) AS percentage
+FROM ev GROUP BY 1"""
+
+EVENTS_PER_HOUR_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT 'hour' AS kind, CAST(hour(created_at) AS VARCHAR) AS period, count(*) AS events FROM ev GROUP BY 2
+UNION ALL
+SELECT 'day', strftime(created_at, '%Y-%m-%d'), count(*) FROM ev GROUP BY 2"""
+
+EVENT_STATS_SQL = """
+SELECT count(DISTINCT event_id) AS total_events, count(DISTINCT customer_id) AS unique_customers,
+       count(DISTINCT article_id) AS unique_articles, count(DISTINCT session_id) AS unique_sessions
+FROM site_events"""
+
+FUNNEL_METRICS_SQL = f"""
+WITH {EVENTS_SQL},
+t AS (SELECT count(*) FILTER (WHERE etype = 'view') AS views, count(*) FILTER (WHERE etype = 'click') AS clicks,
+             count(*) FILTER (WHERE etype = 'wishlist') AS wishlists,
+             count(*) FILTER (WHERE etype IN ('add_to_cart', 'cart')) AS carts,
+             count(*) FILTER (WHERE etype IN ('purchase', 'buy')) AS purchases FROM ev)
+SELECT *,
+  CASE WHEN views = 0 THEN NULL ELSE CAST(round(clicks / views * 100, 2) AS DECIMAL(12,2)) END AS click_rate,
+  CASE WHEN clicks = 0 THEN NULL ELSE CAST(round(carts / clicks * 100, 2) AS DECIMAL(12,2)) END AS cart_rate,
+  CASE WHEN carts = 0 THEN NULL ELSE CAST(round(purchases / carts * 100, 2) AS DECIMAL(12,2)) END AS purchase_rate,
+  CASE WHEN views = 0 THEN NULL ELSE CAST(round(purchases / views * 100, 2) AS DECIMAL(12,2)) END AS overall_rate
+FROM t"""
+
+FUNNEL_BY_ARTICLE_USERS_SQL = f"""
+WITH {EVENTS_SQL},
+s AS (SELECT {canon_sql('article_id')} AS article_id, customer_id, etype FROM ev
+      WHERE customer_id IS NOT NULL AND article_id IS NOT NULL
+        AND etype IN ('view', 'click', 'add_to_cart', 'cart', 'purchase', 'buy')),
+p AS (SELECT article_id, count(DISTINCT customer_id) FILTER (WHERE etype = 'view') AS viewers,
+             count(DISTINCT customer_id) FILTER (WHERE etype = 'click') AS clickers,
+             count(DISTINCT customer_id) FILTER (WHERE etype IN ('add_to_cart', 'cart')) AS carters,
+             count(DISTINCT customer_id) FILTER (WHERE etype IN ('purchase', 'buy')) AS buyers FROM s GROUP BY 1)
+SELECT *, CASE WHEN viewers = 0 THEN 0.0 ELSE clickers / viewers END AS click_rate,
+       CASE WHEN clickers = 0 THEN 0.0 ELSE carters / clickers END AS cart_rate,
+       CASE WHEN carters = 0 THEN 0.0 ELSE buyers / carters END AS purchase_rate FROM p"""
+
+SESSIONIZE_SQL = f"""
+WITH {EVENTS_SQL},
+f AS (SELECT event_id, customer_id, created_at, etype,
+             CASE WHEN lag(created_at) OVER w IS NULL OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS s
+      FROM ev WHERE customer_id IS NOT NULL
+      WINDOW w AS (PARTITION BY customer_id ORDER BY created_at, event_id)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY customer_id ORDER BY created_at, event_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM f)
+SELECT event_id, customer_id, CAST(session_no AS INTEGER) AS session_no,
+       min(created_at) OVER (PARTITION BY customer_id, session_no) AS session_start FROM n"""
+
+SESSION_PATHS_SQL = f"""
+WITH s AS ({SESSIONIZE_SQL.replace('SELECT event_id, customer_id, CAST(session_no', 'SELECT event_id, customer_id, etype, created_at, CAST(session_no')}),
+p AS (SELECT string_agg(coalesce(etype, 'unknown'), '>' ORDER BY created_at, event_id) AS path,
+             max(CASE WHEN etype IN ('purchase', 'buy') THEN 4 WHEN etype IN ('add_to_cart', 'cart') THEN 3
+                      WHEN etype = 'click' THEN 2 WHEN etype = 'view' THEN 1 ELSE 0 END) AS furthest_stage
+      FROM s GROUP BY customer_id, session_no)
+SELECT path, CAST(max(furthest_stage) AS INTEGER) AS furthest_stage, count(*) AS sessions FROM p GROUP BY 1"""
+
+SESSION_COUNTS_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT customer_id, count(DISTINCT session_id) AS sessions, count(DISTINCT CAST(created_at AS DATE)) AS active_days,
+       count(*) AS events FROM ev WHERE customer_id IS NOT NULL GROUP BY 1"""
+
+LATEST_EVENTS_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT article_id, position, event_id, event_type, customer_id, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY created_at DESC, event_id DESC) AS position
+  FROM ev WHERE article_id IS NOT NULL) WHERE position <= 5"""
+
+EVENT_SEARCH_SQL = f"""
+WITH {EVENTS_SQL},
+m AS (SELECT * FROM ev WHERE coalesce(contains(lower(event_type), 'cart'), false)
+        OR coalesce(contains(lower(session_id), 'cart'), false) OR coalesce(contains(lower(customer_id), 'cart'), false)
+        OR coalesce(contains(lower(article_id), 'cart'), false)
+        OR contains(CAST(event_id AS VARCHAR), 'cart'))
+SELECT row_number() OVER (ORDER BY created_at DESC, event_id DESC) AS position, event_id, event_type, customer_id,
+       article_id, created_at FROM m ORDER BY created_at DESC, event_id DESC LIMIT 200"""

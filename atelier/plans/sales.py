@@ -10,7 +10,8 @@ from atelier.functions.dates import date_lit, first_of_month, ts_lit
 from atelier.functions.ids import canonical_article_id
 from atelier.functions.pricing import sale_active, sale_price, shop_price, stock_status
 from atelier.operators.ranking import top_n_per_group
-from atelier.sources.conformed import latest_articles, unique_transactions
+from atelier.sources.conformed import (LATEST_ARTICLES_SQL, SHOP_PRICE_SQL, TX_SQL, canon_sql,
+                                       latest_articles, unique_transactions)
 from atelier.sources.tables import Shop
 
 ITEM_TYPE = T.ArrayType(T.StructType([
@@ -415,3 +416,138 @@ def run_approx_daily_reach(spark: SparkSession, base: str) -> DataFrame:
 def run_approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     s = Shop(spark, base)
     return approx_price_quantiles(s.transactions, s.articles)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MONTHLY_SALES_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS total_orders,
+       sum(total_amount) AS total_revenue, count(DISTINCT customer_id) AS unique_customers
+FROM shop_orders GROUP BY 1"""
+
+DAILY_SALES_SQL = """
+SELECT CAST(order_date AS DATE) AS day, count(*) AS total_orders, sum(total_amount) AS total_revenue,
+       count(DISTINCT customer_id) AS unique_customers
+FROM shop_orders GROUP BY 1"""
+
+REVENUE_BY_CHANNEL_DAY_SQL = f"""
+WITH {TX_SQL}
+SELECT t_dat, sales_channel_id, coalesce(sum(price), 0) AS total_revenue, count(*) AS total_transactions
+FROM tx GROUP BY 1, 2"""
+
+ORDER_LINES_FLAT_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}
+SELECT i.order_item_id, i.order_id, o.customer_id, o.order_date, o.payment_status, i.article_id,
+       a.prod_name, a.product_type_name, c.age, i.quantity, i.unit_price, i.line_total
+FROM order_items i JOIN shop_orders o USING (order_id)
+LEFT JOIN latest_articles a ON a.article_id = {canon_sql('i.article_id')}
+LEFT JOIN customers c ON c.customer_id = o.customer_id"""
+
+PRODUCT_DEMAND_SQL = """
+SELECT i.article_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, sum(i.quantity) AS quantity_sold,
+       sum(i.line_total) AS revenue, count(DISTINCT i.order_id) AS orders
+FROM order_items i JOIN shop_orders o USING (order_id) GROUP BY 1, 2"""
+
+SALES_BY_ATTRIBUTE_SQL = f"""
+WITH {TX_SQL}, {LATEST_ARTICLES_SQL}
+SELECT a.product_group_name, a.section_name, count(*) AS sales, count(DISTINCT t.customer_id) AS unique_customers,
+       count(DISTINCT t.article_id) AS articles, avg(CAST(t.price AS DOUBLE)) AS avg_price, sum(t.price) AS revenue
+FROM tx t JOIN latest_articles a USING (article_id) GROUP BY 1, 2"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = """
+SELECT row_number() OVER (ORDER BY total_spent DESC, customer_id) AS rank, * FROM (
+  SELECT customer_id, count(*) AS orders, sum(total_amount) AS total_spent FROM shop_orders GROUP BY 1)
+ORDER BY total_spent DESC, customer_id LIMIT 5"""
+
+PAYMENT_STATUS_SUMMARY_SQL = """
+SELECT coalesce(nullif(lower(trim(payment_status)), ''), 'pending') AS payment_status, count(*) AS orders,
+       min(order_date) AS oldest, max(order_date) AS newest
+FROM shop_orders GROUP BY 1"""
+
+DASHBOARD_KPIS_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}
+SELECT
+  (SELECT coalesce(sum(total_amount), 0) FROM shop_orders WHERE CAST(order_date AS DATE) = DATE '2024-12-31')
+    AS revenue_today,
+  (SELECT coalesce(sum(total_amount), 0) FROM shop_orders
+    WHERE CAST(order_date AS DATE) BETWEEN DATE '2024-12-01' AND DATE '2024-12-31') AS revenue_month,
+  (SELECT count(*) FROM shop_orders) AS total_orders,
+  (SELECT count(*) FROM customers) AS total_customers,
+  (SELECT count(*) FROM latest_articles WHERE stock > 0 AND stock < 25) AS low_stock_articles,
+  (SELECT count(*) FROM reviews WHERE created_at >= TIMESTAMP '2024-12-24 00:00:00'
+     AND created_at < TIMESTAMP '2025-01-01 00:00:00') AS recent_reviews"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH {TX_SQL},
+m AS (SELECT CAST(date_trunc('month', t_dat) AS DATE) AS month, sum(price) AS revenue FROM tx GROUP BY 1),
+g AS (SELECT month, revenue,
+        CASE WHEN row_number() OVER (ORDER BY month) = 1 THEN 0.0
+             WHEN lag(revenue) OVER (ORDER BY month) = 0 THEN NULL
+             ELSE round((CAST(revenue AS DOUBLE) - CAST(lag(revenue) OVER (ORDER BY month) AS DOUBLE))
+                        / CAST(lag(revenue) OVER (ORDER BY month) AS DOUBLE) * 100, 2) END AS growth_pct
+      FROM m)
+SELECT * FROM g ORDER BY month DESC LIMIT 18"""
+
+REVENUE_WINDOW_COMPARE_SQL = f"""
+WITH {TX_SQL},
+d AS (SELECT t_dat, sum(price) AS rev FROM tx GROUP BY 1),
+r AS (SELECT rev, row_number() OVER (ORDER BY t_dat DESC) AS rk FROM d),
+s AS (SELECT coalesce(sum(rev) FILTER (WHERE rk <= 30), 0) AS recent,
+             coalesce(sum(rev) FILTER (WHERE rk > 30 AND rk <= 60), 0) AS previous FROM r)
+SELECT recent, previous,
+       CASE WHEN previous = 0 THEN NULL
+            ELSE (CAST(recent AS DOUBLE) - CAST(previous AS DOUBLE)) / CAST(previous AS DOUBLE) * 100 END
+         AS change_pct,
+       CAST(recent AS DOUBLE) * 1.05 AS predicted_next FROM s"""
+
+BASKET_TOTALS_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+p AS (SELECT article_id, {SHOP_PRICE_SQL.format(p='price')} AS sp, sale_discount_pct, sale_starts_at,
+             sale_ends_at FROM latest_articles),
+lp AS (SELECT article_id,
+         CASE WHEN coalesce(sale_discount_pct, 0) > 0
+                   AND (sale_starts_at IS NULL OR sale_starts_at <= TIMESTAMP '2024-12-01 00:00:00')
+                   AND (sale_ends_at IS NULL OR TIMESTAMP '2024-12-01 00:00:00' <= sale_ends_at)
+              THEN CAST(round(sp * (100 - sale_discount_pct) / 100, 2) AS DECIMAL(10,2)) ELSE sp END AS line_price
+       FROM p WHERE sp IS NOT NULL),
+b AS (SELECT c.customer_id, sum(c.quantity) AS items, CAST(sum(c.quantity * lp.line_price) AS DECIMAL(22,2)) AS subtotal
+      FROM cart c JOIN lp ON lp.article_id = {canon_sql('c.article_id')} GROUP BY 1)
+SELECT customer_id, items, subtotal, CAST(round(subtotal * 0.10, 2) AS DECIMAL(22,2)) AS tax,
+       CAST(CASE WHEN subtotal > 25000 THEN 0 ELSE 350 END AS DECIMAL(22,2)) AS shipping,
+       subtotal + CAST(round(subtotal * 0.10, 2) AS DECIMAL(22,2))
+         + CAST(CASE WHEN subtotal > 25000 THEN 0 ELSE 350 END AS DECIMAL(22,2)) AS total
+FROM b"""
+
+CHECKOUT_BATCH_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+p AS (SELECT article_id, {SHOP_PRICE_SQL.format(p='price')} AS sp, coalesce(stock, 0) AS stock FROM latest_articles),
+l AS (SELECT c.customer_id, c.quantity, p.article_id AS aid, p.sp, p.stock
+      FROM cart c LEFT JOIN p ON p.article_id = {canon_sql('c.article_id')})
+SELECT customer_id,
+       NOT bool_or(aid IS NULL OR sp IS NULL OR sp = 0 OR quantity > stock) AS accepted,
+       count(*) AS n_lines,
+       CASE WHEN bool_or(aid IS NULL OR sp IS NULL OR sp = 0 OR quantity > stock) THEN NULL
+            ELSE CAST(round(sum(quantity * sp), 2) AS DECIMAL(22,2)) END AS total_amount
+FROM l GROUP BY 1"""
+
+STOCK_AFTER_ORDERS_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+o AS (SELECT {canon_sql('article_id')} AS article_id, sum(quantity) AS ordered FROM order_items GROUP BY 1),
+s AS (SELECT a.article_id, coalesce(o.ordered, 0) AS ordered,
+             CAST(greatest(coalesce(a.stock, 0) - coalesce(o.ordered, 0), 0) AS INTEGER) AS stock
+      FROM latest_articles a LEFT JOIN o USING (article_id))
+SELECT *, CASE WHEN stock = 0 THEN 'Out of Stock' WHEN stock < 5 THEN 'Low Stock' ELSE 'In Stock' END AS status
+FROM s"""
+
+RECOMPUTE_ORDER_TOTALS_SQL = """
+WITH l AS (SELECT order_id, sum(line_total) AS s FROM order_items GROUP BY 1)
+SELECT o.order_id, o.total_amount AS old_total,
+       coalesce(CAST(round(l.s, 2) AS DECIMAL(12,2)), o.total_amount) AS total_amount,
+       coalesce(CAST(round(l.s, 2) AS DECIMAL(12,2)), o.total_amount) <> o.total_amount AS changed
+FROM shop_orders o LEFT JOIN l USING (order_id)"""
+
+ORDERS_FROM_TRANSACTIONS_SQL = f"""
+WITH {TX_SQL}
+SELECT customer_id, t_dat AS order_date, count(*) AS n_lines,
+       CAST(round(sum(coalesce(price, 0)), 2) AS DECIMAL(12,2)) AS total_amount
+FROM tx GROUP BY 1, 2"""

@@ -56,3 +56,34 @@ def unique_events(events: DataFrame, *, canonical: bool = False) -> DataFrame:
 def valid_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews whose rating lies in the 1..5 star range."""
     return reviews.where(F.col("rating").between(1, 5))
+
+
+# ---------------------------------------------------------------- SQL twins
+# DuckDB fragments of the same conformed views, used to state independent
+# reference SQL for the jobs (each statement stays self-contained).
+
+def canon_sql(col: str) -> str:
+    """Canonical article id in SQL: trimmed, left-padded with '0' to 10."""
+    return f"CASE WHEN length(trim({col})) < 10 THEN lpad(trim({col}), 10, '0') ELSE trim({col}) END"
+
+
+LATEST_ARTICLES_SQL = f"""latest_articles AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT * REPLACE ({canon_sql('article_id')} AS article_id),
+           row_number() OVER (PARTITION BY {canon_sql('article_id')} ORDER BY last_updated DESC) AS _rn
+    FROM articles) WHERE _rn = 1)"""
+
+TX_SQL = f"""tx AS (
+  SELECT DISTINCT transaction_id, t_dat, customer_id, {canon_sql('article_id')} AS article_id, price,
+         sales_channel_id
+  FROM transactions WHERE t_dat IS NOT NULL)"""
+
+TX_ALL_SQL = f"""tx_all AS (
+  SELECT DISTINCT transaction_id, t_dat, customer_id, {canon_sql('article_id')} AS article_id, price,
+         sales_channel_id
+  FROM transactions)"""
+
+EVENTS_SQL = """ev AS (SELECT DISTINCT *, lower(trim(event_type)) AS etype FROM site_events)"""
+
+SHOP_PRICE_SQL = ("CASE WHEN {p} > 0 AND {p} < 100 THEN CAST(greatest(990, round({p} * 1000) * 100 - 10) "
+                  "AS DECIMAL(10,2)) ELSE CAST({p} AS DECIMAL(10,2)) END")
