@@ -12,8 +12,8 @@ from atelier.functions.ids import canonical_article_id
 from atelier.functions.pricing import sale_active, shop_price, stock_status
 from atelier.plans.sales import top_n_global
 from atelier.operators.ranking import top_n_per_group
-from atelier.sources.conformed import (latest_articles, unique_events, unique_transactions,
-                                       valid_reviews)
+from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, SHOP_PRICE_SQL, TX_ALL_SQL, canon_sql,
+                                       latest_articles, unique_events, unique_transactions, valid_reviews)
 from atelier.sources.tables import SCHEMAS, Shop
 
 CATALOG_AS_OF = "2024-12-01 00:00:00"
@@ -393,3 +393,160 @@ def run_subset_by_catalog(spark: SparkSession, base: str) -> DataFrame:
 def run_article_content_dataset(spark: SparkSession, base: str) -> DataFrame:
     s = Shop(spark, base)
     return article_content_dataset(s.articles, s.categories)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PRODUCT_PERFORMANCE_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}, {EVENTS_SQL},
+e AS (SELECT {canon_sql('article_id')} AS aid, count(*) FILTER (WHERE etype = 'view') AS v,
+             count(*) FILTER (WHERE etype IN ('add_to_cart', 'cart')) AS c,
+             count(*) FILTER (WHERE etype IN ('purchase', 'buy')) AS p FROM ev GROUP BY 1),
+r AS (SELECT {canon_sql('article_id')} AS aid, avg(rating) AS ar, count(*) AS n FROM reviews
+      WHERE rating BETWEEN 1 AND 5 GROUP BY 1),
+o AS (SELECT {canon_sql('article_id')} AS aid, sum(line_total) AS rev FROM order_items GROUP BY 1)
+SELECT a.article_id, a.prod_name, coalesce(e.v, 0) AS total_views, coalesce(e.c, 0) AS total_carts,
+       coalesce(e.p, 0) AS total_purchases, CAST(round(r.ar, 2) AS DECIMAL(10,2)) AS avg_rating,
+       coalesce(r.n, 0) AS total_reviews, CAST(coalesce(o.rev, 0) AS DECIMAL(22,2)) AS total_revenue
+FROM latest_articles a LEFT JOIN e ON e.aid = a.article_id LEFT JOIN r ON r.aid = a.article_id
+LEFT JOIN o ON o.aid = a.article_id"""
+
+CATEGORY_SALES_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+items AS (SELECT {canon_sql('article_id')} AS aid, sum(quantity) AS q, sum(line_total) AS rev
+          FROM order_items GROUP BY 1),
+rv AS (SELECT {canon_sql('article_id')} AS aid, rating FROM reviews WHERE rating BETWEEN 1 AND 5),
+cats AS (SELECT DISTINCT ON (category_id) category_id, name FROM categories ORDER BY category_id)
+SELECT c.category_id, c.name AS category_name,
+  (SELECT count(*) FROM latest_articles a WHERE a.category_id = c.category_id) AS total_articles,
+  coalesce((SELECT sum(i.q) FROM latest_articles a JOIN items i ON i.aid = a.article_id
+            WHERE a.category_id = c.category_id), 0) AS total_items_sold,
+  CAST(coalesce((SELECT sum(i.rev) FROM latest_articles a JOIN items i ON i.aid = a.article_id
+                 WHERE a.category_id = c.category_id), 0) AS DECIMAL(22,2)) AS total_revenue,
+  CAST(round((SELECT avg(rv.rating) FROM latest_articles a JOIN rv ON rv.aid = a.article_id
+              WHERE a.category_id = c.category_id), 2) AS DECIMAL(10,2)) AS avg_rating
+FROM cats c"""
+
+ARTICLE_INVENTORY_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}
+SELECT article_id, coalesce(stock, 0) AS stock,
+       CASE WHEN coalesce(stock, 0) = 0 THEN 'Out of Stock' WHEN coalesce(stock, 0) < 5 THEN 'Low Stock'
+            ELSE 'In Stock' END AS status FROM latest_articles"""
+
+SECTION_COUNTS_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+f AS (SELECT lower(section_name) AS s, product_group_name AS g FROM latest_articles)
+SELECT 1 AS section_id, 'men' AS section_name,
+       count(*) FILTER (WHERE s LIKE '%men%' OR s LIKE '%boy%') AS total_products FROM f
+UNION ALL SELECT 2, 'women', count(*) FILTER (WHERE s LIKE '%women%' OR s LIKE '%ladies%' OR s = 'mama') FROM f
+UNION ALL SELECT 3, 'kids', count(*) FILTER (WHERE s LIKE '%kids%' OR s LIKE '%baby%' OR s IN ('young girl', 'young boy'))
+  FROM f
+UNION ALL SELECT 4, 'unisex', count(*) FILTER (WHERE NOT (coalesce(g = 'Accessories', false) OR coalesce(
+  s LIKE '%men%' OR s LIKE '%women%' OR s LIKE '%kids%' OR s LIKE '%boy%' OR s LIKE '%girl%' OR s LIKE '%baby%',
+  false))) FROM f
+UNION ALL SELECT 5, 'accessories', count(*) FILTER (WHERE g = 'Accessories') FROM f"""
+
+CATEGORY_TREE_SQL = """
+WITH c AS (SELECT DISTINCT ON (category_id) * FROM categories ORDER BY category_id)
+SELECT c.category_id, c.name, p.name AS parent_name,
+       CASE WHEN c.parent_category_id IS NULL THEN 0
+            WHEN p.category_id IS NULL OR p.parent_category_id IS NULL THEN 1 ELSE 2 END AS depth,
+       coalesce((SELECT list(k.category_id ORDER BY k.category_id) FROM c k
+                 WHERE k.parent_category_id = c.category_id AND k.category_id <> c.category_id),
+                CAST([] AS INTEGER[])) AS children
+FROM c LEFT JOIN c p ON p.category_id = c.parent_category_id"""
+
+CATEGORY_ANCESTRY_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON (category_id) * FROM categories ORDER BY category_id),
+walk AS (
+  SELECT category_id, parent_category_id AS cur, name AS path, [category_id] AS seen, 0 AS depth FROM c
+  UNION ALL
+  SELECT w.category_id, p.parent_category_id, p.name || ' > ' || w.path, list_append(w.seen, p.category_id),
+         w.depth + 1
+  FROM walk w JOIN c p ON p.category_id = w.cur WHERE NOT list_contains(w.seen, w.cur))
+SELECT category_id, path, depth, cur IS NULL AS root_reached FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY depth DESC) AS rn FROM walk) WHERE rn = 1"""
+
+PRODUCT_ROLLUP_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+p AS (SELECT *, coalesce(CAST(product_code AS VARCHAR), article_id) AS style_key, {SHOP_PRICE_SQL.format(p='price')} AS sp
+      FROM latest_articles)
+SELECT style_key, list(article_id ORDER BY stock DESC NULLS LAST, article_id)[1] AS representative_id,
+       min(sp) AS min_price, max(sp) AS max_price, sum(coalesce(stock, 0)) AS total_stock, count(*) AS variant_count,
+       count(DISTINCT colour_group_name) AS colour_count, list(article_id ORDER BY article_id) AS variants
+FROM p GROUP BY 1"""
+
+CATALOG_HEALTH_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+s AS (SELECT coalesce(CAST(product_code AS VARCHAR), article_id) AS st, count(*) AS n,
+             bool_or(coalesce(sale_discount_pct, 0) > 0
+                     AND (sale_starts_at IS NULL OR sale_starts_at <= TIMESTAMP '2024-12-01 00:00:00')
+                     AND (sale_ends_at IS NULL OR TIMESTAMP '2024-12-01 00:00:00' <= sale_ends_at)) AS sale,
+             sum(coalesce(stock, 0)) AS stk FROM latest_articles GROUP BY 1)
+SELECT count(*) AS styles, sum(n) AS articles, count(*) FILTER (WHERE sale) AS styles_on_sale,
+       count(*) FILTER (WHERE stk BETWEEN 1 AND 50) AS low_stock_styles,
+       count(*) FILTER (WHERE stk = 0) AS out_of_stock_styles FROM s"""
+
+TOP_SELLING_STYLES_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+u AS (SELECT a.product_code, sum(i.quantity) AS value FROM order_items i
+      JOIN latest_articles a ON a.article_id = {canon_sql('i.article_id')} GROUP BY 1),
+st AS (SELECT product_code, sum(coalesce(stock, 0)) AS value FROM latest_articles GROUP BY 1)
+SELECT 'by_units' AS list, rank, product_code, value FROM (
+  SELECT *, row_number() OVER (ORDER BY value DESC, product_code) AS rank FROM u) WHERE rank <= 10
+UNION ALL
+SELECT 'by_stock', rank, product_code, value FROM (
+  SELECT *, row_number() OVER (ORDER BY value DESC, product_code) AS rank FROM st) WHERE rank <= 10"""
+
+ARTICLE_SEARCH_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}
+SELECT article_id, prod_name, coalesce(lower(trim(prod_name)) = 'ribbed', false) AS match_name
+FROM latest_articles
+WHERE coalesce(contains(lower(prod_name), 'ribbed'), false) OR coalesce(contains(lower(product_type_name), 'ribbed'), false)
+   OR coalesce(contains(lower(product_group_name), 'ribbed'), false)
+   OR coalesce(contains(lower(detail_desc), 'ribbed'), false)"""
+
+FILTER_OPTIONS_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}, {TX_ALL_SQL},
+r AS (SELECT {canon_sql('article_id')} AS aid, avg(rating) AS ar FROM reviews WHERE rating BETWEEN 1 AND 5 GROUP BY 1),
+pop AS (SELECT article_id, count(*) AS n FROM tx_all GROUP BY 1)
+SELECT min({SHOP_PRICE_SQL.format(p='a.price')}) AS min_price, max({SHOP_PRICE_SQL.format(p='a.price')}) AS max_price,
+       min(r.ar) AS min_rating, max(r.ar) AS max_rating, min(coalesce(pop.n, 0)) AS min_popularity,
+       max(coalesce(pop.n, 0)) AS max_popularity
+FROM latest_articles a LEFT JOIN r ON r.aid = a.article_id LEFT JOIN pop ON pop.article_id = a.article_id"""
+
+CONFORM_ARTICLES_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}, {TX_ALL_SQL},
+avgp AS (SELECT article_id, avg(price) AS ap FROM tx_all WHERE price > 0 GROUP BY 1),
+b AS (SELECT a.*, CASE WHEN a.price IS NULL OR a.price = 0 THEN coalesce(avgp.ap, 0.01) ELSE a.price END AS bp
+      FROM latest_articles a LEFT JOIN avgp USING (article_id))
+SELECT article_id, product_code, trim(prod_name) AS prod_name, trim(product_type_name) AS product_type_name,
+       section_name, index_group_name, category_id, {SHOP_PRICE_SQL.format(p='bp')} AS price,
+       coalesce(stock, 0) AS stock FROM b"""
+
+DERIVE_CATEGORIES_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+t AS (SELECT article_id, nullif(trim(product_type_name), '') AS ty FROM latest_articles),
+ids AS (SELECT ty, dense_rank() OVER (ORDER BY ty) AS id FROM (SELECT DISTINCT ty FROM t WHERE ty IS NOT NULL))
+SELECT t.article_id, t.ty AS category_name, CAST(ids.id AS INTEGER) AS category_id FROM t LEFT JOIN ids USING (ty)"""
+
+SUBSET_BY_CATALOG_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}, {TX_ALL_SQL},
+kept AS (SELECT article_id FROM latest_articles WHERE trim(product_type_name) IN ('Jacket', 'Hoodie', 'Cap')
+         OR (trim(product_type_name) = 'Trousers' AND coalesce(contains(section_name, 'Tailoring'), false)))
+SELECT transaction_id, t_dat, customer_id, article_id, price, sales_channel_id FROM tx_all
+WHERE article_id IN (SELECT article_id FROM kept)"""
+
+ARTICLE_CONTENT_DATASET_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+c AS (SELECT DISTINCT ON (category_id) * FROM categories ORDER BY category_id),
+s AS (SELECT min(CAST(price AS DOUBLE)) AS mn, max(CAST(price AS DOUBLE)) AS mx FROM latest_articles)
+SELECT a.article_id, c.name AS category_name, p.name AS parent_name,
+       CASE WHEN c.category_id IS NULL THEN NULL WHEN c.parent_category_id IS NULL THEN 0
+            WHEN p.category_id IS NULL OR p.parent_category_id IS NULL THEN 1 ELSE 2 END AS depth,
+       CAST(floor(epoch(TIMESTAMP '2025-01-01 00:00:00' - a.created_at) / 86400) AS INTEGER) AS lifecycle_days,
+       (CAST(a.price AS DOUBLE) - s.mn) / (s.mx - s.mn + 0.0001) AS price_scaled,
+       concat_ws(' ', coalesce(a.prod_name, ''), coalesce(a.product_type_name, ''), coalesce(a.colour_group_name, ''))
+         AS content_text
+FROM latest_articles a LEFT JOIN c ON c.category_id = a.category_id
+LEFT JOIN c p ON p.category_id = c.parent_category_id, s"""
