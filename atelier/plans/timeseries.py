@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from atelier.operators.ranking import global_row_number
 from atelier.operators.series import gap_fill, index_series, observed_daily
-from atelier.sources.conformed import latest_articles, unique_transactions
+from atelier.sources.conformed import LATEST_ARTICLES_SQL, TX_SQL, latest_articles, unique_transactions
 from atelier.sources.tables import Shop
 
 HORIZON = 30
@@ -325,3 +325,195 @@ run_resample_totals = _run(resample_totals, "transactions")
 run_forecast_backtest = _run(forecast_backtest, "transactions")
 run_forecast_metrics = _run(forecast_metrics, "transactions")
 run_recursive_forecast = _run(recursive_forecast, "transactions")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+OBSERVED_SQL = f"""{TX_SQL},
+obs AS (SELECT article_id, t_dat AS date, count(*) AS sales, sum(price) AS revenue_obs,
+               avg(CAST(price AS DOUBLE)) AS price_obs FROM tx GROUP BY 1, 2)"""
+
+FILLED_SQL = f"""{OBSERVED_SQL},
+span AS (SELECT article_id, min(date) AS lo, max(date) AS hi FROM obs GROUP BY 1),
+days AS (SELECT article_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+f0 AS (SELECT d.article_id, d.date, coalesce(o.sales, 0) AS sales, o.price_obs FROM days d
+       LEFT JOIN obs o USING (article_id, date)),
+filled AS (SELECT article_id, date, sales,
+  coalesce(last_value(price_obs IGNORE NULLS) OVER (PARTITION BY article_id ORDER BY date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           first_value(price_obs IGNORE NULLS) OVER (PARTITION BY article_id ORDER BY date
+             ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0.0) AS price FROM f0)"""
+
+DAILY_SALES_DATASET_SQL = f"""
+WITH {OBSERVED_SQL}, {LATEST_ARTICLES_SQL}
+SELECT o.article_id, a.category_id, o.date, o.sales AS daily_sales, CAST(o.revenue_obs AS DECIMAL(20,4)) AS daily_revenue,
+       o.price_obs AS avg_price, dayofweek(o.date) IN (0, 6) AS is_weekend, isodow(o.date) - 1 AS weekday,
+       day(o.date) AS day, month(o.date) AS month, year(o.date) AS year,
+       avg(o.sales) OVER (PARTITION BY o.article_id ORDER BY o.date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7,
+       avg(o.sales) OVER (PARTITION BY o.article_id ORDER BY o.date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+         AS rolling_30
+FROM obs o LEFT JOIN latest_articles a USING (article_id)"""
+
+DAILY_CATEGORY_SALES_SQL = f"""
+WITH {TX_SQL}, {LATEST_ARTICLES_SQL}
+SELECT a.category_id, t.t_dat AS date, count(*) AS daily_sales, CAST(sum(t.price) AS DECIMAL(20,4)) AS daily_revenue,
+       avg(CAST(t.price AS DOUBLE)) AS avg_price
+FROM tx t JOIN latest_articles a USING (article_id) WHERE a.category_id IS NOT NULL GROUP BY 1, 2"""
+
+WEEKLY_SALES_SQL = f"""
+WITH {TX_SQL},
+o AS (SELECT article_id, CAST(date_trunc('week', t_dat) AS DATE) + 6 AS week_end, count(*) AS s, sum(price) AS r
+      FROM tx GROUP BY 1, 2),
+span AS (SELECT article_id, min(week_end) AS lo, max(week_end) AS hi FROM o GROUP BY 1),
+w AS (SELECT article_id, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week_end FROM span)
+SELECT w.article_id, w.week_end, coalesce(o.s, 0) AS weekly_sales,
+       CAST(coalesce(o.r, 0) AS DECIMAL(20,4)) AS weekly_revenue
+FROM w LEFT JOIN o USING (article_id, week_end)"""
+
+GAP_FILL_DAILY_SQL = f"""
+WITH {FILLED_SQL}
+SELECT article_id, date, sales, price, sales * price AS revenue FROM filled"""
+
+SERIES_QUALITY_SQL = f"""
+WITH {OBSERVED_SQL}
+SELECT article_id, min(date) AS start_date, max(date) AS end_date, date_diff('day', min(date), max(date)) + 1 AS days,
+       count(*) AS observed_days, date_diff('day', min(date), max(date)) + 1 - count(*) AS missing_days,
+       (date_diff('day', min(date), max(date)) + 1 - count(*)) / (date_diff('day', min(date), max(date)) + 1)
+         AS zero_ratio
+FROM obs GROUP BY 1"""
+
+LAG_FEATURES_SQL = f"""
+WITH {FILLED_SQL}
+SELECT article_id, date, sales,
+       coalesce(lag(sales, 1) OVER w, 0) AS lag_1, coalesce(lag(sales, 7) OVER w, 0) AS lag_7,
+       avg(sales) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7,
+       avg(sales) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS rolling_30,
+       isodow(date) - 1 AS weekday, month(date) AS month
+FROM filled WINDOW w AS (PARTITION BY article_id ORDER BY date)"""
+
+TOP_SERIES_SQL = f"""
+WITH {FILLED_SQL},
+p AS (SELECT article_id, sum(sales) AS total_sales, count(*) AS n FROM filled GROUP BY 1),
+e AS (SELECT article_id, total_sales, CAST(n - least(n, 28) AS INTEGER) AS train_days,
+             CAST(least(n, 28) AS INTEGER) AS val_days FROM p)
+SELECT row_number() OVER (ORDER BY total_sales DESC, article_id) AS rank, * FROM e
+WHERE train_days >= 60 AND val_days >= 7 ORDER BY total_sales DESC, article_id LIMIT 100"""
+
+BASELINE_SQL = f"""{OBSERVED_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY date DESC) AS rk FROM obs),
+st AS (SELECT article_id, avg(sales) FILTER (WHERE rk <= 14) AS recent,
+              avg(sales) FILTER (WHERE rk > 14 AND rk <= 28) AS prev, max(date) AS last_date FROM r GROUP BY 1),
+st2 AS (SELECT *, coalesce(prev, recent) AS previous,
+               CASE WHEN prev IS NULL THEN 0.0 ELSE (recent - prev) / 14 END AS trend FROM st),
+fc AS (SELECT article_id, CAST(step AS INTEGER) AS step, CAST(last_date + CAST(step AS INTEGER) AS DATE) AS date,
+              greatest(0.0, recent + trend * step) AS raw,
+              CASE WHEN CASE WHEN previous = 0 THEN 0.0 ELSE (recent - previous) / previous * 100 END > 5 THEN 'up'
+                   WHEN CASE WHEN previous = 0 THEN 0.0 ELSE (recent - previous) / previous * 100 END < -5 THEN 'down'
+                   ELSE 'stable' END AS direction
+       FROM st2, range(1, 31) t(step))"""
+
+ROLLING_BASELINE_FORECAST_SQL = f"""
+WITH {BASELINE_SQL}
+SELECT article_id, step, date, round(raw, 2) AS predicted_sales, round(raw * 1.2 + 1, 2) AS upper_bound,
+       round(greatest(0.0, raw * 0.8 - 1), 2) AS lower_bound, direction FROM fc"""
+
+FORECAST_RISK_FLAGS_SQL = f"""
+WITH {BASELINE_SQL},
+p AS (SELECT article_id, max(round(raw, 2)) FILTER (WHERE step = 1) AS f, max(round(raw, 2)) FILTER (WHERE step = 30) AS l,
+             avg(round(raw, 2)) AS avg_sales FROM fc GROUP BY 1)
+SELECT article_id, (l - f) / 30 AS slope, avg_sales,
+       CASE WHEN (l - f) / 30 > 0.3 THEN 'Rising' WHEN (l - f) / 30 < -0.3 THEN 'Declining' ELSE 'Stable' END AS trend,
+       CASE WHEN avg_sales < 2 AND (l - f) / 30 > 0.3 THEN 'Launch' WHEN (l - f) / 30 > 0.3 THEN 'Growth'
+            WHEN abs((l - f) / 30) <= 0.3 AND avg_sales >= 5 THEN 'Mature' ELSE 'Decline' END AS lifecycle,
+       f > 0 AND coalesce(l / nullif(f, 0) < 0.6, false) AS stockout_risk,
+       CASE WHEN f = 0 THEN NULL ELSE l / f END AS drop_ratio
+FROM p"""
+
+FORECAST_CALENDAR_TOTALS_SQL = f"""
+WITH {BASELINE_SQL}
+SELECT article_id, 'week' AS grain, CAST(date_trunc('week', date) AS DATE) AS period, sum(round(raw, 2)) AS predicted_sales
+FROM fc GROUP BY 1, 3
+UNION ALL
+SELECT article_id, 'month', CAST(date_trunc('month', date) AS DATE), sum(round(raw, 2)) FROM fc GROUP BY 1, 3"""
+
+REVENUE_FORECAST_SQL = f"""
+WITH {BASELINE_SQL},
+fp AS (SELECT article_id, arg_min(price_obs, date) AS p FROM obs WHERE price_obs IS NOT NULL GROUP BY 1),
+g AS (SELECT avg(price_obs) AS gp FROM obs WHERE price_obs IS NOT NULL)
+SELECT fc.article_id, step, date, round(raw, 2) AS predicted_sales, coalesce(fp.p, g.gp) AS price,
+       round(raw, 2) * coalesce(fp.p, g.gp) AS predicted_revenue
+FROM fc LEFT JOIN fp USING (article_id), g"""
+
+SALES_MOMENTUM_SQL = f"""
+WITH {TX_SQL},
+p AS (SELECT article_id,
+             count(*) FILTER (WHERE t_dat > (SELECT max(t_dat) FROM tx) - 30) AS recent,
+             count(*) FILTER (WHERE t_dat > (SELECT max(t_dat) FROM tx) - 60
+                                AND t_dat <= (SELECT max(t_dat) FROM tx) - 30) AS previous FROM tx GROUP BY 1),
+c AS (SELECT *, CASE WHEN previous = 0 THEN 0.0 ELSE (recent - previous) / previous * 100 END AS change_pct
+      FROM p WHERE recent > 0)
+SELECT article_id, CAST(row_number() OVER (ORDER BY recent DESC, article_id) AS INTEGER) AS rank, recent, previous,
+       change_pct, CASE WHEN change_pct > 5 THEN 'up' WHEN change_pct < -5 THEN 'down' ELSE 'stable' END AS direction,
+       CASE WHEN change_pct > 5 THEN 'growth' WHEN change_pct < -5 THEN 'decline' ELSE 'maturity' END AS lifecycle
+FROM c"""
+
+DEMAND_RISK_LEVEL_SQL = f"""
+WITH {TX_SQL},
+p AS (SELECT article_id, count(*) AS sales FROM tx WHERE t_dat > (SELECT max(t_dat) FROM tx) - 30 GROUP BY 1)
+SELECT article_id, sales, sales / (SELECT max(sales) FROM p) AS ratio,
+       round(sales / (SELECT max(sales) FROM p), 2) AS risk_score,
+       CASE WHEN sales / (SELECT max(sales) FROM p) >= 0.65 THEN 'high'
+            WHEN sales / (SELECT max(sales) FROM p) >= 0.35 THEN 'medium' ELSE 'low' END AS level FROM p"""
+
+RESAMPLE_TOTALS_SQL = f"""
+WITH {TX_SQL},
+w AS (SELECT t_dat + CAST((8 - isodow(t_dat)) % 7 AS INTEGER) AS period, count(*) AS s, sum(price) AS r FROM tx GROUP BY 1),
+wa AS (SELECT CAST(unnest(generate_series(min(period), max(period), INTERVAL 7 DAY)) AS DATE) AS period FROM w),
+m AS (SELECT CAST(date_trunc('month', t_dat) AS DATE) AS period, count(*) AS s, sum(price) AS r FROM tx GROUP BY 1),
+ma AS (SELECT CAST(unnest(generate_series(min(period), max(period), INTERVAL 1 MONTH)) AS DATE) AS period FROM m)
+SELECT * FROM (SELECT 'week' AS grain, wa.period, coalesce(w.s, 0) AS sales, CAST(coalesce(w.r, 0) AS DECIMAL(20,4)) AS revenue
+               FROM wa LEFT JOIN w USING (period) ORDER BY period DESC LIMIT 26)
+UNION ALL
+SELECT * FROM (SELECT 'month', ma.period, coalesce(m.s, 0), CAST(coalesce(m.r, 0) AS DECIMAL(20,4))
+               FROM ma LEFT JOIN m USING (period) ORDER BY period DESC LIMIT 18)"""
+
+HOLDOUT_SQL = f"""{FILLED_SQL},
+s AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY date) AS idx,
+             count(*) OVER (PARTITION BY article_id) AS n FROM filled),
+h AS (SELECT *, n - 28 AS n_train FROM s WHERE n >= 35),
+st AS (SELECT article_id, max(sales) FILTER (WHERE idx = n_train) AS naive,
+              avg(sales) FILTER (WHERE idx > n_train - 14 AND idx <= n_train) AS roll14 FROM h GROUP BY 1),
+t AS (SELECT h.article_id, h.idx, h.sales, st.naive, st.roll14,
+             (SELECT s2.sales FROM h s2 WHERE s2.article_id = h.article_id
+                AND s2.idx = h.n_train - 6 + (h.idx - h.n_train - 1) % 7) AS seasonal
+      FROM h JOIN st USING (article_id) WHERE h.idx > h.n_train)"""
+
+FORECAST_BACKTEST_SQL = f"""
+WITH {HOLDOUT_SQL},
+r AS (SELECT article_id, sqrt(avg((sales - naive) ^ 2)) AS rmse_naive, sqrt(avg((sales - seasonal) ^ 2)) AS rmse_seasonal_7,
+             sqrt(avg((sales - roll14) ^ 2)) AS rmse_rolling_14 FROM t GROUP BY 1)
+SELECT *, CASE WHEN rmse_naive <= rmse_seasonal_7 AND rmse_naive <= rmse_rolling_14 THEN 'naive'
+               WHEN rmse_seasonal_7 <= rmse_rolling_14 THEN 'seasonal_7' ELSE 'rolling_14' END AS best_model FROM r"""
+
+FORECAST_METRICS_SQL = f"""
+WITH {HOLDOUT_SQL}
+SELECT article_id, avg((sales - roll14) ^ 2) AS mse, sqrt(avg((sales - roll14) ^ 2)) AS rmse,
+       CASE WHEN count(*) FILTER (WHERE sales = 0) = 0 THEN avg(abs((sales - roll14) / sales)) END AS mape,
+       avg(abs((sales - roll14) / sales)) FILTER (WHERE sales <> 0) AS safe_mape
+FROM t GROUP BY 1"""
+
+RECURSIVE_FORECAST_SQL = f"""
+WITH RECURSIVE {FILLED_SQL},
+s AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY date DESC) AS rk,
+             count(*) OVER (PARTITION BY article_id) AS n FROM filled),
+h AS (SELECT article_id, list(CAST(sales AS DOUBLE) ORDER BY date) AS w, max(date) AS last_date
+      FROM s WHERE n >= 7 AND rk <= 7 GROUP BY 1),
+rec AS (
+  SELECT article_id, 0 AS step, w, CAST(NULL AS DOUBLE) AS pred, last_date FROM h
+  UNION ALL
+  SELECT article_id, step + 1,
+         list_append(w[2:7], greatest(0.0, 0.5 * w[7] + 0.2 * w[1] + 0.3 * list_avg(w))),
+         greatest(0.0, 0.5 * w[7] + 0.2 * w[1] + 0.3 * list_avg(w)), last_date
+  FROM rec WHERE step < 30)
+SELECT article_id, CAST(step AS INTEGER) AS step, CAST(last_date + step AS DATE) AS date, pred AS predicted_sales
+FROM rec WHERE step >= 1"""
