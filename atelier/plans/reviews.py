@@ -12,7 +12,7 @@ from atelier.functions.ids import canonical_article_id
 from atelier.functions.text import WHITESPACE, clean_text as clean_text_expr, tokens, words
 from atelier.operators.ranking import top_n_per_group
 from atelier.plans.sales import top_n_global
-from atelier.sources.conformed import latest_articles, valid_reviews
+from atelier.sources.conformed import LATEST_ARTICLES_SQL, canon_sql, latest_articles, valid_reviews
 from atelier.sources.tables import Shop
 
 REVIEW_AS_OF = "2025-01-01 00:00:00"
@@ -283,3 +283,146 @@ run_rating_sentiment_mismatch = _run(rating_sentiment_mismatch, "reviews")
 run_article_rating = _run(article_rating, "reviews")
 run_verified_reviews = _run(verified_reviews, "reviews", "transactions")
 run_similar_reviews_rule = _run(similar_reviews_rule, "reviews")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CLEAN_SQL = ("trim(regexp_replace(regexp_replace(regexp_replace(lower({t}), '(https?://|www\\.)\\S*', ' ', 'g'), "
+             "'[^a-z]', ' ', 'g'), ' +', ' ', 'g'))")
+WORDS_SQL = "list_filter(regexp_split_to_array(coalesce({t}, ''), '\\s+'), lambda w: w <> '')"
+TOKENS_SQL = "list_filter(string_split(" + CLEAN_SQL + ", ' '), lambda w: w <> '')"
+
+REVIEWS_ENRICHED_SQL = f"""
+WITH {LATEST_ARTICLES_SQL}
+SELECT r.review_id, r.article_id, r.customer_id, r.rating, a.category_id,
+       CAST(floor(epoch(TIMESTAMP '2025-01-01 00:00:00' - r.created_at) / 86400) AS INTEGER) AS age_days,
+       CASE WHEN c.customer_id IS NULL THEN NULL
+            ELSE nullif(trim(concat_ws(' ', c.first_name, c.last_name)), '') END AS reviewer_name,
+       r.rating / 5 AS rating_score
+FROM reviews r LEFT JOIN latest_articles a ON a.article_id = {canon_sql('r.article_id')}
+LEFT JOIN customers c ON c.customer_id = r.customer_id"""
+
+CLEAN_TEXT_SQL = f"SELECT review_id, {CLEAN_SQL.format(t='review_text')} AS clean_text FROM reviews"
+
+SPLIT_SENTENCES_SQL = """
+WITH s AS (SELECT review_id, list_filter(list_transform(
+             string_split(regexp_replace(review_text, '([.!?])\\s+', '\\1' || chr(1), 'g'), chr(1)),
+             lambda x: trim(x)), lambda x: x <> '') AS sentences
+           FROM reviews WHERE review_text IS NOT NULL)
+SELECT review_id, sentences, CAST(len(sentences) AS INTEGER) AS n_sentences FROM s"""
+
+SPAM_FLAGS_SQL = f"""
+WITH w AS (SELECT review_id, coalesce(review_text, '') AS t, {WORDS_SQL.format(t='review_text')} AS ws FROM reviews),
+m AS (SELECT review_id, max(cnt) AS top FROM (SELECT review_id, word, count(*) AS cnt FROM
+        (SELECT review_id, unnest(ws) AS word FROM w) GROUP BY 1, 2) GROUP BY 1)
+SELECT w.review_id, CAST(len(ws) AS INTEGER) AS n_words,
+       CASE WHEN len(ws) = 0 THEN 0.0 ELSE coalesce(m.top, 0) / len(ws) END AS repeat_ratio,
+       len(ws) < 2 OR len(list_distinct(ws)) < 2 OR coalesce(list_bool_or(list_transform(range(1, length(t) - 2),
+         lambda i: substr(t, i, 1) = substr(t, i + 1, 1) AND substr(t, i, 1) = substr(t, i + 2, 1)
+                   AND substr(t, i, 1) = substr(t, i + 3, 1))), false) AS is_spam,
+       CASE WHEN len(ws) = 0 THEN 0.0 ELSE coalesce(m.top, 0) / len(ws) END > 0.4 AS repetitive
+FROM w LEFT JOIN m USING (review_id)"""
+
+TEXT_LENGTHS_SQL = f"""
+SELECT review_id, CAST(len({WORDS_SQL.format(t='review_text')}) AS INTEGER) AS n_words,
+       CAST(coalesce(length(review_text), 0) AS INTEGER) AS n_chars,
+       coalesce(length(review_text), 0) <> review_length AS length_mismatch FROM reviews"""
+
+SENTIMENT_FROM_RATING_SQL = """
+SELECT review_id, CASE WHEN rating <= 2 THEN 'negative' WHEN rating = 3 THEN 'neutral' ELSE 'positive' END AS derived,
+       lower(trim(sentiment_label)) = CASE WHEN rating <= 2 THEN 'negative' WHEN rating = 3 THEN 'neutral'
+                                           ELSE 'positive' END AS label_agrees FROM reviews"""
+
+PARSE_ASPECTS_SQL = """
+WITH p AS (SELECT review_id, CASE WHEN json_valid(aspect_terms) AND json_type(aspect_terms) = 'ARRAY'
+                                  THEN from_json(aspect_terms, '["VARCHAR"]') END AS terms FROM reviews),
+t AS (SELECT DISTINCT review_id, lower(trim(term)) AS aspect FROM (SELECT review_id, unnest(terms) AS term FROM p))
+SELECT aspect, count(*) AS reviews FROM t WHERE aspect IS NOT NULL AND aspect <> '' GROUP BY 1"""
+
+NGRAM_COUNTS_SQL = f"""
+WITH t AS (SELECT {TOKENS_SQL.format(t='review_text')} AS tk FROM reviews),
+g AS (SELECT 2 AS n, unnest(list_transform(range(1, len(tk)), lambda i: tk[i] || ' ' || tk[i + 1])) AS ngram FROM t
+      UNION ALL
+      SELECT 3, unnest(list_transform(range(1, len(tk) - 1), lambda i: tk[i] || ' ' || tk[i + 1] || ' ' || tk[i + 2]))
+      FROM t),
+c AS (SELECT n, ngram, count(*) AS occurrences FROM g GROUP BY 1, 2)
+SELECT n, rank, ngram, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY n ORDER BY occurrences DESC, ngram) AS rank FROM c) WHERE rank <= 30"""
+
+WORD_FREQUENCIES_SQL = f"""
+WITH t AS (SELECT coalesce(lower(trim(sentiment_label)), 'unlabelled') AS sentiment,
+                  unnest({TOKENS_SQL.format(t='review_text')}) AS word FROM reviews),
+c AS (SELECT sentiment, word, count(*) AS occurrences FROM t WHERE length(word) >= 3 GROUP BY 1, 2)
+SELECT sentiment, rank, word, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY occurrences DESC, word) AS rank FROM c)
+WHERE rank <= 200"""
+
+SENTIMENT_SUMMARY_SQL = """
+WITH p AS (SELECT article_id, count(*) AS total,
+                  count(*) FILTER (WHERE lower(trim(sentiment_label)) = 'positive') AS positive,
+                  count(*) FILTER (WHERE lower(trim(sentiment_label)) = 'neutral') AS neutral,
+                  count(*) FILTER (WHERE lower(trim(sentiment_label)) = 'negative') AS negative
+           FROM reviews GROUP BY 1)
+SELECT *, CAST(round(positive / total * 100, 2) AS DECIMAL(5,2)) AS positive_pct,
+       CAST(round(neutral / total * 100, 2) AS DECIMAL(5,2)) AS neutral_pct,
+       CAST(round(negative / total * 100, 2) AS DECIMAL(5,2)) AS negative_pct FROM p"""
+
+PRODUCT_REVIEW_FEATURES_SQL = f"""
+SELECT article_id, count(*) AS reviews, avg(rating) AS rating_mean, stddev_samp(rating) AS rating_std,
+       avg(CASE WHEN rating <= 2 THEN 1.0 ELSE 0.0 END) * 100 AS low_pct,
+       avg(len({WORDS_SQL.format(t='review_text')})) AS mean_words, stddev_samp(rating) AS controversy
+FROM reviews WHERE rating BETWEEN 1 AND 5 GROUP BY 1"""
+
+REVIEW_ACTIVITY_SQL = """
+SELECT 'length_rating_corr' AS kind, '' AS value, corr(CAST(review_length AS DOUBLE), CAST(rating AS DOUBLE)) AS number
+FROM reviews
+UNION ALL SELECT 'rating', CAST(rating AS VARCHAR), count(*) FROM reviews GROUP BY 2
+UNION ALL SELECT 'month', strftime(created_at, '%Y-%m'), count(*) FROM reviews GROUP BY 2
+UNION ALL SELECT 'language', coalesce(language, 'null'), count(*) FROM reviews GROUP BY 2
+UNION ALL SELECT 'verified', coalesce(CAST(verified_purchase AS VARCHAR), 'null'), count(*) FROM reviews GROUP BY 2"""
+
+REVIEW_LEADERS_SQL = """
+WITH p AS (SELECT article_id, count(*) AS n, stddev_samp(rating) AS sd FROM reviews
+           WHERE rating BETWEEN 1 AND 5 GROUP BY 1)
+SELECT 'most_reviewed' AS list, rank, article_id, value FROM (
+  SELECT article_id, CAST(n AS DOUBLE) AS value, row_number() OVER (ORDER BY n DESC, article_id) AS rank FROM p)
+WHERE rank <= 20
+UNION ALL
+SELECT 'most_controversial', rank, article_id, value FROM (
+  SELECT article_id, sd AS value, row_number() OVER (ORDER BY sd DESC NULLS LAST, article_id) AS rank FROM p
+  WHERE n >= 5) WHERE rank <= 20"""
+
+RATING_SENTIMENT_MISMATCH_SQL = """
+SELECT review_id, rating, sentiment_label FROM reviews
+WHERE abs(rating - CASE lower(trim(sentiment_label)) WHEN 'negative' THEN 1 WHEN 'neutral' THEN 3
+                                                      WHEN 'positive' THEN 5 END) >= 3"""
+
+ARTICLE_RATING_SQL = """
+SELECT 'article' AS scope, article_id, count(*) AS reviews, CAST(round(avg(rating), 2) AS DECIMAL(5,2)) AS avg_rating,
+       count(*) FILTER (WHERE rating >= 4) AS positive, count(*) FILTER (WHERE rating <= 2) AS critical
+FROM reviews WHERE rating BETWEEN 1 AND 5 GROUP BY 2
+UNION ALL
+SELECT 'all', NULL, count(*), CAST(round(avg(rating), 2) AS DECIMAL(5,2)), count(*) FILTER (WHERE rating >= 4),
+       count(*) FILTER (WHERE rating <= 2) FROM reviews WHERE rating BETWEEN 1 AND 5"""
+
+VERIFIED_REVIEWS_SQL = f"""
+SELECT r.review_id,
+       EXISTS (SELECT 1 FROM transactions t WHERE t.customer_id = r.customer_id
+               AND {canon_sql('t.article_id')} = {canon_sql('r.article_id')}
+               AND t.t_dat <= CAST(r.created_at AS DATE)) AS bought,
+       EXISTS (SELECT 1 FROM transactions t WHERE t.customer_id = r.customer_id
+               AND {canon_sql('t.article_id')} = {canon_sql('r.article_id')}
+               AND t.t_dat <= CAST(r.created_at AS DATE)) = r.verified_purchase AS flag_ok
+FROM reviews r"""
+
+SIMILAR_REVIEWS_RULE_SQL = """
+WITH p AS (
+  SELECT r.review_id, o.review_id AS other_id, o.created_at AS o_created,
+         CAST(CASE WHEN r.article_id = o.article_id THEN 0.45 ELSE 0 END AS DECIMAL(6,3))
+         + CAST(CASE WHEN r.sentiment_label IS NOT DISTINCT FROM o.sentiment_label THEN 0.25 ELSE 0 END AS DECIMAL(6,3))
+         + CAST(CASE WHEN r.rating IS NULL OR o.rating IS NULL THEN 0.10
+                     ELSE greatest(0, 0.30 - 0.075 * abs(r.rating - o.rating)) END AS DECIMAL(6,3)) AS s
+  FROM reviews r JOIN reviews o ON o.review_id <> r.review_id)
+SELECT review_id, rank, other_id, CAST(s AS DOUBLE) AS score FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY s DESC, o_created DESC NULLS LAST, other_id) AS rank
+  FROM p) WHERE rank <= 5"""
