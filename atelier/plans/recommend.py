@@ -18,7 +18,8 @@ from atelier.operators.knn import exact_top_k
 from atelier.operators.ranking import global_row_number, top_n_per_group
 from atelier.operators.tfidf import dense_vectors, tfidf
 from atelier.plans.sales import top_n_global
-from atelier.sources.conformed import latest_articles, unique_events, unique_transactions
+from atelier.sources.conformed import (EVENTS_SQL, TX_ALL_SQL, TX_SQL, canon_sql, latest_articles,
+                                       unique_events, unique_transactions)
 from atelier.sources.tables import Shop
 
 TEST_DAYS = 7
@@ -452,3 +453,99 @@ run_you_may_also_like = _run(you_may_also_like, "articles")
 run_trending_articles = _run(trending_articles, "transactions", "site_events")
 run_hybrid_recommendations = _run(hybrid_recommendations, "transactions", "site_events", "articles")
 run_routed_recommendations = _run(routed_recommendations, "transactions", "site_events", "articles", "customers")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CF_INTERACTIONS_SQL = f"""
+WITH {TX_SQL}, d AS (SELECT max(t_dat) AS d FROM tx)
+SELECT customer_id, article_id, count(*) AS purchases,
+       sum(CAST(coalesce(price, 0) AS DOUBLE) * 100 * exp(-date_diff('day', t_dat, d) / 30.0) * 40) AS score
+FROM tx, d WHERE t_dat < d - 7 GROUP BY 1, 2"""
+
+PAIRS_SQL = f"""{TX_ALL_SQL},
+b AS (SELECT DISTINCT customer_id, article_id FROM tx_all),
+deg AS (SELECT article_id, count(*) AS n FROM b GROUP BY 1),
+pc AS (SELECT x.article_id AS a, y.article_id AS b, count(*) AS common FROM b x JOIN b y
+       ON x.customer_id = y.customer_id AND x.article_id <> y.article_id GROUP BY 1, 2),
+sims AS (SELECT pc.*, common / sqrt(da.n * db.n) AS similarity, common / da.n AS confidence FROM pc
+         JOIN deg da ON da.article_id = pc.a JOIN deg db ON db.article_id = pc.b)"""
+
+ITEM_ITEM_SIMILARITY_SQL = f"""
+WITH {PAIRS_SQL}
+SELECT a AS article_id, rank, b AS other_id, similarity, common AS common_buyers FROM (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rank FROM sims) WHERE rank <= 20"""
+
+ALSO_BOUGHT_SQL = f"""
+WITH {PAIRS_SQL}
+SELECT a AS article_id, rank, b AS other_id, common AS common_buyers, confidence FROM (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY confidence DESC, common DESC, b) AS rank FROM sims)
+WHERE rank <= 10"""
+
+ITEM_BASED_RECOMMENDATIONS_SQL = f"""
+WITH {PAIRS_SQL},
+edges AS (SELECT a, b, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rk FROM sims) WHERE rk <= 20),
+w AS (SELECT customer_id, article_id, count(*) AS w FROM tx_all GROUP BY 1, 2),
+sc AS (SELECT w.customer_id, e.b AS article_id, sum(e.similarity * w.w) AS score FROM w JOIN edges e ON e.a = w.article_id
+       GROUP BY 1, 2),
+fresh AS (SELECT * FROM sc WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.customer_id = sc.customer_id
+                                             AND w.article_id = sc.article_id))
+SELECT customer_id, rank, article_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, article_id) AS rank FROM fresh)
+WHERE rank <= 12"""
+
+USER_BASED_RECOMMENDATIONS_SQL = f"""
+WITH {TX_ALL_SQL},
+b AS (SELECT DISTINCT customer_id, article_id FROM tx_all),
+deg AS (SELECT customer_id, count(*) AS n FROM b GROUP BY 1),
+pc AS (SELECT x.customer_id AS u, y.customer_id AS v, count(*) AS common FROM b x JOIN b y
+       ON x.article_id = y.article_id AND x.customer_id <> y.customer_id GROUP BY 1, 2),
+sims AS (SELECT u, v, common / sqrt(du.n * dv.n) AS sim FROM pc JOIN deg du ON du.customer_id = u
+         JOIN deg dv ON dv.customer_id = v),
+nb AS (SELECT u, v, sim FROM (SELECT *, row_number() OVER (PARTITION BY u ORDER BY sim DESC, v) AS rk FROM sims
+                            WHERE sim > 0) WHERE rk <= 20),
+den AS (SELECT u, sum(sim) AS s FROM nb GROUP BY 1),
+w AS (SELECT customer_id, article_id, count(*) AS w FROM tx_all GROUP BY 1, 2),
+sc AS (SELECT nb.u AS customer_id, w.article_id, sum(nb.sim * w.w) AS num FROM nb JOIN w ON w.customer_id = nb.v
+       GROUP BY 1, 2),
+fresh AS (SELECT sc.customer_id, sc.article_id, sc.num / den.s AS score FROM sc JOIN den ON den.u = sc.customer_id
+          WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.customer_id = sc.customer_id AND w.article_id = sc.article_id))
+SELECT customer_id, rank, article_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, article_id) AS rank FROM fresh)
+WHERE rank <= 12"""
+
+POPULAR_ITEMS_SQL = f"""
+WITH {TX_ALL_SQL},
+p AS (SELECT article_id, count(*) AS purchases, count(DISTINCT customer_id) AS buyers FROM tx_all GROUP BY 1)
+SELECT rank, article_id, purchases, buyers, 'NEW_USER' AS reason FROM (
+  SELECT *, row_number() OVER (ORDER BY purchases DESC, article_id) AS rank FROM p) WHERE rank <= 12"""
+
+INTERACTION_STATS_SQL = f"""
+WITH {TX_ALL_SQL},
+s AS (SELECT count(DISTINCT customer_id) AS users, count(DISTINCT article_id) AS items,
+             (SELECT count(*) FROM (SELECT DISTINCT customer_id, article_id FROM tx_all)) AS nonzeros FROM tx_all)
+SELECT users, items, nonzeros, 1 - nonzeros / (users * items) AS sparsity FROM s"""
+
+PERSONALIZED_FEED_SQL = f"""
+WITH {EVENTS_SQL},
+e AS (SELECT customer_id, {canon_sql('article_id')} AS article_id, etype,
+             floor(epoch(TIMESTAMP '2025-01-01 00:00:00' - created_at) / 86400) AS age FROM ev
+      WHERE customer_id IS NOT NULL AND article_id IS NOT NULL
+        AND created_at >= TIMESTAMP '2024-12-02 00:00:00' AND created_at < TIMESTAMP '2025-01-01 00:00:00'),
+p AS (SELECT customer_id, article_id,
+             sum(CASE etype WHEN 'view' THEN 1 WHEN 'click' THEN 2 WHEN 'wishlist' THEN 3 WHEN 'add_to_cart' THEN 4
+                            WHEN 'cart' THEN 4 ELSE 0 END) AS base, avg(pow(0.95, age)) AS decay FROM e GROUP BY 1, 2)
+SELECT customer_id, rank, article_id, score FROM (
+  SELECT customer_id, article_id, base * decay AS score,
+         row_number() OVER (PARTITION BY customer_id ORDER BY base * decay DESC, article_id) AS rank
+  FROM p WHERE base > 0) WHERE rank <= 12"""
+
+SERVED_TOP_N_SQL = f"""
+WITH recs AS ({ITEM_BASED_RECOMMENDATIONS_SQL}),
+pop AS ({POPULAR_ITEMS_SQL})
+SELECT c.customer_id, r.rank, r.article_id, 'personal' AS source FROM customers c JOIN recs r USING (customer_id)
+WHERE r.rank <= 5
+UNION ALL
+SELECT c.customer_id, p.rank, p.article_id, 'trending' FROM customers c, pop p
+WHERE p.rank <= 5 AND c.customer_id NOT IN (SELECT customer_id FROM recs)"""
