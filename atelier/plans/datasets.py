@@ -13,7 +13,7 @@ from atelier.plans.catalog import article_content_dataset
 from atelier.plans.customers import (channel_preference, customer_demographics, order_behavior,
                                      top_category, trailing_window_spend)
 from atelier.plans.timeseries import daily_sales_dataset
-from atelier.sources.conformed import unique_events, unique_transactions
+from atelier.sources.conformed import TX_SQL, unique_events, unique_transactions
 from atelier.sources.tables import Shop
 from atelier.sources.writers import replace_table, write_versioned
 
@@ -123,3 +123,19 @@ def build_all(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
                                             s.shop_orders, s.order_items, s.wishlist), f"{out}/customer_features")
     paths.update({n: f"{out}/{n}" for n in ("daily_sales", "event_features", "customer_features")})
     return paths
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INTERACTIONS_DATASET_SQL = f"""
+WITH {TX_SQL}
+SELECT customer_id, article_id, count(*) AS purchase_count, coalesce(sum(price), 0) AS total_spent,
+       min(t_dat) AS first_purchase_date, max(t_dat) AS last_purchase_date,
+       date_diff('day', max(t_dat), DATE '2025-01-01') AS recency_days,
+       count(*) * exp(-date_diff('day', max(t_dat), DATE '2025-01-01') / 30.0) AS time_weighted_score
+FROM tx GROUP BY 1, 2"""
+
+EVENT_FEATURES_DATASET_SQL = f"""
+WITH {TX_SQL}
+SELECT customer_id, count(*) AS total_events, min(t_dat) AS first_event_date, max(t_dat) AS last_event_date,
+       coalesce(sum(price), 0) AS total_spent, avg(CAST(price AS DOUBLE)) AS avg_spent FROM tx GROUP BY 1"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions.ids import canonical_article_id
 from atelier.operators.ranking import global_row_number
-from atelier.sources.conformed import unique_transactions
+from atelier.sources.conformed import canon_sql, unique_transactions
 from atelier.sources.tables import Shop
 
 #: Critical columns audited for nulls, per raw table.
@@ -205,3 +205,62 @@ def run_uniform_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def run_top_active_users(spark: SparkSession, base: str) -> DataFrame:
     return top_active_users(Shop(spark, base).transactions)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NULL_AUDIT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls "
+     f"FROM {t}" for t, cols in NULL_AUDIT_COLUMNS.items() for c in cols]
+    + ["SELECT 'articles', 'stock_zero', count(*), count(*) FILTER (WHERE stock = 0) FROM articles"])
+
+DUPLICATE_KEY_AUDIT_SQL = """
+WITH k AS (
+  SELECT 'articles' AS table_name, article_id AS key_value, md5(CAST(a AS VARCHAR)) AS h FROM articles a
+  UNION ALL SELECT 'transactions', CAST(transaction_id AS VARCHAR), md5(CAST(t AS VARCHAR)) FROM transactions t
+  UNION ALL SELECT 'site_events', CAST(event_id AS VARCHAR), md5(CAST(e AS VARCHAR)) FROM site_events e
+  UNION ALL SELECT 'customers', lower(trim(email)), md5(CAST(c AS VARCHAR)) FROM customers c WHERE email IS NOT NULL)
+SELECT table_name, key_value, count(*) AS occurrences, count(DISTINCT h) = 1 AS identical FROM k
+GROUP BY 1, 2 HAVING count(*) > 1"""
+
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'rating_range' AS rule, count(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5) AS violations
+FROM reviews
+UNION ALL SELECT 'status_set', count(*) FILTER (WHERE lower(trim(payment_status)) IS NULL OR lower(trim(payment_status))
+  NOT IN ('pending', 'paid', 'failed', 'refunded', 'shipped', 'cancelled')) FROM shop_orders
+UNION ALL SELECT 'self_parent', count(*) FILTER (WHERE parent_category_id = category_id) FROM categories
+UNION ALL SELECT 'missing_parent', count(*) FROM categories c WHERE parent_category_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM categories p WHERE p.category_id = c.parent_category_id)
+UNION ALL SELECT 'wishlist_pair', count(*) FROM (SELECT customer_id, article_id FROM wishlist GROUP BY 1, 2
+  HAVING count(*) > 1)
+UNION ALL SELECT 'orphan_lines', count(*) FROM order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)"""
+
+ORPHAN_AUDIT_SQL = f"""
+WITH arts AS (SELECT DISTINCT {canon_sql('article_id')} AS k FROM articles)
+SELECT 'transactions.customer_id' AS relationship, count(*) AS orphans, min(customer_id) AS example FROM transactions
+  WHERE customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+UNION ALL SELECT 'transactions.article_id', count(*), min(article_id) FROM transactions
+  WHERE {canon_sql('article_id')} NOT IN (SELECT k FROM arts)
+UNION ALL SELECT 'order_items.article_id', count(*), min(article_id) FROM order_items
+  WHERE {canon_sql('article_id')} NOT IN (SELECT k FROM arts)
+UNION ALL SELECT 'shop_orders.customer_id', count(*), min(customer_id) FROM shop_orders
+  WHERE customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+UNION ALL SELECT 'reviews.customer_id', count(*), min(customer_id) FROM reviews
+  WHERE customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
+UNION ALL SELECT 'reviews.article_id', count(*), min(article_id) FROM reviews
+  WHERE {canon_sql('article_id')} NOT IN (SELECT k FROM arts)"""
+
+DISTINCT_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS attribute, count(DISTINCT {c}) AS number, CAST(NULL AS VARCHAR) AS text_value FROM articles"
+     for c in PROFILE_ATTRIBUTES]
+    + ["SELECT 'rows', count(*), NULL FROM transactions",
+       "SELECT 'customers', count(DISTINCT customer_id), NULL FROM transactions",
+       "SELECT 'articles', count(DISTINCT article_id), NULL FROM transactions",
+       "SELECT 'min_date', NULL, strftime(min(t_dat), '%Y-%m-%d') FROM transactions",
+       "SELECT 'max_date', NULL, strftime(max(t_dat), '%Y-%m-%d') FROM transactions"])
+
+TOP_ACTIVE_USERS_SQL = """
+WITH t AS (SELECT DISTINCT transaction_id, customer_id, article_id, t_dat, price FROM transactions),
+top AS (SELECT customer_id FROM t GROUP BY 1 ORDER BY count(*) DESC, customer_id LIMIT 1000)
+SELECT * FROM t WHERE customer_id IN (SELECT customer_id FROM top)"""

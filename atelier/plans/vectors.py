@@ -65,3 +65,22 @@ def run_product_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def run_embedding_topics(spark: SparkSession, base: str) -> DataFrame:
     s = Shop(spark, base)
     return embedding_topics(s.review_vectors, s.reviews)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EMBEDDING_NEIGHBORS_SQL = """
+WITH v AS (SELECT review_id, CAST(vector AS DOUBLE[]) AS x FROM review_vectors),
+p AS (SELECT a.review_id, b.review_id AS other_id,
+             list_dot_product(a.x, b.x) / (sqrt(list_dot_product(a.x, a.x)) * sqrt(list_dot_product(b.x, b.x)))
+               AS similarity
+      FROM v a JOIN v b ON a.review_id <> b.review_id)
+SELECT review_id, rank, other_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY similarity DESC, other_id) AS rank FROM p)
+WHERE rank <= 10"""
+
+PRODUCT_EMBEDDINGS_SQL = """
+WITH e AS (SELECT article_id, review_id, unnest(vector) AS x, generate_subscripts(vector, 1) AS i FROM review_vectors),
+m AS (SELECT article_id, i, avg(x) AS x FROM e GROUP BY 1, 2)
+SELECT article_id, (SELECT count(*) FROM review_vectors r WHERE r.article_id = m.article_id) AS reviews,
+       list(CAST(x AS FLOAT) ORDER BY i) AS vector FROM m GROUP BY 1"""
