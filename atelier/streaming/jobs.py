@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from atelier.functions.events import DEFAULT_STAGES, is_stage, norm_type
 from atelier.functions.ids import canonical_article_id
 from atelier.functions.pricing import stock_status
-from atelier.sources.conformed import latest_articles
+from atelier.sources.conformed import EVENTS_SQL, LATEST_ARTICLES_SQL, canon_sql, latest_articles
 from atelier.sources.streams import read_latest, read_stream, workspace, write_version
 from atelier.sources.tables import SCHEMAS, Shop
 
@@ -500,3 +500,84 @@ def run_stream_event_log(spark: SparkSession, base: str) -> DataFrame:
                            T.StructField("customer_id", T.StringType()), T.StructField("article_id", T.StringType()),
                            T.StructField("created_at", T.TimestampNTZType()), T.StructField("order_id", T.LongType())])
     return spark.read.schema(schema).parquet(f"{ws}/events")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), batch twins
+
+STREAM_DEDUPE_EVENTS_SQL = "SELECT DISTINCT * FROM site_events"
+
+STREAM_EVENT_AGGREGATES_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT {canon_sql('article_id')} AS article_id, count(*) FILTER (WHERE etype = 'view') AS total_views,
+       count(*) FILTER (WHERE etype = 'click') AS total_clicks, count(*) FILTER (WHERE etype = 'wishlist') AS total_wishlists,
+       count(*) FILTER (WHERE etype IN ('add_to_cart', 'cart')) AS total_carts,
+       count(*) FILTER (WHERE etype IN ('purchase', 'buy')) AS total_purchases, count(*) AS total_events
+FROM ev WHERE article_id IS NOT NULL GROUP BY 1"""
+
+STREAM_EVENTS_TUMBLING_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT date_trunc('hour', created_at) AS window_start, date_trunc('hour', created_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS events FROM ev GROUP BY 1, 2"""
+
+STREAM_EVENTS_DAILY_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT CAST(created_at AS DATE) AS day, count(*) AS events, count(DISTINCT customer_id) AS customers FROM ev GROUP BY 1"""
+
+STREAM_TRENDING_WINDOW_SQL = f"""
+WITH {EVENTS_SQL},
+e AS (SELECT {canon_sql('article_id')} AS article_id, created_at,
+             CASE WHEN etype = 'view' THEN 1 WHEN etype = 'click' THEN 2 WHEN etype IN ('add_to_cart', 'cart') THEN 3
+                  ELSE 0 END AS w FROM ev WHERE article_id IS NOT NULL),
+x AS (SELECT article_id, w, CAST(CAST(created_at AS DATE) - CAST(k AS INTEGER) AS TIMESTAMP) AS window_start
+      FROM e, range(0, 7) r(k))
+SELECT article_id, window_start, window_start + INTERVAL 7 DAY AS window_end, sum(w) AS score, count(*) AS events
+FROM x GROUP BY 1, 2"""
+
+STREAM_SESSIONS_SQL = f"""
+WITH {EVENTS_SQL},
+f AS (SELECT customer_id, created_at,
+             CASE WHEN lag(created_at) OVER w IS NULL OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS s
+      FROM ev WHERE customer_id IS NOT NULL WINDOW w AS (PARTITION BY customer_id ORDER BY created_at, event_id)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY customer_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS sn FROM f)
+SELECT customer_id, min(created_at) AS session_start, max(created_at) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS events FROM n GROUP BY customer_id, sn"""
+
+STREAM_LOYALTY_SQL = """
+WITH p AS (
+  SELECT customer_id, total_amount AS pp, 0 AS rp, 0.0 AS wp FROM shop_orders
+  UNION ALL SELECT customer_id, 0, CASE rating WHEN 5 THEN 5 WHEN 4 THEN 3 WHEN 3 THEN 1 ELSE 0 END, 0.0 FROM reviews
+  UNION ALL SELECT customer_id, 0, 0, 0.5 FROM wishlist)
+SELECT customer_id, CAST(sum(pp) AS DECIMAL(22,2)) AS purchase_points, sum(rp) AS review_points,
+       CAST(sum(wp) AS DECIMAL(22,1)) AS wishlist_points,
+       CAST(sum(pp) + sum(rp) + sum(wp) AS DECIMAL(24,2)) AS loyalty_score FROM p GROUP BY 1"""
+
+STREAM_STOCK_LEVELS_SQL = f"""
+WITH {LATEST_ARTICLES_SQL},
+o AS (SELECT {canon_sql('article_id')} AS article_id, sum(quantity) AS q FROM order_items GROUP BY 1),
+s AS (SELECT a.article_id, CAST(greatest(coalesce(a.stock, 0) - coalesce(o.q, 0), 0) AS INTEGER) AS stock
+      FROM latest_articles a LEFT JOIN o USING (article_id))
+SELECT *, CASE WHEN stock = 0 THEN 'Out of Stock' WHEN stock < 5 THEN 'Low Stock' ELSE 'In Stock' END AS status FROM s"""
+
+STREAM_AUTO_RATING_SQL = """
+SELECT review_id, CASE
+  WHEN regexp_matches(lower(coalesce(review_text, '')), 'amazing|excellent|perfect|love|great|awesome') THEN 5
+  WHEN regexp_matches(lower(coalesce(review_text, '')), 'good|nice|satisfied|fine|ok') THEN 4
+  WHEN regexp_matches(lower(coalesce(review_text, '')), 'bad|poor|disappointed|not good|cheap') THEN 2
+  WHEN regexp_matches(lower(coalesce(review_text, '')), 'terrible|awful|worst|hate|broken') THEN 1
+  ELSE 3 END AS auto_rating FROM reviews"""
+
+UPSERT_CART_SQL = f"""
+WITH {EVENTS_SQL},
+start AS (SELECT customer_id, {canon_sql('article_id')} AS article_id, quantity FROM cart),
+adds AS (SELECT customer_id, {canon_sql('article_id')} AS article_id, 1 AS quantity FROM ev
+         WHERE customer_id IS NOT NULL AND article_id IS NOT NULL AND etype IN ('add_to_cart', 'cart'))
+SELECT customer_id, article_id, sum(quantity) AS quantity FROM (SELECT * FROM start UNION ALL SELECT * FROM adds)
+GROUP BY 1, 2"""
+
+STREAM_EVENT_LOG_SQL = """
+SELECT 'order_item' AS event_type, i.order_item_id AS source_id, o.customer_id, i.article_id, o.order_date AS created_at,
+       i.order_id FROM order_items i JOIN shop_orders o USING (order_id)
+UNION ALL SELECT 'review', review_id, customer_id, article_id, created_at, NULL FROM reviews
+UNION ALL SELECT 'wishlist', wishlist_id, customer_id, article_id, added_at, NULL FROM wishlist
+UNION ALL SELECT 'add_to_cart', cart_id, customer_id, article_id, added_at, NULL FROM cart"""
