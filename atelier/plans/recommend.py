@@ -77,6 +77,44 @@ def als_recommendations(transactions: DataFrame, rank: int = 100, reg: float = 0
                     F.col("r")["rating"].cast("double").alias("score")))
 
 
+def als_user_factors(transactions: DataFrame, rank: int = 32, reg: float = 0.01, iterations: int = 10,
+                     seed: int = 7) -> DataFrame:
+    """(customer_id, vector) user factors of implicit ALS on the purchase scores."""
+    scores = cf_interactions(transactions)
+    users = dense_index(scores, "customer_id", "u")
+    items = dense_index(scores, "article_id", "i")
+    ratings = scores.join(users, "customer_id").join(items, "article_id").select("u", "i", "score")
+    model = ALS(rank=rank, regParam=reg, maxIter=iterations, implicitPrefs=True, userCol="u", itemCol="i",
+                ratingCol="score", seed=seed, checkpointInterval=10).fit(ratings)
+    return model.userFactors.join(users, model.userFactors["id"] == users["u"]) \
+        .select("customer_id", F.col("features").alias("vector"))
+
+
+def neighbor_recommendations(transactions: DataFrame, neighbours: int = 20, seeds: int = 3,
+                             k: int = 20) -> DataFrame:
+    """Unseen articles of each customer's nearest customers (cosine of learned factors,
+    weighted by similarity and their purchases) plus articles similar to the
+    customer's most bought ones; summed, scaled to 0..1 per customer, top ``k``."""
+    tx = purchases(transactions)
+    owned = _purchase_counts(tx)
+    nn = exact_top_k(als_user_factors(transactions).checkpoint(), "customer_id", "vector", neighbours)
+    theirs = owned.select(F.col("customer_id").alias("other_id"), "article_id", "w")
+    from_nb = nn.join(theirs, "other_id").groupBy("customer_id", "article_id") \
+        .agg(F.sum(F.col("similarity") * F.col("w")).alias("score"))
+    top_owned = top_n_per_group(owned, ["customer_id"], [F.col("w").desc(), F.col("article_id")], seeds, "_r")
+    edges = item_item_similarity(transactions).select(F.col("article_id").alias("_seed"),
+                                                      F.col("other_id").alias("article_id"), "similarity")
+    from_items = top_owned.select("customer_id", F.col("article_id").alias("_seed")).join(edges, "_seed") \
+        .groupBy("customer_id", "article_id").agg(F.sum("similarity").alias("score"))
+    u = from_nb.unionByName(from_items).groupBy("customer_id", "article_id").agg(F.sum("score").alias("score")) \
+        .join(owned.select("customer_id", "article_id"), ["customer_id", "article_id"], "left_anti")
+    w = Window.partitionBy("customer_id")
+    lo, hi = F.min("score").over(w), F.max("score").over(w)
+    scaled = u.withColumn("score", F.when(hi > lo, (F.col("score") - lo) / (hi - lo)).otherwise(F.lit(1.0)))
+    top = top_n_per_group(scaled, ["customer_id"], [F.col("score").desc(), F.col("article_id")], k)
+    return top.select("customer_id", F.col("rank").cast("int"), "article_id", "score")
+
+
 def write_recommendations(recs: DataFrame, path: str) -> None:
     """Replace a recommendation table, stamped with the run time."""
     recs.withColumn("updated_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
@@ -452,6 +490,7 @@ run_content_similar_items = _run(content_similar_items, "articles")
 run_you_may_also_like = _run(you_may_also_like, "articles")
 run_trending_articles = _run(trending_articles, "transactions", "site_events")
 run_hybrid_recommendations = _run(hybrid_recommendations, "transactions", "site_events", "articles")
+run_neighbor_recommendations = _run(neighbor_recommendations, "transactions")
 run_routed_recommendations = _run(routed_recommendations, "transactions", "site_events", "articles", "customers")
 
 

@@ -50,7 +50,7 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's sinks and checkpoints inside the shared
     checkpoint location named by the session."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/atelier-streams/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/atelier-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 VERSION_PREFIX = "v="
