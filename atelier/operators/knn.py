@@ -39,7 +39,10 @@ def _schema(id_type: T.DataType) -> T.StructType:
                          T.StructField("similarity", T.DoubleType())])
 
 
-def _block_top_k(k: int):
+def _block_top_k(k: int, binary: bool = False):
+    """Per query row of the block, its best ``k`` corpus rows. With ``binary`` the
+    vectors are 0/1 sets and the similarity is |A ∩ B| / sqrt(|A| * |B|) computed
+    in exactly that form."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_role"] == 0]
         c = pdf[pdf["_role"] == 1]
@@ -47,11 +50,16 @@ def _block_top_k(k: int):
             return pd.DataFrame({"id": [], "other_id": [], "similarity": []})
         qv = np.vstack(q["_v"].to_numpy()).astype(np.float64)
         cv = np.vstack(c["_v"].to_numpy()).astype(np.float64)
-        qn = np.linalg.norm(qv, axis=1, keepdims=True)
-        cn = np.linalg.norm(cv, axis=1, keepdims=True)
-        qn[qn == 0] = 1.0
-        cn[cn == 0] = 1.0
-        sims = (qv / qn) @ (cv / cn).T
+        if binary:
+            denom = np.sqrt(np.outer(qv.sum(1), cv.sum(1)))
+            denom[denom == 0] = np.inf
+            sims = (qv @ cv.T) / denom
+        else:
+            qn = np.linalg.norm(qv, axis=1, keepdims=True)
+            cn = np.linalg.norm(cv, axis=1, keepdims=True)
+            qn[qn == 0] = 1.0
+            cn[cn == 0] = 1.0
+            sims = (qv / qn) @ (cv / cn).T
         qid = q["_id"].to_numpy()
         cid = c["_id"].to_numpy()
         sims[qid[:, None] == cid[None, :]] = -np.inf
@@ -71,7 +79,7 @@ def _block_top_k(k: int):
 
 
 def exact_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_rows: int = 4096,
-                queries: DataFrame | None = None) -> DataFrame:
+                queries: DataFrame | None = None, binary: bool = False) -> DataFrame:
     """(id, rank, other_id, similarity): the ``k`` most cosine-similar other rows.
 
     ``queries`` (same columns) limits the rows searched for; the corpus is ``df``.
@@ -88,7 +96,8 @@ def exact_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_row
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     queries = qbase.select("_id", "_v", F.col("_b").alias("_qb"), every.alias("_cb"), F.lit(0).alias("_role"))
     corpus = base.select("_id", "_v", every.alias("_qb"), F.col("_b").alias("_cb"), F.lit(1).alias("_role"))
-    partial = queries.unionByName(corpus).groupBy("_qb", "_cb").applyInPandas(_block_top_k(k), _schema(id_type))
+    partial = queries.unionByName(corpus).groupBy("_qb", "_cb").applyInPandas(_block_top_k(k, binary),
+                                                                              _schema(id_type))
     top = top_n_per_group(partial, ["id"], [F.col("similarity").desc(), F.col("other_id")], k)
     return top.select(F.col("id").alias(id_col), F.col("rank").cast("int"), "other_id", "similarity")
 

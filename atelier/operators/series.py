@@ -25,9 +25,12 @@ def gap_fill(daily: DataFrame, key: str = "article_id") -> DataFrame:
     span = daily.groupBy(key).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     days = span.select(key, F.explode(F.sequence("_lo", "_hi")).alias("date"))
     full = days.join(daily, [key, "date"], "left")
+    # Both fills are running frames (a frame ending at an unbounded following row
+    # is re-evaluated for every row); the backward fill runs over reversed order.
     w = Window.partitionBy(key).orderBy("date")
+    w_rev = Window.partitionBy(key).orderBy(F.col("date").desc())
     fwd = F.last("price_obs", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    bwd = F.first("price_obs", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    bwd = F.last("price_obs", ignorenulls=True).over(w_rev.rowsBetween(Window.unboundedPreceding, 0))
     out = full.withColumn("sales", F.coalesce("sales", F.lit(0)).cast("bigint")) \
         .withColumn("price", F.coalesce(fwd, bwd, F.lit(0.0)))
     return out.withColumn("revenue", F.col("sales") * F.col("price")) \

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from atelier.functions.dates import ts_lit
 from atelier.functions.events import DEFAULT_STAGES
 from atelier.functions.pricing import shop_price
-from atelier.operators.cooccurrence import cosine_from_counts, pair_counts
+from atelier.operators.cooccurrence import cosine_from_counts, cosine_on_ids, dense_ids
 from atelier.operators.knn import exact_top_k
 from atelier.operators.ranking import global_row_number, top_n_per_group
 from atelier.operators.tfidf import dense_vectors, tfidf
@@ -134,17 +134,28 @@ def _purchase_counts(tx: DataFrame) -> DataFrame:
     return tx.groupBy("customer_id", "article_id").agg(F.count(F.lit(1)).alias("w"))
 
 
+def indexed_counts(tx: DataFrame):
+    """Purchase counts (_u, _i, w) on dense integer ids, with the two id maps.
+    Ids follow the sort order of the original strings."""
+    owned = _purchase_counts(tx)
+    items = dense_ids(owned, "article_id", "_i")
+    users = dense_ids(owned, "customer_id", "_u")
+    counts = owned.join(items, "article_id").join(users, "customer_id").select("_u", "_i", "w").checkpoint()
+    return counts, users, items
+
+
 def item_based_from(tx: DataFrame, k: int = 12, neighbours: int = 20) -> DataFrame:
-    sims = cosine_from_counts(tx, "customer_id", "article_id")
+    """Item-based scores on integer ids; strings come back only for the final lists."""
+    counts, users, items = indexed_counts(tx)
+    sims = cosine_on_ids(counts.select(F.col("_u").alias("_g"), "_i"))
     edges = top_n_per_group(sims, ["a"], [F.col("similarity").desc(), F.col("b")], neighbours) \
-        .select(F.col("a").alias("article_id"), F.col("b").alias("candidate"), "similarity")
-    owned = _purchase_counts(tx)
-    scored = owned.join(edges, "article_id").groupBy("customer_id", "candidate") \
+        .select(F.col("a").alias("_i"), F.col("b").alias("_c"), "similarity")
+    scored = counts.join(edges, "_i").groupBy("_u", "_c") \
         .agg(F.sum(F.col("similarity") * F.col("w")).alias("score"))
-    seen = owned.select("customer_id", F.col("article_id").alias("candidate"))
-    fresh = scored.join(seen, ["customer_id", "candidate"], "left_anti")
-    top = top_n_per_group(fresh, ["customer_id"], [F.col("score").desc(), F.col("candidate")], k)
-    return top.select("customer_id", F.col("rank").cast("int"), F.col("candidate").alias("article_id"), "score")
+    fresh = scored.join(counts.select("_u", F.col("_i").alias("_c")), ["_u", "_c"], "left_anti")
+    top = top_n_per_group(fresh, ["_u"], [F.col("score").desc(), F.col("_c")], k)
+    return (top.join(users, "_u").join(items.select(F.col("_i").alias("_c"), "article_id"), "_c")
+            .select("customer_id", F.col("rank").cast("int"), "article_id", "score"))
 
 
 def item_based_recommendations(transactions: DataFrame, k: int = 12) -> DataFrame:
@@ -152,22 +163,36 @@ def item_based_recommendations(transactions: DataFrame, k: int = 12) -> DataFram
     return item_based_from(purchases(transactions), k)
 
 
+def customer_neighbours(counts: DataFrame, neighbours: int = 20) -> DataFrame:
+    """(_u, _v, similarity): each customer's nearest customers by the cosine of their
+    article sets, similarity above 0, ties by id.
+
+    Customer pairs meet through shared articles, and a best-seller bought by most
+    customers would emit a quadratic number of pair rows. Instead the article
+    sets become 0/1 vectors and blocks of customers are multiplied as matrices;
+    each block keeps only its best neighbours per customer."""
+    n_items = counts.select(F.max("_i")).first()[0] or 0
+    sets = counts.groupBy("_u").agg(F.collect_set("_i").alias("_s"))
+    vec = F.transform(F.sequence(F.lit(1), F.lit(int(n_items))),
+                      lambda i: F.when(F.array_contains("_s", i), F.lit(1.0)).otherwise(F.lit(0.0)))
+    vectors = sets.select("_u", vec.alias("vector"))
+    top = exact_top_k(vectors, "_u", "vector", neighbours, block_rows=2048, binary=True)
+    return top.where(F.col("similarity") > 0).select("_u", F.col("other_id").alias("_v"), "similarity")
+
+
 def user_based_recommendations(transactions: DataFrame, neighbours: int = 20, k: int = 12) -> DataFrame:
-    """Unseen articles from each customer's most similar customers, similarity-weighted."""
-    tx = purchases(transactions)
-    sims = cosine_from_counts(tx, "article_id", "customer_id")
-    nb = top_n_per_group(sims.where(F.col("similarity") > 0), ["a"],
-                         [F.col("similarity").desc(), F.col("b")], neighbours) \
-        .select(F.col("a").alias("customer_id"), F.col("b").alias("neighbour"), "similarity")
-    denom = nb.groupBy("customer_id").agg(F.sum("similarity").alias("_den"))
-    owned = _purchase_counts(tx)
-    theirs = owned.select(F.col("customer_id").alias("neighbour"), "article_id", "w")
-    scored = nb.join(theirs, "neighbour").groupBy("customer_id", "article_id") \
-        .agg(F.sum(F.col("similarity") * F.col("w")).alias("_num"))
-    fresh = scored.join(owned.select("customer_id", "article_id"), ["customer_id", "article_id"], "left_anti") \
-        .join(denom, "customer_id").withColumn("score", F.col("_num") / F.col("_den"))
-    top = top_n_per_group(fresh, ["customer_id"], [F.col("score").desc(), F.col("article_id")], k)
-    return top.select("customer_id", F.col("rank").cast("int"), "article_id", "score")
+    """Unseen articles from each customer's most similar customers, similarity-weighted
+    (all on integer ids; strings come back for the final lists)."""
+    counts, users, items = indexed_counts(purchases(transactions))
+    nb = customer_neighbours(counts, neighbours)
+    denom = nb.groupBy("_u").agg(F.sum("similarity").alias("_den"))
+    theirs = counts.select(F.col("_u").alias("_v"), "_i", "w")
+    scored = nb.join(theirs, "_v").groupBy("_u", "_i").agg(F.sum(F.col("similarity") * F.col("w")).alias("_num"))
+    fresh = scored.join(counts.select("_u", "_i"), ["_u", "_i"], "left_anti") \
+        .join(denom, "_u").withColumn("score", F.col("_num") / F.col("_den"))
+    top = top_n_per_group(fresh, ["_u"], [F.col("score").desc(), F.col("_i")], k)
+    return top.join(users, "_u").join(items, "_i") \
+        .select("customer_id", F.col("rank").cast("int"), "article_id", "score")
 
 
 def also_bought(transactions: DataFrame, k: int = 10) -> DataFrame:
