@@ -163,6 +163,10 @@ def item_based_recommendations(transactions: DataFrame, k: int = 12) -> DataFram
     return item_based_from(purchases(transactions), k)
 
 
+#: Largest catalogue for which customers are compared as dense 0/1 vectors.
+DENSE_ITEM_LIMIT = 50_000
+
+
 def customer_neighbours(counts: DataFrame, neighbours: int = 20) -> DataFrame:
     """(_u, _v, similarity): each customer's nearest customers by the cosine of their
     article sets, similarity above 0, ties by id.
@@ -170,8 +174,15 @@ def customer_neighbours(counts: DataFrame, neighbours: int = 20) -> DataFrame:
     Customer pairs meet through shared articles, and a best-seller bought by most
     customers would emit a quadratic number of pair rows. Instead the article
     sets become 0/1 vectors and blocks of customers are multiplied as matrices;
-    each block keeps only its best neighbours per customer."""
+    each block keeps only its best neighbours per customer. Catalogues wider
+    than ``DENSE_ITEM_LIMIT`` use the salted pair count instead (same result)."""
     n_items = counts.select(F.max("_i")).first()[0] or 0
+    if n_items > DENSE_ITEM_LIMIT:
+        # Vectors would be too wide: count shared articles with the salted pair join.
+        sims = cosine_on_ids(counts.select(F.col("_i").alias("_g"), F.col("_u").alias("_i")))
+        return top_n_per_group(sims.where(F.col("similarity") > 0), ["a"],
+                               [F.col("similarity").desc(), F.col("b")], neighbours) \
+            .select(F.col("a").alias("_u"), F.col("b").alias("_v"), "similarity")
     sets = counts.groupBy("_u").agg(F.collect_set("_i").alias("_s"))
     vec = F.transform(F.sequence(F.lit(1), F.lit(int(n_items))),
                       lambda i: F.when(F.array_contains("_s", i), F.lit(1.0)).otherwise(F.lit(0.0)))
