@@ -72,10 +72,10 @@ def aspect_sentiment(reviews: DataFrame, aspects: list[str] = ASPECTS) -> DataFr
     """Per review and aspect, the mean lexicon score of the sentences naming the aspect
     (the word or its plural)."""
     sents = review_sentences(reviews)
-    asp = sents.sparkSession.createDataFrame([(a,) for a in aspects], "aspect string")
     low = F.lower(F.col("sentence"))
-    pattern = F.concat(F.lit(r"\b"), F.col("aspect"), F.lit(r"s?\b"))
-    mentions = sents.join(F.broadcast(asp), F.regexp_like(low, pattern))
+    named = F.filter(F.array(*[F.lit(a) for a in aspects]),
+                     lambda a: F.regexp_like(low, F.concat(F.lit(r"\b"), a, F.lit(r"s?\b"))))
+    mentions = sents.select("*", F.explode(named).alias("aspect"))
     scored = text_sentiment(mentions, ["review_id", "sentence_no", "aspect"], "sentence",
                             lexicon_frame(reviews.sparkSession))
     per = scored.join(mentions.select("review_id", "sentence_no", "aspect", "article_id"),
