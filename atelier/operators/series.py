@@ -21,13 +21,21 @@ def observed_daily(tx: DataFrame, key: str = "article_id", date: str = "t_dat")
 
 def gap_fill(daily: DataFrame, key: str = "article_id") -> DataFrame:
     """Every day from each key's first to last observed day; sales 0 on missing days;
-    price carried forward, then backward, else 0; revenue = sales * price."""
-    span = daily.groupBy(key).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = span.select(key, F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    full = days.join(daily, [key, "date"], "left")
+    price carried forward, then backward, else 0; revenue = sales * price.
+
+    Each observed day expands to itself plus the empty days before the next
+    observed day (``lead``), so the series is built in one pass over the
+    observed rows without a self-join.
+    """
+    w = Window.partitionBy(key).orderBy("date")
+    with_next = daily.withColumn("_next", F.lead("date").over(w))
+    span = F.sequence(F.col("date"), F.coalesce(F.date_sub("_next", 1), F.col("date")))
+    days = with_next.select(key, "sales", "price_obs", F.col("date").alias("_obs"), F.explode(span).alias("date"))
+    full = days.select(key, "date",
+                       F.when(F.col("date") == F.col("_obs"), F.col("sales")).alias("sales"),
+                       F.when(F.col("date") == F.col("_obs"), F.col("price_obs")).alias("price_obs"))
     # Both fills are running frames (a frame ending at an unbounded following row
     # is re-evaluated for every row); the backward fill runs over reversed order.
-    w = Window.partitionBy(key).orderBy("date")
     w_rev = Window.partitionBy(key).orderBy(F.col("date").desc())
     fwd = F.last("price_obs", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     bwd = F.last("price_obs", ignorenulls=True).over(w_rev.rowsBetween(Window.unboundedPreceding, 0))

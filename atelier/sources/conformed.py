@@ -10,7 +10,7 @@ key never funnels its rows through one task before being reduced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.functions.events import norm_type
@@ -20,17 +20,15 @@ from atelier.functions.ids import canonical_article_id
 def latest_articles(articles: DataFrame) -> DataFrame:
     """One row per canonical article id, from its latest ``last_updated`` row.
 
-    ``max(struct(last_updated, ...))`` is a partial aggregate: each map task
-    keeps only its best row per id, and ties on last_updated (exact copies)
-    resolve deterministically on the remaining fields.
+    A row-number window (newest first, raw id as tie-break; rows equal in id and
+    last_updated are copies) is planned as a group limit before the shuffle,
+    and unlike an aggregate over a struct of every column it lets the scan read
+    only the columns a job uses.
     """
-    cols = [c for c in articles.columns if c not in ("article_id", "last_updated")]
-    best = (articles
-            .withColumn("article_id", canonical_article_id("article_id"))
-            .groupBy("article_id")
-            .agg(F.max(F.struct("last_updated", *cols)).alias("_r")))
-    return best.select("article_id", "_r.last_updated", *[f"_r.{c}" for c in cols]) \
-        .select(*articles.columns)
+    canon = canonical_article_id("article_id")
+    w = Window.partitionBy(canon).orderBy(F.col("last_updated").desc_nulls_last(), F.col("article_id"))
+    return (articles.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .drop("_rn").withColumn("article_id", canon))
 
 
 def unique_transactions(transactions: DataFrame, *, drop_null_date: bool = True,
