@@ -441,3 +441,18 @@ SELECT c.customer_id,
        coalesce(c.active, r.customer_id IS NOT NULL) AS active,
        coalesce(nullif(trim(gender), ''), 'Other') AS gender, age, club_member_status, signup_date
 FROM c LEFT JOIN recent r USING (customer_id)"""
+
+
+def loyalty_score(orders: DataFrame, reviews: DataFrame, wishlist: DataFrame) -> DataFrame:
+    """Loyalty points per customer: order spend, 5/3/1 points for 5/4/3-star reviews and
+    half a point per wishlist item, as one union of point rows and one aggregate."""
+    pts = F.when(F.col("rating") == 5, 5).when(F.col("rating") == 4, 3).when(F.col("rating") == 3, 1).otherwise(0)
+    rows = orders.select("customer_id", F.col("total_amount").cast("double").alias("p")) \
+        .unionByName(reviews.select("customer_id", pts.cast("double").alias("p"))) \
+        .unionByName(wishlist.select("customer_id", F.lit(0.5).alias("p")))
+    return rows.groupBy("customer_id").agg(F.round(F.sum("p"), 2).alias("loyalty_score"))
+
+
+def run_loyalty_score(spark: SparkSession, base: str) -> DataFrame:
+    s = Shop(spark, base)
+    return loyalty_score(s.shop_orders, s.reviews, s.wishlist)

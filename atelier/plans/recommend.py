@@ -473,6 +473,20 @@ def blend_lists(primary: DataFrame, secondary: DataFrame, w1: float = 0.7, w2: f
     return top.select(key, F.col("rank").cast("int"), "article_id", "score", "signal")
 
 
+def hybrid_item_recommendations(transactions: DataFrame, articles: DataFrame, n: int = 10) -> DataFrame:
+    """Item-page list: co-purchase edges (0.6) blended with content edges (0.4)."""
+    cf = also_bought(transactions, n).select("article_id", "rank", F.col("other_id").alias("_o"),
+                                            F.col("confidence").alias("score"))
+    cb = content_similar_items(articles, n).select("article_id", "rank", F.col("similar_article_id").alias("_o"),
+                                                   F.col("similarity_score").alias("score"))
+    blended = blend_lists(cf.withColumnRenamed("_o", "_x").withColumnRenamed("article_id", "base_id")
+                          .withColumnRenamed("_x", "article_id"),
+                          cb.withColumnRenamed("_o", "_x").withColumnRenamed("article_id", "base_id")
+                          .withColumnRenamed("_x", "article_id"), 0.6, 0.4, n, key="base_id")
+    return blended.select(F.col("base_id").alias("article_id"), "rank", F.col("article_id").alias("other_id"),
+                          "score", "signal")
+
+
 def routed_recommendations(transactions: DataFrame, events: DataFrame, articles: DataFrame,
                            customers: DataFrame | None = None, k: int = 12) -> DataFrame:
     """Route each customer by history: collaborative + trending for customers with
@@ -527,6 +541,7 @@ run_you_may_also_like = _run(you_may_also_like, "articles")
 run_trending_articles = _run(trending_articles, "transactions", "site_events")
 run_hybrid_recommendations = _run(hybrid_recommendations, "transactions", "site_events", "articles")
 run_neighbor_recommendations = _run(neighbor_recommendations, "transactions")
+run_hybrid_item_recommendations = _run(hybrid_item_recommendations, "transactions", "articles")
 run_routed_recommendations = _run(routed_recommendations, "transactions", "site_events", "articles", "customers")
 
 

@@ -551,3 +551,19 @@ WITH {TX_SQL}
 SELECT customer_id, t_dat AS order_date, count(*) AS n_lines,
        CAST(round(sum(coalesce(price, 0)), 2) AS DECIMAL(12,2)) AS total_amount
 FROM tx GROUP BY 1, 2"""
+
+
+def order_status_changes(orders: DataFrame) -> DataFrame:
+    """Batch twin of the status-change feed: one record whenever an order's
+    normalised status differs (null-safe) from its previous record."""
+    w = Window.partitionBy("order_id").orderBy("order_date")
+    status = normalized_payment_status()
+    prev = F.lag(status).over(w)
+    first = F.row_number().over(w) == 1
+    return orders.select("order_id", prev.alias("old_status"), status.alias("new_status"),
+                         F.col("order_date").alias("changed_at"), first.alias("_first")) \
+        .where(F.col("_first") | ~F.col("old_status").eqNullSafe(F.col("new_status"))).drop("_first")
+
+
+def run_order_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    return order_status_changes(Shop(spark, base).shop_orders)

@@ -295,3 +295,55 @@ def run_customer_segmentation(spark: SparkSession, base: str) -> DataFrame:
     tabs = _tables(spark, base)
     segs, _, _ = customer_segments(_standardized(*tabs), segmentation_features(*tabs))
     return segs
+
+
+# ---------------------------------------------------------------- segment pages
+
+#: Thresholds of the suggested action per segment (first matching rule wins).
+PROTECT_MONETARY = 25000
+PROTECT_FREQUENCY = 8
+RECOVER_RECENCY_DAYS = 60
+GROW_FREQUENCY = 3
+
+
+def segment_action(name: str = "label", recency: str = "recency_days", frequency: str = "frequency",
+                   monetary: str = "monetary"):
+    """Protect, Recover, Grow or Nurture from the segment name and mean behaviour."""
+    low = F.lower(F.coalesce(F.col(name), F.lit("")))
+    rec, freq, mon = (F.coalesce(F.col(c), F.lit(0)) for c in (recency, frequency, monetary))
+    return (F.when(low.contains("high") | low.contains("loyal") | (mon > PROTECT_MONETARY)
+                   | (freq > PROTECT_FREQUENCY), "Protect")
+            .when(low.contains("dormant") | low.contains("inactive") | (rec > RECOVER_RECENCY_DAYS), "Recover")
+            .when(low.contains("steady") | (freq >= GROW_FREQUENCY), "Grow")
+            .otherwise("Nurture"))
+
+
+def segment_overview(segments: DataFrame, features: DataFrame) -> DataFrame:
+    """Customers, share, mean recency/frequency/monetary and suggested action per segment."""
+    j = segments.join(features.select("customer_id", "recency_days", "frequency", "monetary"), "customer_id")
+    total = segments.select(F.count(F.lit(1))).scalar()
+    per = j.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
+                                   F.avg("recency_days").alias("recency_days"),
+                                   F.avg("frequency").alias("frequency"), F.avg("monetary").alias("monetary"))
+    return per.withColumn("share_pct", F.round(F.col("customers") / total * 100, 2)) \
+        .withColumn("priority", segment_action("segment"))
+
+
+def segment_members(segments: DataFrame, n: int = 50) -> DataFrame:
+    """The first ``n`` customers (by id) of every segment."""
+    from atelier.operators.ranking import top_n_per_group
+    return top_n_per_group(segments, ["segment"], [F.col("customer_id")], n, "position") \
+        .select("segment", "position", "customer_id")
+
+
+def run_segment_overview(spark: SparkSession, base: str) -> DataFrame:
+    tabs = _tables(spark, base)
+    feats = segmentation_features(*tabs)
+    segs, _, _ = customer_segments(_standardized(*tabs), feats)
+    return segment_overview(segs, feats)
+
+
+def run_segment_members(spark: SparkSession, base: str) -> DataFrame:
+    tabs = _tables(spark, base)
+    segs, _, _ = customer_segments(_standardized(*tabs), segmentation_features(*tabs))
+    return segment_members(segs)
