@@ -89,7 +89,7 @@ def recursive_model_forecast(series: DataFrame, key: str, horizon: int = 30, see
     and feeds the next day's lags and means. The state is one row per series."""
     feats = _features(series, key)
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTRegressor(featuresCol="features", labelCol="sales", maxIter=50, maxDepth=5, stepSize=0.05,
+    model = GBTRegressor(featuresCol="features", labelCol="sales", maxIter=30, maxDepth=5, stepSize=0.1,
                          seed=seed).fit(vec.transform(feats))
     w = Window.partitionBy(key).orderBy(F.col("date").desc())
     state = series.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= 30) \

@@ -160,7 +160,7 @@ def gmm_sweep(z: DataFrame, ks=range(3, 8), kinds=("diag", "tied"), cols: list[s
     rows = []
     for k in ks:
         for kind in kinds:
-            model = clustering.gaussian_mixture(z, cols, k, kind, seed=seed, max_iter=30)
+            model = clustering.gaussian_mixture(z, cols, k, kind, seed=seed, max_iter=30, tol=1e-3)
             labels = clustering.mixture_labels(z, model, "customer_id")
             labelled = z.join(labels, "customer_id").checkpoint()
             s = clustering.scores(labelled, "customer_id", "component", cols)
