@@ -456,3 +456,10 @@ def loyalty_score(orders: DataFrame, reviews: DataFrame, wishlist: DataFrame) ->
 def run_loyalty_score(spark: SparkSession, base: str) -> DataFrame:
     s = Shop(spark, base)
     return loyalty_score(s.shop_orders, s.reviews, s.wishlist)
+
+
+LOYALTY_SCORE_SQL = """
+SELECT customer_id, round(sum(p), 2) AS loyalty_score FROM (
+  SELECT customer_id, CAST(total_amount AS DOUBLE) AS p FROM shop_orders
+  UNION ALL SELECT customer_id, CASE rating WHEN 5 THEN 5 WHEN 4 THEN 3 WHEN 3 THEN 1 ELSE 0 END FROM reviews
+  UNION ALL SELECT customer_id, 0.5 FROM wishlist) GROUP BY 1"""

@@ -567,3 +567,12 @@ def order_status_changes(orders: DataFrame) -> DataFrame:
 
 def run_order_status_changes(spark: SparkSession, base: str) -> DataFrame:
     return order_status_changes(Shop(spark, base).shop_orders)
+
+
+ORDER_STATUS_CHANGES_SQL = """
+WITH s AS (SELECT order_id, order_date, coalesce(nullif(lower(trim(payment_status)), ''), 'pending') AS st,
+                  lag(coalesce(nullif(lower(trim(payment_status)), ''), 'pending'))
+                    OVER (PARTITION BY order_id ORDER BY order_date) AS prev,
+                  row_number() OVER (PARTITION BY order_id ORDER BY order_date) AS rn FROM shop_orders)
+SELECT order_id, prev AS old_status, st AS new_status, order_date AS changed_at FROM s
+WHERE rn = 1 OR prev IS DISTINCT FROM st"""
