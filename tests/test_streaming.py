@@ -1,6 +1,7 @@
 """Streaming jobs drained to the end equal their batch twins; restarts add nothing."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from atelier.sources.streams import read_stream
@@ -41,3 +42,54 @@ def test_status_changes_emit_first_and_changed_statuses(spark, odd_dir):
     n_orders = duck(odd_dir).execute("SELECT count(DISTINCT order_id) FROM shop_orders").fetchone()[0]
     assert out.select("order_id").distinct().count() == n_orders
     assert out.where(F.col("old_status").isNotNull()).count() == 0
+
+
+def _split_source(spark, odd_dir, tmp_path, table, key):
+    """Two arrival files of one table; the second repeats one row of the first
+    to stand for a redelivery after a restart."""
+    df = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+    first = df.where(F.col(key) % 2 == 0)
+    second = df.where(F.col(key) % 2 == 1).unionByName(first.orderBy(key).limit(1))
+    src = tmp_path / f"{table}_src"
+    first.coalesce(1).write.parquet(str(src / "part1"))
+    return df, second, src
+
+
+def test_event_aggregates_resume_without_double_counting(spark, odd_dir, tmp_path):
+    # The click-stream arrives in received_at order: split it there, and let the
+    # newest row of the first file arrive again at the start of the second.
+    full = spark.read.parquet(f"{odd_dir}/site_events.parquet")
+    ordered = full.withColumn("_r", F.percent_rank().over(Window.orderBy("received_at", "event_id")))
+    first = ordered.where(F.col("_r") < 0.5).drop("_r")
+    last_of_first = first.orderBy(F.col("received_at").desc(), F.col("event_id").desc()).limit(1)
+    second = ordered.where(F.col("_r") >= 0.5).drop("_r").unionByName(last_of_first)
+    src = tmp_path / "site_events_src"
+    first.coalesce(1).write.parquet(str(src / "part1"))
+    clean_out, mart = str(tmp_path / "clean"), str(tmp_path / "mart")
+
+    def drain():
+        raw = spark.readStream.schema(full.schema).option("recursiveFileLookup", True).parquet(str(src))
+        jobs.start_append(jobs.dedupe_events(raw), clean_out, str(tmp_path / "ck_clean")).awaitTermination()
+        jobs.run_update(jobs.event_aggregates(jobs.clean_event_stream(spark, clean_out)),
+                        jobs.replace_by_key(mart, ["article_id"], jobs.AGG_SCHEMA), str(tmp_path / "ck_mart"))
+    drain()
+    second.coalesce(1).write.parquet(str(src / "part2"))
+    drain()
+    got = jobs.read_latest(spark, mart, jobs.AGG_SCHEMA)
+    assert_matches(got, duck(odd_dir), jobs.STREAM_EVENT_AGGREGATES_SQL)
+
+
+def test_stock_levels_take_each_line_once_across_restarts(spark, odd_dir, tmp_path):
+    full, second, src = _split_source(spark, odd_dir, tmp_path, "order_items", "order_item_id")
+    out = str(tmp_path / "stock")
+    init = jobs.initial_stock(spark.read.parquet(f"{odd_dir}/articles.parquet"))
+
+    def drain():
+        raw = spark.readStream.schema(full.schema).option("recursiveFileLookup", True).parquet(str(src))
+        raw.writeStream.foreachBatch(jobs.stock_sink(out, init)).option("checkpointLocation", str(tmp_path / "ck")) \
+            .trigger(availableNow=True).start().awaitTermination()
+    drain()
+    second.coalesce(1).write.parquet(str(src / "part2"))
+    drain()
+    got = jobs.read_latest(spark, out, jobs.STOCK_SCHEMA)
+    assert_matches(got, duck(odd_dir), jobs.STREAM_STOCK_LEVELS_SQL)
