@@ -36,24 +36,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _schema(id_type: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("id", id_type), T.StructField("other_id", id_type),
-                         T.StructField("similarity", T.DoubleType())])
+                         T.StructField("similarity", T.DoubleType()), T.StructField("common", T.DoubleType())])
 
 
-def _block_top_k(k: int, binary: bool = False):
-    """Per query row of the block, its best ``k`` corpus rows. With ``binary`` the
-    vectors are 0/1 sets and the similarity is |A ∩ B| / sqrt(|A| * |B|) computed
-    in exactly that form."""
+def _dense_sets(sets: pd.Series, width: int) -> np.ndarray:
+    """0/1 matrix from arrays of 1-based member ids (work proportional to members)."""
+    out = np.zeros((len(sets), width), dtype=np.float64)
+    for r, members in enumerate(sets.to_numpy()):
+        out[r, np.asarray(members, dtype=np.int64) - 1] = 1.0
+    return out
+
+
+def _block_top_k(k: int, binary: bool = False, width: int = 0):
+    """Per query row of the block, its best ``k`` corpus rows. With ``binary`` each
+    row is a set of 1-based member ids below ``width`` and the similarity is
+    |A ∩ B| / sqrt(|A| * |B|) computed in exactly that form."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_role"] == 0]
         c = pdf[pdf["_role"] == 1]
         if q.empty or c.empty:
-            return pd.DataFrame({"id": [], "other_id": [], "similarity": []})
-        qv = np.vstack(q["_v"].to_numpy()).astype(np.float64)
-        cv = np.vstack(c["_v"].to_numpy()).astype(np.float64)
+            return pd.DataFrame({"id": [], "other_id": [], "similarity": [], "common": []})
+        if binary:
+            qv, cv = _dense_sets(q["_v"], width), _dense_sets(c["_v"], width)
+        else:
+            qv = np.vstack(q["_v"].to_numpy()).astype(np.float64)
+            cv = np.vstack(c["_v"].to_numpy()).astype(np.float64)
+        dots = None
         if binary:
             denom = np.sqrt(np.outer(qv.sum(1), cv.sum(1)))
             denom[denom == 0] = np.inf
-            sims = (qv @ cv.T) / denom
+            dots = qv @ cv.T
+            sims = dots / denom
         else:
             qn = np.linalg.norm(qv, axis=1, keepdims=True)
             cn = np.linalg.norm(cv, axis=1, keepdims=True)
@@ -64,7 +77,7 @@ def _block_top_k(k: int, binary: bool = False):
         cid = c["_id"].to_numpy()
         sims[qid[:, None] == cid[None, :]] = -np.inf
         kk = min(k, sims.shape[1])
-        out_q, out_c, out_s = [], [], []
+        out_q, out_c, out_s, out_d = [], [], [], []
         for i in range(sims.shape[0]):
             row = sims[i]
             # candidates: the kk best by similarity, ties by id ascending
@@ -74,12 +87,13 @@ def _block_top_k(k: int, binary: bool = False):
                     out_q.append(qid[i])
                     out_c.append(cid[j])
                     out_s.append(float(row[j]))
-        return pd.DataFrame({"id": out_q, "other_id": out_c, "similarity": out_s})
+                    out_d.append(float(dots[i, j]) if dots is not None else None)
+        return pd.DataFrame({"id": out_q, "other_id": out_c, "similarity": out_s, "common": out_d})
     return fn
 
 
 def exact_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_rows: int = 4096,
-                queries: DataFrame | None = None, binary: bool = False) -> DataFrame:
+                queries: DataFrame | None = None, binary: bool = False, width: int = 0) -> DataFrame:
     """(id, rank, other_id, similarity): the ``k`` most cosine-similar other rows.
 
     ``queries`` (same columns) limits the rows searched for; the corpus is ``df``.
@@ -96,10 +110,11 @@ def exact_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_row
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     queries = qbase.select("_id", "_v", F.col("_b").alias("_qb"), every.alias("_cb"), F.lit(0).alias("_role"))
     corpus = base.select("_id", "_v", every.alias("_qb"), F.col("_b").alias("_cb"), F.lit(1).alias("_role"))
-    partial = queries.unionByName(corpus).groupBy("_qb", "_cb").applyInPandas(_block_top_k(k, binary),
+    partial = queries.unionByName(corpus).groupBy("_qb", "_cb").applyInPandas(_block_top_k(k, binary, width),
                                                                               _schema(id_type))
     top = top_n_per_group(partial, ["id"], [F.col("similarity").desc(), F.col("other_id")], k)
-    return top.select(F.col("id").alias(id_col), F.col("rank").cast("int"), "other_id", "similarity")
+    cols = [F.col("id").alias(id_col), F.col("rank").cast("int"), "other_id", "similarity"]
+    return top.select(*cols, F.col("common").cast("long").alias("common")) if binary else top.select(*cols)
 
 
 def _hyperplanes(dim: int, bits: int, tables: int, seed: int) -> np.ndarray:
@@ -141,7 +156,7 @@ def approx_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, bucket_r
         sig.select("_id", "_v", F.col("_bucket").alias("_qb"), F.col("_bucket").alias("_cb"),
                    F.lit(1).alias("_role")))
     partial = cand.groupBy("_qb", "_cb").applyInPandas(_block_top_k(k), _schema(id_type)) \
-        .dropDuplicates(["id", "other_id"])
+        .drop("common").dropDuplicates(["id", "other_id"])
     top = top_n_per_group(partial, ["id"], [F.col("similarity").desc(), F.col("other_id")], k) \
         .checkpoint()
     # Rows whose buckets held too few candidates are searched exactly.

@@ -23,6 +23,10 @@ from atelier.sources.conformed import (EVENTS_SQL, TX_ALL_SQL, TX_SQL, canon_sql
 from atelier.sources.tables import Shop
 
 TEST_DAYS = 7
+#: Summed floating scores are ranked after rounding to this many decimals, so
+#: scores equal in exact arithmetic tie (and fall back to the id) whatever the
+#: order in which partial sums were added.
+SCORE_DIGITS = 12
 FEED_AS_OF = "2025-01-01 00:00:00"
 
 
@@ -122,12 +126,39 @@ def write_recommendations(recs: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- neighbourhoods
 
+#: Largest customer base for which articles are compared as dense 0/1 vectors.
+DENSE_GROUP_LIMIT = 20_000
+
+
+def set_neighbours(counts: DataFrame, row: str, col: str, k: int, dense_limit: int) -> DataFrame:
+    """(a, b, similarity, common): for every ``row`` id its ``k`` nearest other ids by
+    |A ∩ B| / sqrt(|A| |B|) of their ``col`` sets, similarity above 0, ties by id.
+
+    Narrow sets are compared as dense 0/1 vectors with blocked matrix products
+    (no pair rows per shared member); past ``dense_limit`` columns the exact
+    salted pair count is used instead."""
+    width = counts.select(F.max(col)).first()[0] or 0
+    if width > dense_limit:
+        sims = cosine_on_ids(counts.select(F.col(col).alias("_g"), F.col(row).alias("_i")))
+        return top_n_per_group(sims.where(F.col("similarity") > 0), ["a"],
+                               [F.col("similarity").desc(), F.col("b")], k) \
+            .select("a", "b", "similarity", "common")
+    sets = counts.groupBy(row).agg(F.collect_set(col).alias("members"))
+    top = exact_top_k(sets, row, "members", k, block_rows=2048, binary=True, width=int(width))
+    return top.where(F.col("similarity") > 0).select(F.col(row).alias("a"), F.col("other_id").alias("b"),
+                                                     "similarity", "common")
+
+
 def item_item_similarity(transactions: DataFrame, k: int = 20) -> DataFrame:
     """Top-``k`` articles by cosine similarity of buyer sets."""
-    sims = cosine_from_counts(purchases(transactions), "customer_id", "article_id")
-    top = top_n_per_group(sims, ["a"], [F.col("similarity").desc(), F.col("b")], k)
-    return top.select(F.col("a").alias("article_id"), F.col("rank").cast("int"), F.col("b").alias("other_id"),
-                      "similarity", F.col("common").cast("bigint").alias("common_buyers"))
+    counts, users, items = indexed_counts(purchases(transactions))
+    top = set_neighbours(counts, "_i", "_u", k, DENSE_GROUP_LIMIT)
+    w = Window.partitionBy("a").orderBy(F.col("similarity").desc(), F.col("b"))
+    ia = items.select(F.col("_i").alias("a"), "article_id")
+    ib = items.select(F.col("_i").alias("b"), F.col("article_id").alias("other_id"))
+    return top.withColumn("rank", F.row_number().over(w)).join(ia, "a").join(ib, "b") \
+        .select("article_id", F.col("rank").cast("int"), "other_id", "similarity",
+                F.col("common").cast("bigint").alias("common_buyers"))
 
 
 def _purchase_counts(tx: DataFrame) -> DataFrame:
@@ -147,12 +178,12 @@ def indexed_counts(tx: DataFrame):
 def item_based_from(tx: DataFrame, k: int = 12, neighbours: int = 20) -> DataFrame:
     """Item-based scores on integer ids; strings come back only for the final lists."""
     counts, users, items = indexed_counts(tx)
-    sims = cosine_on_ids(counts.select(F.col("_u").alias("_g"), "_i"))
-    edges = top_n_per_group(sims, ["a"], [F.col("similarity").desc(), F.col("b")], neighbours) \
+    edges = set_neighbours(counts, "_i", "_u", neighbours, DENSE_GROUP_LIMIT) \
         .select(F.col("a").alias("_i"), F.col("b").alias("_c"), "similarity")
     scored = counts.join(edges, "_i").groupBy("_u", "_c") \
         .agg(F.sum(F.col("similarity") * F.col("w")).alias("score"))
-    fresh = scored.join(counts.select("_u", F.col("_i").alias("_c")), ["_u", "_c"], "left_anti")
+    fresh = scored.join(counts.select("_u", F.col("_i").alias("_c")), ["_u", "_c"], "left_anti") \
+        .withColumn("score", F.round("score", SCORE_DIGITS))
     top = top_n_per_group(fresh, ["_u"], [F.col("score").desc(), F.col("_c")], k)
     return (top.join(users, "_u").join(items.select(F.col("_i").alias("_c"), "article_id"), "_c")
             .select("customer_id", F.col("rank").cast("int"), "article_id", "score"))
@@ -169,26 +200,11 @@ DENSE_ITEM_LIMIT = 50_000
 
 def customer_neighbours(counts: DataFrame, neighbours: int = 20) -> DataFrame:
     """(_u, _v, similarity): each customer's nearest customers by the cosine of their
-    article sets, similarity above 0, ties by id.
-
-    Customer pairs meet through shared articles, and a best-seller bought by most
-    customers would emit a quadratic number of pair rows. Instead the article
-    sets become 0/1 vectors and blocks of customers are multiplied as matrices;
-    each block keeps only its best neighbours per customer. Catalogues wider
-    than ``DENSE_ITEM_LIMIT`` use the salted pair count instead (same result)."""
-    n_items = counts.select(F.max("_i")).first()[0] or 0
-    if n_items > DENSE_ITEM_LIMIT:
-        # Vectors would be too wide: count shared articles with the salted pair join.
-        sims = cosine_on_ids(counts.select(F.col("_i").alias("_g"), F.col("_u").alias("_i")))
-        return top_n_per_group(sims.where(F.col("similarity") > 0), ["a"],
-                               [F.col("similarity").desc(), F.col("b")], neighbours) \
-            .select(F.col("a").alias("_u"), F.col("b").alias("_v"), "similarity")
-    sets = counts.groupBy("_u").agg(F.collect_set("_i").alias("_s"))
-    vec = F.transform(F.sequence(F.lit(1), F.lit(int(n_items))),
-                      lambda i: F.when(F.array_contains("_s", i), F.lit(1.0)).otherwise(F.lit(0.0)))
-    vectors = sets.select("_u", vec.alias("vector"))
-    top = exact_top_k(vectors, "_u", "vector", neighbours, block_rows=2048, binary=True)
-    return top.where(F.col("similarity") > 0).select("_u", F.col("other_id").alias("_v"), "similarity")
+    article sets (similarity above 0, ties by id). Customer pairs meet through
+    shared articles, and a best-seller bought by most customers would emit a
+    quadratic number of pair rows; blocked 0/1 matrix products avoid that."""
+    return set_neighbours(counts, "_u", "_i", neighbours, DENSE_ITEM_LIMIT) \
+        .select(F.col("a").alias("_u"), F.col("b").alias("_v"), "similarity")
 
 
 def user_based_recommendations(transactions: DataFrame, neighbours: int = 20, k: int = 12) -> DataFrame:
@@ -200,7 +216,7 @@ def user_based_recommendations(transactions: DataFrame, neighbours: int = 20, k:
     theirs = counts.select(F.col("_u").alias("_v"), "_i", "w")
     scored = nb.join(theirs, "_v").groupBy("_u", "_i").agg(F.sum(F.col("similarity") * F.col("w")).alias("_num"))
     fresh = scored.join(counts.select("_u", "_i"), ["_u", "_i"], "left_anti") \
-        .join(denom, "_u").withColumn("score", F.col("_num") / F.col("_den"))
+        .join(denom, "_u").withColumn("score", F.round(F.col("_num") / F.col("_den"), SCORE_DIGITS))
     top = top_n_per_group(fresh, ["_u"], [F.col("score").desc(), F.col("_i")], k)
     return top.join(users, "_u").join(items, "_i") \
         .select("customer_id", F.col("rank").cast("int"), "article_id", "score")
@@ -577,8 +593,8 @@ WITH {PAIRS_SQL},
 edges AS (SELECT a, b, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rk FROM sims) WHERE rk <= 20),
 w AS (SELECT customer_id, article_id, count(*) AS w FROM tx_all GROUP BY 1, 2),
-sc AS (SELECT w.customer_id, e.b AS article_id, sum(e.similarity * w.w) AS score FROM w JOIN edges e ON e.a = w.article_id
-       GROUP BY 1, 2),
+sc AS (SELECT w.customer_id, e.b AS article_id, round(sum(e.similarity * w.w), 12) AS score FROM w
+       JOIN edges e ON e.a = w.article_id GROUP BY 1, 2),
 fresh AS (SELECT * FROM sc WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.customer_id = sc.customer_id
                                              AND w.article_id = sc.article_id))
 SELECT customer_id, rank, article_id, score FROM (
@@ -599,7 +615,8 @@ den AS (SELECT u, sum(sim) AS s FROM nb GROUP BY 1),
 w AS (SELECT customer_id, article_id, count(*) AS w FROM tx_all GROUP BY 1, 2),
 sc AS (SELECT nb.u AS customer_id, w.article_id, sum(nb.sim * w.w) AS num FROM nb JOIN w ON w.customer_id = nb.v
        GROUP BY 1, 2),
-fresh AS (SELECT sc.customer_id, sc.article_id, sc.num / den.s AS score FROM sc JOIN den ON den.u = sc.customer_id
+fresh AS (SELECT sc.customer_id, sc.article_id, round(sc.num / den.s, 12) AS score FROM sc
+          JOIN den ON den.u = sc.customer_id
           WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.customer_id = sc.customer_id AND w.article_id = sc.article_id))
 SELECT customer_id, rank, article_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, article_id) AS rank FROM fresh)
