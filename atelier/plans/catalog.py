@@ -550,3 +550,36 @@ SELECT a.article_id, c.name AS category_name, p.name AS parent_name,
          AS content_text
 FROM latest_articles a LEFT JOIN c ON c.category_id = a.category_id
 LEFT JOIN c p ON p.category_id = c.parent_category_id, s"""
+
+
+def impute_article_price(articles: DataFrame, transactions: DataFrame, floor_price: float = 0.01) -> DataFrame:
+    """Catalog prices with missing or zero values filled from the article's mean
+    positive sale price, then the floor price; missing stock becomes 0."""
+    arts = latest_articles(articles)
+    avg_tx = (unique_transactions(transactions, drop_null_date=False).where(F.col("price") > 0)
+              .groupBy("article_id").agg(F.avg("price").alias("_avg")))
+    missing = F.col("price").isNull() | (F.col("price") == 0)
+    return arts.join(avg_tx, "article_id", "left").select(
+        "article_id",
+        F.when(missing, F.coalesce(F.col("_avg"), F.lit(floor_price))).otherwise(F.col("price"))
+        .cast("decimal(14,4)").alias("price"),
+        missing.alias("imputed"), F.coalesce("stock", F.lit(0)).cast("int").alias("stock"))
+
+
+def articles_by_category(articles: DataFrame, n: int = 24) -> DataFrame:
+    """The first ``n`` articles of every category by name, the bulk form of the
+    paged category listing (partial limit before the shuffle)."""
+    arts = latest_articles(articles).where(F.col("category_id").isNotNull())
+    top = top_n_per_group(arts, ["category_id"], [F.col("prod_name").asc_nulls_last(), F.col("article_id")],
+                          n, "position")
+    return top.select("category_id", "position", "article_id", "prod_name", shop_price("price").alias("price"),
+                      F.coalesce("stock", F.lit(0)).alias("stock"))
+
+
+def run_impute_article_price(spark: SparkSession, base: str) -> DataFrame:
+    s = Shop(spark, base)
+    return impute_article_price(s.articles, s.transactions)
+
+
+def run_articles_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return articles_by_category(Shop(spark, base).articles)

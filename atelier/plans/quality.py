@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier.functions.ids import canonical_article_id
 from atelier.operators.ranking import global_row_number
@@ -264,3 +265,23 @@ TOP_ACTIVE_USERS_SQL = """
 WITH t AS (SELECT DISTINCT transaction_id, customer_id, article_id, t_dat, price FROM transactions),
 top AS (SELECT customer_id FROM t GROUP BY 1 ORDER BY count(*) DESC, customer_id LIMIT 1000)
 SELECT * FROM t WHERE customer_id IN (SELECT customer_id FROM top)"""
+
+
+def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Replace nulls (and blank strings) of the given columns with their defaults."""
+    out = df
+    for col, value in defaults.items():
+        c = F.col(col)
+        if isinstance(df.schema[col].dataType, T.StringType):
+            c = F.nullif(F.trim(c), F.lit(""))
+        out = out.withColumn(col, F.coalesce(c, F.lit(value).cast(df.schema[col].dataType)))
+    return out
+
+
+#: Defaults applied to the shop's web orders.
+ORDER_DEFAULTS = {"payment_status": "pending", "total_amount": 0, "shipping_address": ""}
+
+
+def run_fill_defaults(spark: SparkSession, base: str) -> DataFrame:
+    orders = Shop(spark, base).shop_orders.withColumn("payment_status", F.lower(F.trim("payment_status")))
+    return fill_defaults(orders, ORDER_DEFAULTS)

@@ -517,3 +517,22 @@ rec AS (
   FROM rec WHERE step < 30)
 SELECT article_id, CAST(step AS INTEGER) AS step, CAST(last_date + step AS DATE) AS date, pred AS predicted_sales
 FROM rec WHERE step >= 1"""
+
+
+def forecast_slice(transactions: DataFrame, start_step: int = 1, end_step: int = 7,
+                   article_ids: list[str] | None = None) -> DataFrame:
+    """Summary of the baseline forecast over a step range (and optional articles):
+    total demand, the article with most demand, and how many articles trend up,
+    down or stay stable."""
+    fc = rolling_baseline_forecast(transactions).where(F.col("step").between(start_step, end_step))
+    if article_ids:
+        fc = fc.where(F.col("article_id").isin(article_ids))
+    per = fc.groupBy("article_id").agg(F.sum("predicted_sales").alias("demand"), F.first("direction").alias("d"))
+    return per.agg(F.sum("demand").alias("total_demand"),
+                   F.max_by("article_id", F.struct("demand", F.col("article_id"))).alias("top_article"),
+                   F.max("demand").alias("top_demand"), F.count_if(F.col("d") == "up").alias("rising"),
+                   F.count_if(F.col("d") == "down").alias("falling"),
+                   F.count_if(F.col("d") == "stable").alias("stable"))
+
+
+run_forecast_slice = _run(forecast_slice, "transactions")
