@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from atelier.functions.dates import ts_lit
 from atelier.functions.events import DEFAULT_STAGES
 from atelier.functions.pricing import shop_price
-from atelier.operators.cooccurrence import cosine_from_counts, cosine_on_ids, dense_ids
+from atelier.operators.cooccurrence import cosine_from_counts, cosine_on_ids, dense_ids_for
 from atelier.operators.knn import exact_top_k
 from atelier.operators.ranking import global_row_number, top_n_per_group
 from atelier.operators.tfidf import dense_vectors, tfidf
@@ -169,8 +169,8 @@ def indexed_counts(tx: DataFrame):
     """Purchase counts (_u, _i, w) on dense integer ids, with the two id maps.
     Ids follow the sort order of the original strings."""
     owned = _purchase_counts(tx)
-    items = dense_ids(owned, "article_id", "_i")
-    users = dense_ids(owned, "customer_id", "_u")
+    ids = dense_ids_for(owned, {"article_id": "_i", "customer_id": "_u"})
+    items, users = ids["article_id"], ids["customer_id"]
     counts = owned.join(items, "article_id").join(users, "customer_id").select("_u", "_i", "w").checkpoint()
     return counts, users, items
 
