@@ -301,6 +301,22 @@ def subset_by_catalog(articles: DataFrame, transactions: DataFrame, customers: D
     return {"articles": kept, "transactions": tx, "customers": buyers}
 
 
+def write_subset(articles: DataFrame, transactions: DataFrame, customers: DataFrame, out_dir: str, **kw) -> None:
+    """Write the kept articles, their transactions and their buyers (each once)."""
+    from atelier.sources.writers import replace_table
+    for name, df in subset_by_catalog(articles, transactions, customers, **kw).items():
+        replace_table(df, f"{out_dir.rstrip('/')}/{name}")
+
+
+def write_derived_categories(articles: DataFrame, out_dir: str) -> None:
+    """Write the category table (id, name, null parent) and articles with the new category_id."""
+    from atelier.sources.writers import replace_table
+    replace_table(derived_category_table(articles), f"{out_dir.rstrip('/')}/categories")
+    ids = derive_categories(articles).select("article_id", F.col("category_id").alias("_cid"))
+    arts = latest_articles(articles).join(ids, "article_id").withColumn("category_id", F.col("_cid")).drop("_cid")
+    replace_table(arts, f"{out_dir.rstrip('/')}/articles")
+
+
 def article_content_dataset(articles: DataFrame, categories: DataFrame, as_of=CONTENT_AS_OF) -> DataFrame:
     """Article content features: category, parent, depth, age, scaled price, text."""
     arts = latest_articles(articles)

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from atelier.functions.dates import date_lit, first_of_month, ts_lit
 from atelier.functions.ids import canonical_article_id
 from atelier.functions.pricing import sale_active, sale_price, shop_price, stock_status
-from atelier.operators.ranking import top_n_per_group
+from atelier.operators.ranking import global_row_number, top_n_per_group
+from atelier.sources.writers import replace_table
 from atelier.sources.conformed import (LATEST_ARTICLES_SQL, SHOP_PRICE_SQL, TX_SQL, canon_sql,
                                        latest_articles, unique_transactions)
 from atelier.sources.tables import Shop
@@ -252,14 +253,14 @@ def checkout_outputs(cart: DataFrame, articles: DataFrame) -> dict[str, DataFram
     per line and never below zero; accepted carts are emptied.
     """
     decision = checkout_batch(cart, articles)
-    accepted = decision.where("accepted").select("customer_id", "total_amount")
-    orders = accepted.withColumn("order_id", F.xxhash64("customer_id")) \
-        .withColumn("payment_status", F.lit("pending"))
+    accepted = global_row_number(decision.where("accepted").select("customer_id", "total_amount"),
+                                 [F.col("customer_id")], "order_id")
+    orders = accepted.withColumn("payment_status", F.lit("pending"))
     arts = priced_catalog(articles)
-    lines = (cart.join(accepted.select("customer_id"), "customer_id", "left_semi")
+    lines = (cart.join(accepted.select("customer_id", "order_id"), "customer_id")
              .withColumn("article_id", canonical_article_id("article_id"))
              .join(arts.select("article_id", "shop_price"), "article_id")
-             .select(F.xxhash64("customer_id").alias("order_id"), "article_id", "quantity",
+             .select("order_id", "article_id", "quantity",
                      F.col("shop_price").alias("unit_price"),
                      (F.col("quantity") * F.col("shop_price")).cast("decimal(12,2)").alias("line_total")))
     taken = lines.groupBy("article_id").agg(F.sum("quantity").alias("_q"))
@@ -270,6 +271,12 @@ def checkout_outputs(cart: DataFrame, articles: DataFrame) -> dict[str, DataFram
     return {"orders": orders, "order_items": lines, "stock": stock, "cart": remaining}
 
 
+def write_checkout(cart: DataFrame, articles: DataFrame, out_dir: str) -> None:
+    """Write the orders, their lines, the reduced stock and the emptied carts."""
+    for name, df in checkout_outputs(cart, articles).items():
+        replace_table(df, f"{out_dir.rstrip('/')}/{name}")
+
+
 def stock_after_orders(articles: DataFrame, order_items: DataFrame) -> DataFrame:
     """Stock after taking every ordered quantity off once, floored at zero."""
     arts = latest_articles(articles).select("article_id", F.coalesce("stock", F.lit(0)).alias("stock"))
@@ -301,8 +308,8 @@ def orders_from_transactions(transactions: DataFrame) -> DataFrame:
 
 def order_tables_from_transactions(transactions: DataFrame) -> dict[str, DataFrame]:
     """Headers with unique ids plus one line per sale joined back on (customer, day)."""
-    headers = orders_from_transactions(transactions) \
-        .withColumn("order_id", F.xxhash64("customer_id", "order_date"))
+    headers = global_row_number(orders_from_transactions(transactions),
+                                [F.col("customer_id"), F.col("order_date")], "order_id")
     tx = unique_transactions(transactions)
     lines = (tx.join(headers.select("customer_id", F.col("order_date").alias("t_dat"), "order_id"),
                      ["customer_id", "t_dat"])
@@ -312,6 +319,18 @@ def order_tables_from_transactions(transactions: DataFrame) -> dict[str, DataFra
     return {"orders": headers, "order_items": lines}
 
 
+def write_order_tables(transactions: DataFrame, out_dir: str) -> None:
+    """Write order headers (unique ids) and one line per sale joined on customer and day."""
+    for name, df in order_tables_from_transactions(transactions).items():
+        replace_table(df, f"{out_dir.rstrip('/')}/{name}")
+
+
+def write_corrected_orders(orders: DataFrame, order_items: DataFrame, path: str) -> None:
+    """Write the order table with totals recomputed from the lines."""
+    fixed = recompute_order_totals(orders, order_items).select("order_id", F.col("total_amount").alias("_t"))
+    replace_table(orders.join(fixed, "order_id").withColumn("total_amount", F.col("_t")).drop("_t"), path)
+
+
 def approx_daily_reach(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct buyers and articles per day."""
     return (transactions.where(F.col("t_dat").isNotNull()).groupBy("t_dat")

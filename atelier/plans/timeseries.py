@@ -297,6 +297,11 @@ def recursive_forecast(transactions: DataFrame, horizon: int = HORIZON, min_days
                       F.date_add("last_date", F.col("_i") + 1).alias("date"), "predicted_sales")
 
 
+def write_forecast_files(forecasts: DataFrame, path: str, key: str = "article_id") -> None:
+    """Forecast file layout: date, predicted_sales, id (CSV with header)."""
+    forecasts.select("date", "predicted_sales", key).write.mode("overwrite").option("header", True).csv(path)
+
+
 # ---------------------------------------------------------------- runners
 
 def _run(fn, *tables):

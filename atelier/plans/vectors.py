@@ -34,6 +34,11 @@ def product_embeddings(vectors: DataFrame) -> DataFrame:
     return agg.select("article_id", "reviews", vector_to_array("_m", "float32").alias("vector"))
 
 
+def write_product_embeddings(vectors: DataFrame, path: str) -> None:
+    """Article ids and their vectors in one table (no row-order coupling)."""
+    product_embeddings(vectors).write.mode("overwrite").parquet(path)
+
+
 def embedding_topics(vectors: DataFrame, reviews: DataFrame, k: int = 8, terms: int = 10,
                      seed: int = 7) -> DataFrame:
     """Cluster review embeddings with k-means and label each cluster by the terms
