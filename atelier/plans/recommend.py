@@ -119,6 +119,31 @@ def neighbor_recommendations(transactions: DataFrame, neighbours: int = 20, seed
     return top.select("customer_id", F.col("rank").cast("int"), "article_id", "score")
 
 
+def similar_customers_recommendations(transactions: DataFrame, events: DataFrame, neighbours: int = 20,
+                                      k: int = 12) -> DataFrame:
+    """Articles from the item-based lists of each customer's nearest customers in
+    learned-factor space, weighted by similarity and their scores; customers
+    without any get the trending articles."""
+    nn = exact_top_k(als_user_factors(transactions).checkpoint(), "customer_id", "vector", neighbours)
+    recs = item_based_recommendations(transactions).select(F.col("customer_id").alias("other_id"),
+                                                            "article_id", F.col("score").alias("_s"))
+    owned = _purchase_counts(purchases(transactions)).select("customer_id", "article_id")
+    scored = nn.join(recs, "other_id").groupBy("customer_id", "article_id") \
+        .agg(F.sum(F.col("similarity") * F.col("_s")).alias("score")) \
+        .join(owned, ["customer_id", "article_id"], "left_anti")
+    top = top_n_per_group(scored, ["customer_id"], [F.col("score").desc(), F.col("article_id")], k) \
+        .select("customer_id", F.col("rank").cast("int"), "article_id", "score", F.lit("neighbours").alias("source"))
+    trending = [(int(r["rank"]), r["article_id"], float(r["trend_score"]))
+                for r in trending_articles(transactions, events, k=k).collect()]
+    arr = F.array(*[F.struct(F.lit(a).alias("rank"), F.lit(b).alias("article_id"), F.lit(c).alias("score"))
+                    for a, b, c in trending]) if trending else \
+        F.array().cast("array<struct<rank:int,article_id:string,score:double>>")
+    cold = purchases(transactions).select("customer_id").distinct() \
+        .join(top.select("customer_id").distinct(), "customer_id", "left_anti") \
+        .select("customer_id", F.inline(arr)).withColumn("source", F.lit("trending"))
+    return top.unionByName(cold.select("customer_id", F.col("rank").cast("int"), "article_id", "score", "source"))
+
+
 def write_recommendations(recs: DataFrame, path: str) -> None:
     """Replace a recommendation table, stamped with the run time."""
     recs.withColumn("updated_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
@@ -557,6 +582,7 @@ run_you_may_also_like = _run(you_may_also_like, "articles")
 run_trending_articles = _run(trending_articles, "transactions", "site_events")
 run_hybrid_recommendations = _run(hybrid_recommendations, "transactions", "site_events", "articles")
 run_neighbor_recommendations = _run(neighbor_recommendations, "transactions")
+run_similar_customers_recommendations = _run(similar_customers_recommendations, "transactions", "site_events")
 run_hybrid_item_recommendations = _run(hybrid_item_recommendations, "transactions", "articles")
 run_routed_recommendations = _run(routed_recommendations, "transactions", "site_events", "articles", "customers")
 

@@ -347,3 +347,24 @@ def run_segment_members(spark: SparkSession, base: str) -> DataFrame:
     tabs = _tables(spark, base)
     segs, _, _ = customer_segments(_standardized(*tabs), segmentation_features(*tabs))
     return segment_members(segs)
+
+
+def top_ltv_customers(features: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` customers with the highest monetary value."""
+    return top_n_global(features.select("customer_id", "monetary", "frequency", "recency_days"),
+                        [F.col("monetary").desc(), F.col("customer_id")], k)
+
+
+def category_sums(events: DataFrame, articles: DataFrame, categories: DataFrame) -> DataFrame:
+    """Events per parent category over all customers, largest first."""
+    ev = event_categories(events, articles, categories)
+    return ev.groupBy("category").agg(F.count(F.lit(1)).alias("events")).orderBy(F.col("events").desc(), "category")
+
+
+def run_top_ltv_customers(spark: SparkSession, base: str) -> DataFrame:
+    return top_ltv_customers(segmentation_features(*_tables(spark, base)))
+
+
+def run_category_sums(spark: SparkSession, base: str) -> DataFrame:
+    t, e, a, c = _tables(spark, base)
+    return category_sums(e, a, c)

@@ -234,6 +234,35 @@ def sentiment_classifiers(reviews: DataFrame, vocab: int = 5000, out_dir: str |
     return out
 
 
+def sentiment_vote(reviews: DataFrame, vocab: int = 5000) -> DataFrame:
+    """Majority label of the three class-weighted classifiers for every labelled
+    review; when all three disagree the logistic regression's label wins."""
+    lab = reviews.select("review_id", norm_label().alias("label"), "review_text") \
+        .where(F.col("label").isin(LABELS) & (F.trim(F.coalesce("review_text", F.lit(""))) != ""))
+    split = stratified_split(lab.select("review_id", F.col("label").alias("sentiment_label")))
+    data = _token_frame(lab.withColumn("article_id", F.lit(None).cast("string"))).join(
+        split.select("review_id", "label", "split", "class_weight"), "review_id").checkpoint()
+    indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
+    feats = [CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab),
+             IDF(inputCol="tf", outputCol="features")]
+    models = [("lr", LogisticRegression(labelCol="y", weightCol="class_weight", maxIter=50, regParam=0.01)),
+              ("svm", OneVsRest(classifier=LinearSVC(maxIter=50, regParam=0.01), labelCol="y",
+                                weightCol="class_weight")),
+              ("nb", NaiveBayes(labelCol="y", weightCol="class_weight", modelType="multinomial"))]
+    train = data.where(F.col("split") == "train")
+    votes = None
+    for name, clf in models:
+        fitted = Pipeline(stages=[indexer, *feats, clf]).fit(train)
+        p = fitted.transform(data).select("review_id", F.col("prediction").cast("int").alias(name))
+        votes = p if votes is None else votes.join(p, "review_id")
+    lr, svm, nb = F.col("lr"), F.col("svm"), F.col("nb")
+    vote = F.when((svm == nb) & (svm != lr), svm).otherwise(lr)
+    names = F.array(*[F.lit(x) for x in sorted(LABELS)])
+    return votes.join(data.select("review_id", "label", "split"), "review_id").select(
+        "review_id", "label", "split", F.element_at(names, vote + 1).alias("voted_label"),
+        *[F.element_at(names, F.col(m) + 1).alias(f"{m}_label") for m in ("lr", "svm", "nb")])
+
+
 def macro_scores(pred: DataFrame, model: str) -> DataFrame:
     """Accuracy and unweighted mean of per-class F1 per part, by aggregation."""
     per = pred.groupBy("split", "y").agg(
@@ -330,5 +359,6 @@ run_topic_model = _run(topic_model, "reviews")
 run_product_topics = _run(product_topics, "reviews")
 run_sentiment_classifiers = _run(sentiment_classifiers, "reviews")
 run_detect_language = _run(detect_language, "reviews")
+run_sentiment_vote = _run(sentiment_vote, "reviews")
 run_review_text_preprocessing = _run(review_text_preprocessing, "reviews")
 run_review_sentiment_dataset = _run(review_sentiment_dataset, "reviews", "articles", "customers")
