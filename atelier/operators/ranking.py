@@ -75,3 +75,27 @@ def exact_ntile(df: DataFrame, order: list[Column], groups: int, name: str) -> D
     return (numbered
             .withColumn(name, equal_groups_from_rank(F.col("_rn"), F.col("_total"), groups))
             .drop("_rn", "_total"))
+
+
+def exact_ntiles(df: DataFrame, key: str, measures: dict[str, str], groups: int) -> DataFrame:
+    """Several ``ntile(groups) over (order by measure, key)`` columns from one sort.
+
+    The measures are stacked as (name, exact decimal value, key) rows, numbered in
+    a single range-partitioned sort, and each name's numbers are shifted by the
+    name's first row number before the groups are cut; the tiles are then
+    pivoted back per key.
+    """
+    parts = F.array(*[F.struct(F.lit(name).alias("_k"), F.col(col).cast("decimal(38,6)").alias("_v"))
+                      for name, col in measures.items()])
+    stacked = df.select(key, F.inline(parts))
+    numbered = global_row_number(stacked, [F.col("_k"), F.col("_v"), F.col(key)], "_rn")
+    bounds = {r["_k"]: (r["_s"], r["_n"]) for r in
+              numbered.groupBy("_k").agg(F.min("_rn").alias("_s"), F.count(F.lit(1)).alias("_n")).collect()}
+    tile = None
+    for name in measures:
+        start, n = bounds.get(name, (1, 0))
+        t = equal_groups_from_rank(F.col("_rn") - start + 1, F.lit(n), groups)
+        tile = F.when(F.col("_k") == name, t) if tile is None else tile.when(F.col("_k") == name, t)
+    tiles = numbered.withColumn("_t", tile).groupBy(key).agg(
+        *[F.max(F.when(F.col("_k") == name, F.col("_t"))).alias(name) for name in measures])
+    return df.join(tiles, key)

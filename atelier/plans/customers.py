@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from atelier.functions.dates import date_lit, first_of_month
 from atelier.functions.events import count_stage
 from atelier.operators.quantiles import exact_quantiles
-from atelier.operators.ranking import exact_ntile, top_n_per_group
+from atelier.operators.ranking import exact_ntiles, top_n_per_group
 from atelier.plans.sales import top_n_global
 from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, TX_ALL_SQL, TX_SQL, latest_articles,
                                        unique_events, unique_transactions)
@@ -48,18 +48,16 @@ def purchase_frequency(orders: DataFrame) -> DataFrame:
 def rfm(orders: DataFrame, as_of=RFM_AS_OF, buckets: int = 4) -> DataFrame:
     """Recency, frequency and monetary value with equal-size quartile scores.
 
-    Scores come from an exact distributed ntile (see ``operators.ranking``):
-    a plain ``ntile`` window without partitions would sort all customers in
-    one task.
+    The three scores come from one exact distributed sort (see
+    ``operators.ranking.exact_ntiles``): a plain ``ntile`` window without
+    partitions would sort all customers in one task, three times.
     """
     per = (orders.groupBy("customer_id")
            .agg(F.datediff(date_lit(as_of), F.to_date(F.max("order_date"))).alias("recency_days"),
                 F.count(F.lit(1)).alias("frequency"),
                 F.sum("total_amount").cast("decimal(22,2)").alias("monetary")))
-    cid = F.col("customer_id")
-    scored = exact_ntile(per, [F.col("recency_days"), cid], buckets, "r_score")
-    scored = exact_ntile(scored, [F.col("frequency"), cid], buckets, "f_score")
-    scored = exact_ntile(scored, [F.col("monetary"), cid], buckets, "m_score")
+    scored = exact_ntiles(per, "customer_id", {"r_score": "recency_days", "f_score": "frequency",
+                                                "m_score": "monetary"}, buckets)
     return scored.select("customer_id", "recency_days", "frequency", "monetary",
                          "r_score", "f_score", "m_score")
 
