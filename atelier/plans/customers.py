@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.functions.dates import date_lit, first_of_month
 from atelier.functions.events import count_stage
 from atelier.operators.quantiles import exact_quantiles
-from atelier.operators.ranking import exact_ntiles, top_n_per_group
+from atelier.operators.ranking import exact_ntiles, global_row_number, top_n_per_group
 from atelier.plans.sales import top_n_global
 from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, TX_ALL_SQL, TX_SQL, latest_articles,
                                        unique_events, unique_transactions)
@@ -234,8 +234,14 @@ def conform_customers(customers: DataFrame, transactions: DataFrame, active_days
     recent = (tx.where(F.col("t_dat") >= F.date_sub(latest, active_days))
               .select("customer_id").distinct().withColumn("_recent", F.lit(True)))
     email = F.trim("email")
-    w = Window.partitionBy(F.lower(email)).orderBy("customer_id")
-    n = F.row_number().over(w)
+    # Position inside each e-mail group from one global sort minus the group's
+    # first row number: a junk address shared by many customers is not numbered
+    # in a single task.
+    keyed = customers.withColumn("_ek", F.lower(email))
+    numbered = global_row_number(keyed, [F.col("_ek"), F.col("customer_id")], "_rn")
+    starts = numbered.groupBy("_ek").agg(F.min("_rn").alias("_start"))
+    customers = numbered.join(starts, numbered["_ek"].eqNullSafe(starts["_ek"])).drop(starts["_ek"])
+    n = F.col("_rn") - F.col("_start") + 1
     at = F.instr(email, "@")
     local = F.when(at > 0, F.substring_index(email, "@", 1)).otherwise(email)
     domain = F.when(at > 0, F.expr("substr(trim(email), instr(trim(email), '@') + 1)")).otherwise(F.lit(""))

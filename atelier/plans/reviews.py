@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from atelier.functions.dates import ts_lit
 from atelier.functions.ids import canonical_article_id
-from atelier.functions.text import WHITESPACE, clean_text as clean_text_expr, tokens, words
+from atelier.functions.text import clean_text as clean_text_expr, tokens, words
 from atelier.operators.ranking import top_n_per_group
 from atelier.plans.sales import top_n_global
 from atelier.sources.conformed import LATEST_ARTICLES_SQL, canon_sql, latest_articles, valid_reviews

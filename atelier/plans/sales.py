@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from atelier.functions.dates import date_lit, first_of_month, ts_lit
 from atelier.functions.ids import canonical_article_id
-from atelier.functions.pricing import sale_active, sale_price, shop_price, stock_status
-from atelier.operators.ranking import global_row_number, top_n_per_group
+from atelier.functions.pricing import sale_price, shop_price, stock_status
+from atelier.operators.ranking import global_row_number
 from atelier.sources.writers import replace_table
 from atelier.sources.conformed import (LATEST_ARTICLES_SQL, SHOP_PRICE_SQL, TX_SQL, canon_sql,
                                        latest_articles, unique_transactions)
