@@ -20,3 +20,15 @@ def test_csv_subset_and_forecast_files(spark, tmp_path):
     rows = sorted((str(r["date"]), r["predicted_sales"], r["article_id"], r["category_id"]) for r in fc.collect())
     assert rows == [("2025-01-01", 3.5, "0100000001", None), ("2025-01-01", 7.0, None, 12),
                     ("2025-01-02", 0.0, "0100000001", None)]
+
+
+def test_report_and_vector_sinks(spark, tmp_path):
+    from atelier.sources.files import write_report, write_vector_table
+    df = spark.createDataFrame([(1, [0.5, 1.5]), (2, [2.0, 0.0])], "id long, v array<double>")
+    write_vector_table(df, "id", "v", str(tmp_path / "vec"))
+    back = spark.read.parquet(str(tmp_path / "vec"))
+    assert back.schema["vector"].dataType.simpleString() == "array<float>" and back.count() == 2
+    write_report(df.select("id"), str(tmp_path / "rep_csv"), "csv")
+    write_report(df.select("id"), str(tmp_path / "rep_json"), "json")
+    assert spark.read.option("header", True).csv(str(tmp_path / "rep_csv")).count() == 2
+    assert spark.read.json(str(tmp_path / "rep_json")).count() == 2
