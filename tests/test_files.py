@@ -32,3 +32,9 @@ def test_report_and_vector_sinks(spark, tmp_path):
     write_report(df.select("id"), str(tmp_path / "rep_json"), "json")
     assert spark.read.option("header", True).csv(str(tmp_path / "rep_csv")).count() == 2
     assert spark.read.json(str(tmp_path / "rep_json")).count() == 2
+
+
+def test_missing_optional_table_is_empty_and_typed(spark, tmp_path):
+    from atelier.sources.tables import SCHEMAS, read_optional
+    df = read_optional(spark, str(tmp_path), "wishlist")
+    assert df.count() == 0 and df.schema == SCHEMAS["wishlist"]
