@@ -153,9 +153,9 @@ def _votes(profiles: np.ndarray, names: tuple[str, ...], duels: list[Duel]) -> t
     return best, sure[np.arange(len(best)), best]
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score of every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_column(model: LanguageModel, text: Column) -> Column:
+    """Struct of lang_pred and score for a text column."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     def judge(profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known = shared.value
@@ -170,18 +170,17 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 names[rows], scores[rows] = np.array(langs, dtype=object)[lang], np.minimum(sure[rows], inner)
         return names, scores
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, profiles in _profile_slices(batch.column(1)):
-                names, scores = judge(profiles)
-                spoken = batch.column(2).slice(part.first, part.rows).to_numpy(zero_copy_only=False).astype(bool)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, part.rows), pa.array(np.where(spoken, names, UNDETERMINED)),
-                     pa.array(np.where(spoken, scores, 0.0))], ["doc_id", "lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+        names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+        for part, profiles in _profile_slices(texts):
+            rows = slice(part.first, part.first + part.rows)
+            names[rows], scores[rows] = judge(profiles)
+        spoken = has_letter.to_numpy(zero_copy_only=False).astype(bool)
+        return pa.StructArray.from_arrays([pa.array(np.where(spoken, names, UNDETERMINED), pa.string()),
+                                           pa.array(np.where(spoken, scores, 0.0))], ["lang_pred", "score"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return texts.mapInArrow(scan, "doc_id long, lang_pred string, score double")
+    return predicted(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -189,11 +188,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def identify_languages(docs: DataFrame) -> DataFrame:
+def with_languages(docs: DataFrame) -> DataFrame:
+    """The documents with held_out, lang_pred and score, learned from the other two thirds."""
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))).select("lang", "text"))
-    return predict_languages(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                                                 "lang_pred", "score")
+    return (docs.withColumn("language", language_column(model, F.col("text")))
+            .withColumns({"held_out": held_out(F.col("doc_id")), "lang_pred": F.col("language.lang_pred"),
+                          "score": F.col("language.score")}).drop("language"))
 
 
 def run_language_identification(spark: SparkSession, folder: str) -> DataFrame:
-    return identify_languages(read_table(spark, folder, "documents"))
+    return with_languages(read_table(spark, folder, "documents")).select(
+        "doc_id", "held_out", "lang_pred", "score")

@@ -5,8 +5,8 @@ predecessor kept and returns the columns of documents; the last returns packed
 pieces. Stages are written as Parquet and read again in between, so a failed run
 resumes at a stage and no plan spans more than one.
 
-A document without an id cannot be told apart from others by the later reports;
-the first stage therefore leaves it out, along with further rows of an id.
+Rows that share an id are one document; the near-duplicate stage keeps one of
+them. It also drops documents without an id, which no group can name.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.decontamination import contamination_report
-from atelier.llm.language import UNDETERMINED, identify_languages
+from atelier.llm.language import UNDETERMINED, with_languages
 from atelier.llm.line_dedup import without_shared_lines
 from atelier.llm.packing import pack_documents
 from atelier.llm.simhash import near_duplicate_groups
@@ -23,10 +23,8 @@ from atelier.llm.storage import read_table, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; the label is kept, or filled in where missing."""
-    languages = identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred")
-    one_each = languages.where("doc_id is not null").groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
-    known = docs.dropDuplicates(["doc_id"]).join(one_each, "doc_id")
+    """Documents whose language can be told; a missing label is filled in."""
+    known = with_languages(docs).where(F.col("lang_pred") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
@@ -41,7 +39,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
