@@ -118,17 +118,24 @@ def revealing_terms(docs: DataFrame, terms: DataFrame, found: DataFrame, min_tex
                 .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_texts))
     entities = (found.select(F.xxhash64("kind", F.lower("value")).alias("entity"), "version").distinct()
                 .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")))
-    together = saved(together.join(entities, "entity"), "term-pairs")
-    wanted = together.select("term").distinct()
     texts = docs.where("text is not null")
+    total = float(texts.select(_version(F.col("text")).alias("version")).distinct().count())
+
+    def share(n_term: Column) -> Column:
+        return (F.log2(F.col("n_both") * F.lit(total) / (n_term * F.col("n_entity")))
+                / F.log2(F.lit(total) / F.col("n_entity")))
+
+    # A word occurs in at least as many texts as near identifiers. That bound alone
+    # rules out common words before the whole corpus is searched for the others.
+    nearby = terms.select("term", "version").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
+    together = saved(together.join(entities, "entity").join(nearby, "term").where(share(F.col("n_near")) >= limit),
+                     "term-pairs")
+    wanted = together.select("term").distinct()
     padded = F.concat(F.lit(" "), F.lower("text"), F.lit(" "))
     spoken = (texts.select(_version(F.col("text")).alias("version"),
                            F.explode(F.array_distinct(F.regexp_extract_all(padded, F.lit(TERM), F.lit(0)))).alias("term"))
               .join(wanted, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = texts.select(_version(F.col("text")).alias("version")).distinct().count()
-    share = (F.log2(F.col("n_both") * F.lit(float(total)) / (F.col("n_term") * F.col("n_entity")))
-             / F.log2(F.lit(float(total)) / F.col("n_entity")))
-    return (together.join(spoken, "term").select("entity", "term", share.alias("revealed"))
+    return (together.join(spoken, "term").select("entity", "term", share(F.col("n_term")).alias("revealed"))
             .where(F.col("revealed") >= limit))
 
 
