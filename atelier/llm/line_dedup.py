@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.storage import read_table
+from atelier.llm.storage import read_table, saved
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -59,10 +59,12 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
     ranged = (_line_hashes(docs, min_chars)
               .repartitionByRange("h1", "h2", "doc_id")
               .sortWithinPartitions("h1", "h2", "doc_id", "version", "line"))
-    by_document = ranged.groupBy("h1", "h2", "doc_id").agg(F.collect_list(F.struct("version", "line")).alias("places"))
-    shared = (by_document.groupBy("h1", "h2")
+    by_document = saved(ranged.groupBy("h1", "h2", "doc_id")
+                        .agg(F.collect_list(F.struct("version", "line")).alias("places")), "line-places")
+    # Stored, so that the join below can split the documents of a very common line.
+    shared = saved(by_document.groupBy("h1", "h2")
               .agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n") >= min_documents).drop("n"))
+              .where(F.col("n") >= min_documents).drop("n"), "shared-lines")
     blocks = (by_document.join(shared, ["h1", "h2"])
               .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
               .select("doc_id", F.explode("places").alias("p"))
