@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -35,7 +35,7 @@ def _powers_up_to(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the multiplier and of its inverse."""
-    up, down = _powers_up_to(max(22, int(n).bit_length()))
+    up, down = _powers_up_to(max(20, int(n).bit_length()))
     return up[:n], down[:n]
 
 

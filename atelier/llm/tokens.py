@@ -19,7 +19,7 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
-MEMORY_PIECES = 1_000_000
+MEMORY_PIECES = 200_000
 
 # A space before white space or at the end belongs to a longer run and is no safe cut.
 _UNSAFE_CUT = re.compile(r" (?!\S)")
