@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,22 +103,35 @@ def in_training_order(sequences: DataFrame, key: int = ORDER_KEY) -> DataFrame:
     """Add the slot of every sequence of a stored table."""
     sizes = sequences.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
     n = sizes.agg(F.sum("n")).first()[0] or 0
-    # One row per input partition.
+    # One row of two numbers per input partition, so small enough to broadcast.
     before = sizes.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("before"))
 
     @F.pandas_udf("long")
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(feistel_slots(index.to_numpy(), n, key))
 
-    return sequences.join(before, "task").withColumn("slot", slot(F.col("before") + F.col("place"))).drop(
+    return sequences.join(F.broadcast(before), "task").withColumn("slot", slot(F.col("before") + F.col("place"))).drop(
         "task", "place", "before")
 
 
+def _squeezed(tokens: pa.Array) -> pa.Array:
+    """Each sequence as a zstd frame: Spark's shuffle codec hardly shrinks token ids."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack(t.as_buffer()) for t in tokens], pa.binary())
+
+
+def _restored(tokens: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(t.as_buffer()) for t in tokens], pa.binary())
+
+
 def write_shards(ordered: DataFrame, path: str, shard_sequences: int = SHARD_SEQUENCES) -> None:
     """Write the folder path with one file per shard, records in slot order."""
     shard = F.expr(f"slot div {shard_sequences}")
-    (ordered.select(shard.alias("shard"), "slot", F.col("tokens").cast("string").alias("value"))
-     .repartitionByRange("shard").sortWithinPartitions("shard", "slot").drop("slot")
+    squeezed, restored = (F.arrow_udf(f, "binary") for f in (_squeezed, _restored))
+    moved = ordered.select(shard.alias("shard"), "slot", squeezed("tokens").alias("tokens")).repartitionByRange("shard")
+    (moved.select("shard", "slot", restored("tokens").cast("string").alias("value"))
+     .sortWithinPartitions("shard", "slot").drop("slot")
      .write.partitionBy("shard").option("lineSep", "\n").text(path))
 
 
@@ -142,7 +156,7 @@ def materialise_training_order(docs: DataFrame, path: str, key: int = ORDER_KEY,
                                sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES,
                                tokenizer: str | None = None) -> DataFrame:
     """Write all documents to shards under path; returns where each sequence lies."""
-    ordered = in_training_order(saved(token_sequences(docs, sequence_tokens, tokenizer), "sequences"), key)
+    ordered = in_training_order(saved(token_sequences(docs, sequence_tokens, tokenizer), "sequences", zstd_level=9), key)
     write_shards(ordered, path, shard_sequences)
     stride = 2 * sequence_tokens + 1
     return ordered.select("slot", F.expr(f"slot div {shard_sequences}").alias("shard"),
