@@ -177,9 +177,14 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     pivots = _pivots(items, postings.groupBy("term").agg(F.count(F.lit(1)).alias("n")), window)
     alignments = (postings.join(pivots, "term")
                   .select("row_id", "item_row", (F.col("place") - F.col("offset")).alias("shift")).distinct())
+    # Only the postings under the item go to Python, however long the document is.
+    under = F.filter(F.arrays_zip("places", "terms"), lambda p: (p["places"] >= F.col("shift"))
+                     & (p["places"] < F.col("shift") + F.size("item_terms")))
     pairs = (alignments.join(items.withColumnRenamed("terms", "item_terms"), "item_row")
              .join(corpus.select("row_id", "n_words", "terms", "places"), "row_id")
-             .select("row_id", "item_id", "shift", "n_words", "item_terms", "terms", "places"))
+             .withColumn("under", under)
+             .select("row_id", "item_id", "shift", "n_words", "item_terms", F.col("under.terms").alias("terms"),
+                     F.col("under.places").alias("places")))
     return corpus, pairs.mapInPandas(_compare(window), "row_id long, item_id string, kind string, first long, last long")
 
 
