@@ -153,7 +153,7 @@ def top_k_categories(transactions: DataFrame, articles: DataFrame, k: int = 3) -
 def channel_preference(transactions: DataFrame, channels: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """Purchases per sales channel and the preferred one (lowest id on ties)."""
     tx = unique_transactions(transactions, drop_null_date=False, canonical=False) \
-        .where(F.col("sales_channel_id").isNotNull())
+        .where(F.col("sales_channel_id").isin(*channels))
     per = tx.groupBy("customer_id").agg(
         *[F.count_if(F.col("sales_channel_id") == c).alias(f"channel_{c}") for c in channels])
     best = F.greatest(*[F.col(f"channel_{c}") for c in channels])
@@ -402,7 +402,7 @@ WITH {TX_ALL_SQL},
 p AS (SELECT customer_id, count(*) FILTER (WHERE sales_channel_id = 1) AS channel_1,
              count(*) FILTER (WHERE sales_channel_id = 2) AS channel_2,
              count(*) FILTER (WHERE sales_channel_id = 3) AS channel_3
-      FROM tx_all WHERE sales_channel_id IS NOT NULL GROUP BY 1)
+      FROM tx_all WHERE sales_channel_id IN (1, 2, 3) GROUP BY 1)
 SELECT *, CASE WHEN channel_1 >= channel_2 AND channel_1 >= channel_3 THEN 1
                WHEN channel_2 >= channel_3 THEN 2 ELSE 3 END AS preferred_channel FROM p"""
 

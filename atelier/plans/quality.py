@@ -131,7 +131,7 @@ def distinct_profile(articles: DataFrame, transactions: DataFrame) -> DataFrame:
         .unionByName(texts.select("attribute", "number", "text_value"))
 
 
-SPLITS = (0.70, 0.85)
+SPLITS = (70, 85)
 
 
 def stratified_split(reviews: DataFrame, seed: int = 42, n_classes: int = 3) -> DataFrame:
@@ -147,8 +147,8 @@ def stratified_split(reviews: DataFrame, seed: int = 42, n_classes: int = 3) ->
     sizes = numbered.groupBy("label").agg(F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n"))
     total = lab.select(F.count(F.lit(1))).scalar()
     j = numbered.join(F.broadcast(sizes), "label").withColumn("_p", F.col("_rn") - F.col("_start"))
-    split = F.when(F.col("_p") < F.floor(F.col("_n") * SPLITS[0]), "train") \
-        .when(F.col("_p") < F.floor(F.col("_n") * SPLITS[1]), "validation").otherwise("test")
+    split = F.when(F.col("_p") < F.expr(f"_n * {SPLITS[0]} div 100"), "train") \
+        .when(F.col("_p") < F.expr(f"_n * {SPLITS[1]} div 100"), "validation").otherwise("test")
     return j.select("review_id", "label", split.alias("split"),
                     (total / (F.lit(n_classes) * F.col("_n"))).cast("double").alias("class_weight"))
 

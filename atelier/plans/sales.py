@@ -49,14 +49,15 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 def revenue_by_channel_day(transactions: DataFrame, date_from=None, date_to=None,
                            channel_id: int | None = None) -> DataFrame:
     """Revenue and transactions per (day, channel); optional date and channel filters
-    are plain predicates, so they reach the parquet scan."""
-    tx = unique_transactions(transactions, canonical=False)
+    are applied before re-sent rows are removed (these are identical), so they reach
+    the parquet scan."""
     if date_from is not None:
-        tx = tx.where(F.col("t_dat") >= date_lit(date_from))
+        transactions = transactions.where(F.col("t_dat") >= date_lit(date_from))
     if date_to is not None:
-        tx = tx.where(F.col("t_dat") <= date_lit(date_to))
+        transactions = transactions.where(F.col("t_dat") <= date_lit(date_to))
     if channel_id is not None:
-        tx = tx.where(F.col("sales_channel_id") == channel_id)
+        transactions = transactions.where(F.col("sales_channel_id") == channel_id)
+    tx = unique_transactions(transactions, canonical=False)
     return (tx.groupBy("t_dat", "sales_channel_id")
             .agg(F.coalesce(F.sum("price"), F.lit(0).cast("decimal(20,4)"))
                  .cast("decimal(20,4)").alias("total_revenue"),
