@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.bytescan import covered, find_words, text_slices
@@ -172,19 +172,20 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     shortest = items.agg(F.min(F.size("terms"))).first()[0] or window
     corpus = saved(corpus_postings(docs, _term_bitmap(items), window, shortest), "postings")
     postings = corpus.where(F.size("terms") > 0).select(
-        "row_id", F.explode(F.arrays_zip("terms", "places")).alias("p")).select(
-        "row_id", F.col("p.terms").alias("term"), F.col("p.places").alias("place"))
+        "row_id", F.posexplode(F.arrays_zip("terms", "places")).alias("index", "p")).select(
+        "row_id", "index", F.col("p.terms").alias("term"), F.col("p.places").alias("place"))
     pivots = _pivots(items, postings.groupBy("term").agg(F.count(F.lit(1)).alias("n")), window)
     alignments = (postings.join(pivots, "term")
-                  .select("row_id", "item_row", (F.col("place") - F.col("offset")).alias("shift")).distinct())
-    # Only the postings under the item go to Python, however long the document is.
-    under = F.filter(F.arrays_zip("places", "terms"), lambda p: (p["places"] >= F.col("shift"))
-                     & (p["places"] < F.col("shift") + F.size("item_terms")))
+                  .groupBy("row_id", "item_row", (F.col("place") - F.col("offset")).alias("shift"))
+                  .agg(F.greatest(F.max(F.col("index") - F.col("offset")), F.lit(0)).alias("first")))
+    # Only the postings under the item go to Python, however long the document is. Places
+    # differ, so at most `offset` postings lie between the item's start and its pivot.
+    def under(postings: str) -> Column:
+        return F.slice(postings, F.col("first") + 1, F.size("item_terms")).alias(postings)
+
     pairs = (alignments.join(items.withColumnRenamed("terms", "item_terms"), "item_row")
              .join(corpus.select("row_id", "n_words", "terms", "places"), "row_id")
-             .withColumn("under", under)
-             .select("row_id", "item_id", "shift", "n_words", "item_terms", F.col("under.terms").alias("terms"),
-                     F.col("under.places").alias("places")))
+             .select("row_id", "item_id", "shift", "n_words", "item_terms", under("terms"), under("places")))
     return corpus, pairs.mapInPandas(_compare(window), "row_id long, item_id string, kind string, first long, last long")
 
 
