@@ -4,14 +4,20 @@ A byte goes if it lies in a run of MATCH_BYTES bytes that also starts in a
 document with a smaller id. This asks which suffixes agree in their first
 MATCH_BYTES bytes, so suffixes are sorted no further than that.
 
-The sort follows the difference-cover scheme. Offsets are taken modulo 31, and
+Long copies are settled first. Texts are cut into chunks where their content says
+so, hence at the same points in every copy. A chunk reaches MATCH_BYTES - 1 further,
+so that all runs starting in it lie within it: if an earlier document holds the
+whole chunk, it holds them all. The first document with a run never loses it in
+this way, so what is left of all documents still shows every other repeat.
+
+The rest is sorted by the difference-cover scheme. Offsets are taken modulo 31, and
 six residues form a cover: any two offsets have a common shift below 31 that
 takes both to covered offsets. So if two runs of 50 bytes are equal, then two
-covered blocks of 20 bytes within them are equal too. First the covered blocks of
-all texts are named and sorted; blocks whose name occurs once cannot be part of a
-repeat. Only suffixes next to a repeated name go into the second sort, where
-neighbours are compared over the full length. Names are hashes: 32 bits and the
-bucket for blocks, where a clash costs time only, and 64 bits for full runs.
+covered blocks of 20 bytes within them are equal too. First the covered blocks are
+named and sorted; blocks whose name occurs once cannot be part of a repeat. Only
+suffixes next to a repeated name go into the second sort, where neighbours are
+compared over the full length. Names are hashes: 32 bits and the
+bucket for blocks, where a clash costs time only, and 64 bits for chunks and full runs.
 
 Names travel as packed arrays, one row per slice of text and bucket, and buckets
 are even whatever repeats. Equal texts take part once: for all but the smallest
@@ -33,14 +39,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.bytescan import Slice, covered, mixed, repeats, text_slices
+from atelier.llm.bytescan import Slice, mixed, repeats, text_slices
 from atelier.llm.storage import read_table, saved
 
 MATCH_BYTES = 50
 PERIOD = 31
 COVER = np.isin(np.arange(PERIOD), [1, 5, 11, 24, 25, 27])
 BLOCK_BYTES = MATCH_BYTES - PERIOD + 1
+CHUNK_BYTES = 64
 LAST_ID = 2**63 - 1
+PARTS_SCHEMA = "part long, row long, owner long, start long, piece binary"
 
 NAMES_SCHEMA = "bucket int, slice long, names binary, places binary, owners binary, counts binary, texts binary, bounds binary"
 _NAMES = [f.split()[0] for f in NAMES_SCHEMA.split(", ")]
@@ -56,6 +64,28 @@ def _hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _squeezed(places: np.ndarray) -> bytes:
+    """Ascending places as differences, low bytes first, so that Spark's codec shrinks the rest."""
+    return np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _places(value: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
+
+
+def _chunks(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Chunks [start, end) that hold every run of MATCH_BYTES, each within one text."""
+    sizes = np.diff(part.bounds)
+    at, text_end = np.arange(len(part.data)), np.repeat(part.bounds[1:], sizes)
+    cut = (_hashes(part.data, at, 8) % np.uint64(CHUNK_BYTES) == 0) & (at + 8 <= text_end)
+    cut[part.bounds[:-1][sizes > 0]] = True
+    start = np.flatnonzero(cut)
+    end = np.minimum(np.append(start[1:], len(part.data)) + MATCH_BYTES - 1, text_end[start])
+    whole = end - start >= MATCH_BYTES
+    return start[whole], end[whole]
+
+
 def _packed(part: Slice, slice_no: int, texts: np.ndarray, at: np.ndarray, names: np.ndarray, n_buckets: int,
             width: str, owners: np.ndarray | None = None) -> pa.RecordBatch:
     """One row per bucket with the names and places of a slice, and one with its texts."""
@@ -70,45 +100,85 @@ def _packed(part: Slice, slice_no: int, texts: np.ndarray, at: np.ndarray, names
         if owners is not None:
             docs, n = np.unique(row_of[own], return_counts=True)
             who, count = owners[docs].tobytes(), n.astype("<u4").tobytes()
-        rows.append((int(b), slice_no, short[own].tobytes(), at[own].astype("<u4").tobytes(), who, count, None, None))
+        rows.append((int(b), slice_no, short[own].tobytes(), _squeezed(at[own]), who, count, None, None))
     rows.append((slice_no % n_buckets, slice_no, None, None, None, None, texts.tobytes(), part.bounds.tobytes()))
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 6))], _NAMES)
 
 
-def _block_names(n_buckets: int):
-    """Names of the covered blocks of (version, text)."""
+def _names_of(n_buckets: int, width: str, find: Callable[[Slice], tuple[np.ndarray, np.ndarray]], owned: bool):
+    """Names of the places that `find` gives for the texts of (row, owner, text)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slice_no = TaskContext.get().partitionId() << 32
         for batch in batches:
-            versions = batch.column(0).to_numpy(zero_copy_only=False)
-            for part in text_slices(batch.column(1)):
-                sizes = np.diff(part.bounds)
-                offset = np.arange(len(part.data)) - np.repeat(part.bounds[:-1], sizes)
-                at = np.flatnonzero(COVER[offset % PERIOD] & (offset + BLOCK_BYTES <= np.repeat(sizes, sizes)))
-                yield _packed(part, slice_no, versions[part.first : part.first + part.rows], at,
-                              _hashes(part.data, at, BLOCK_BYTES), n_buckets, "<u4")
+            ids, owners = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for part in text_slices(batch.column(2)):
+                rows = slice(part.first, part.first + part.rows)
+                at, names = find(part)
+                yield _packed(part, slice_no, ids[rows], at, names, n_buckets, width, owners[rows] if owned else None)
                 slice_no += 1
     return scan
 
 
-def _run_names(n_buckets: int):
-    """Names of the full runs that hold a repeated block, for (version, owner, text, places)."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slice_no = TaskContext.get().partitionId() << 32
+def _chunk_names(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    start, end = _chunks(part)
+    return start, part.byte_hash().of(start, end)
+
+
+def _block_names(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.diff(part.bounds)
+    offset = np.arange(len(part.data)) - np.repeat(part.bounds[:-1], sizes)
+    at = np.flatnonzero(COVER[offset % PERIOD] & (offset + BLOCK_BYTES <= np.repeat(sizes, sizes)))
+    return at, _hashes(part.data, at, BLOCK_BYTES)
+
+
+def _run_names(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    left = np.repeat(part.bounds[1:], np.diff(part.bounds)) - np.arange(len(part.data))
+    at = np.flatnonzero(left >= MATCH_BYTES)
+    return at, _hashes(part.data, at, MATCH_BYTES)
+
+
+def _in_slice(part: Slice, places: pa.Array) -> np.ndarray:
+    """Places counted from the start of each text, as places of the slice."""
+    found = [_places(p) + part.bounds[i] for i, p in enumerate(places.slice(part.first, part.rows)) if p.is_valid]
+    return np.concatenate([np.zeros(0, np.int64), *found])
+
+
+def _unsettled(part: Slice, places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Chunks that no earlier document holds."""
+    start, end = _chunks(part)
+    left = ~np.isin(start, _in_slice(part, places))
+    return start[left], end[left]
+
+
+def _near_blocks(part: Slice, places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The surroundings in which a run can hold a repeated block."""
+    at = _in_slice(part, places)
+    text = np.searchsorted(part.bounds, at, side="right") - 1
+    return np.maximum(at - PERIOD + 1, part.bounds[text]), np.minimum(at + MATCH_BYTES, part.bounds[text + 1])
+
+
+def _parts(ranges: Callable[[Slice, pa.Array], tuple[np.ndarray, np.ndarray]]):
+    """The given ranges of the texts of (row, owner, start, text, places), overlapping ones joined."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = TaskContext.get().partitionId() << 33
         for batch in batches:
-            versions, owners = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for part in text_slices(batch.column(2)):
-                rows = slice(part.first, part.first + part.rows)
-                blocks = np.concatenate([np.frombuffer(p.as_buffer(), "<u4") + part.bounds[i] for i, p in
-                                         enumerate(batch.column(3)[rows])])
-                near = covered(np.maximum(blocks - PERIOD + 1, 0), PERIOD, len(part.data))
-                left = np.repeat(part.bounds[1:], np.diff(part.bounds)) - np.arange(len(part.data))
-                at = np.flatnonzero(near & (left >= MATCH_BYTES))
-                yield _packed(part, slice_no, versions[rows], at, _hashes(part.data, at, MATCH_BYTES), n_buckets,
-                              "<u8", owners[rows])
-                slice_no += 1
-    return scan
+            ids, owners, starts = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            for part in text_slices(batch.column(3)):
+                first, last = ranges(part, batch.column(4))
+                if not len(first):
+                    continue
+                apart = first[1:] >= last[:-1]
+                first, last = first[np.append(True, apart)], last[np.append(apart, True)]
+                text = np.searchsorted(part.bounds, first, side="right") - 1
+                row = text + part.first
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(done, done + len(first))), pa.array(ids[row]), pa.array(owners[row]),
+                     pa.array(starts[row] + first - part.bounds[text]),
+                     pa.array([part.data[a:b].tobytes() for a, b in zip(first, last)], pa.binary())],
+                    ["part", "row", "owner", "start", "piece"])
+                done += len(first)
+    return cut
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: int) -> Iterator[list[tuple]]:
@@ -140,11 +210,11 @@ def _compare(width: str, chosen: Callable[[np.ndarray, np.ndarray | None], np.nd
                     owners = np.repeat(_numbers([r[4] for r in group], "<i8"), _numbers([r[5] for r in group], "<u4"))
                 hit, at = chosen(names, owners), 0
                 for row in group:
-                    places = np.frombuffer(row[3].as_buffer(), "<u4")
+                    places = _places(row[3])
                     own = places[hit[at : at + len(places)]]
                     at += len(places)
                     if len(own):
-                        out.append((row[1].as_py(), own.tobytes(), None, None))
+                        out.append((row[1].as_py(), _squeezed(own), None, None))
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), *[pa.binary()] * 3))],
@@ -159,21 +229,21 @@ def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = [r[1] for r in group if r[1].is_valid]
         if not places:
             continue
-        versions, bounds = np.frombuffer(texts[2].as_buffer(), "<i8"), np.frombuffer(texts[3].as_buffer(), "<i8")
-        at = np.sort(_numbers(places, "<u4")).astype(np.int64)
+        ids, bounds = np.frombuffer(texts[2].as_buffer(), "<i8"), np.frombuffer(texts[3].as_buffer(), "<i8")
+        at = np.sort(np.concatenate([_places(p) for p in places]))
         cuts = np.searchsorted(at, bounds)
         rows = np.flatnonzero(np.diff(cuts))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(versions[rows]),
-             pa.array([(at[cuts[r] : cuts[r + 1]] - bounds[r]).astype("<u4").tobytes() for r in rows], pa.binary())],
-            ["version", "places"])
+            [pa.array(ids[rows]),
+             pa.array([_squeezed(at[cuts[r] : cuts[r + 1]] - bounds[r]) for r in rows], pa.binary())],
+            ["row", "places"])
 
 
 def _sorted_places(names: DataFrame, width: str, chosen) -> DataFrame:
-    """(version, places) of the chosen names."""
+    """(row, places) of the chosen names."""
     kept = names.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _compare(width, chosen), "slice long, places binary, texts binary, bounds binary")
-    return kept.repartition("slice").sortWithinPartitions("slice").mapInArrow(_by_text, "version long, places binary")
+    return kept.repartition("slice").sortWithinPartitions("slice").mapInArrow(_by_text, "row long, places binary")
 
 
 def _repeated(names: np.ndarray, owners: None) -> np.ndarray:
@@ -192,14 +262,26 @@ def _held_earlier(names: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the covered bytes, as counts and the remaining bytes' hash."""
+    """Texts of (version, text, chunks, runs) without the covered bytes."""
     for batch in batches:
         rows = []
-        for version, text, starts in zip(*batch.columns):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            gone = covered(np.frombuffer(starts.as_buffer(), "<u4").astype(np.int64), MATCH_BYTES, len(data))
-            spans = np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))
-            rows.append((version.as_py(), int(gone.sum()), spans, data[~gone].tobytes()))
+        for part in text_slices(batch.column(1)):
+            start, end = _chunks(part)
+            held = np.isin(start, _in_slice(part, batch.column(2)))
+            change = np.zeros(len(part.data) + 1, np.int64)
+            np.add.at(change, start[held], 1)
+            np.add.at(change, end[held], -1)
+            for i, runs in enumerate(batch.column(3).slice(part.first, part.rows)):
+                for run in runs if runs.is_valid else ():
+                    at = _places(run["places"]) + run["start"].as_py() + part.bounds[i]
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + MATCH_BYTES, -1)
+            all_gone = np.cumsum(change[:-1]) > 0
+            for i, version in enumerate(batch.column(0).slice(part.first, part.rows)):
+                own = slice(part.bounds[i], part.bounds[i + 1])
+                gone = all_gone[own]
+                spans = np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))
+                rows.append((version.as_py(), int(gone.sum()), spans, part.data[own][~gone].tobytes()))
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
@@ -214,18 +296,30 @@ def texts_without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Owners (version, owner): each different text with the smallest id that has it;
     and, for those of them that repeat earlier documents, (version, n_removed,
     n_spans, kept) with the remaining bytes."""
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text",
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    texts = docs.select(F.xxhash64(doc_id, "text").alias("row"), doc_id.alias("owner"), "text",
                         _version(F.col("text")).alias("version"))
-    owners = saved(texts.groupBy("version").agg(F.min("doc_id").alias("owner")), "text-owners")
+    owners = saved(texts.groupBy("version").agg(F.min("owner").alias("owner")), "text-owners")
     n_buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = texts.select("version", "text").mapInArrow(_block_names(n_buckets), NAMES_SCHEMA)
-    near = saved(_sorted_places(blocks, "<u4", _repeated).dropDuplicates(["version"]).join(owners, "version"), "blocks")
-    suspects = saved(texts.join(near, ["version"]).where("doc_id = owner")
-                     .select("version", "owner", "text", "places"), "suspects")
-    runs = suspects.mapInArrow(_run_names(n_buckets), NAMES_SCHEMA)
-    starts = _sorted_places(runs, "<u8", _held_earlier).dropDuplicates(["version"])
-    cut = suspects.select("version", "text").join(starts, "version").select("version", "text", "places").mapInArrow(
-        _cut, "version long, n_removed long, n_spans long, kept binary")
+
+    def names(of: DataFrame, width: str, find, owned: bool) -> DataFrame:
+        return of.mapInArrow(_names_of(n_buckets, width, find, owned), NAMES_SCHEMA)
+
+    chunks = saved(_sorted_places(names(texts.select("row", "owner", "text"), "<u8", _chunk_names, True), "<u8",
+                                  _held_earlier).dropDuplicates(["row"]), "held-chunks")
+    unsettled = saved(texts.join(chunks, "row", "left")
+                      .select("row", "owner", F.lit(0).cast("long").alias("start"), "text", "places")
+                      .mapInArrow(_parts(_unsettled), PARTS_SCHEMA), "unsettled")
+    blocks = _sorted_places(names(unsettled.select("part", "owner", "piece"), "<u4", _block_names, False), "<u4", _repeated)
+    near = saved(unsettled.join(blocks.withColumnRenamed("row", "part"), "part")
+                 .select("row", "owner", "start", "piece", "places").mapInArrow(_parts(_near_blocks), PARTS_SCHEMA), "near")
+    starts = _sorted_places(names(near.select("part", "owner", "piece"), "<u8", _run_names, True), "<u8", _held_earlier)
+    runs = (near.select("part", "row", "start").join(starts.withColumnRenamed("row", "part"), "part")
+            .groupBy("row").agg(F.collect_list(F.struct("start", "places")).alias("runs")))
+    found = chunks.withColumnRenamed("places", "chunks").join(runs, "row", "full")
+    # Copies of a whole text are settled by their owner alone.
+    cut = (texts.join(owners, ["version", "owner"], "left_semi").join(found, "row").select("version", "text", "chunks", "runs")
+           .mapInArrow(_cut, "version long, n_removed long, n_spans long, kept binary"))
     return owners, cut
 
 
