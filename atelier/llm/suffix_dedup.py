@@ -10,10 +10,10 @@ so that all runs starting in it lie within it: if an earlier document holds the
 whole chunk, it holds them all. The first document with a run never loses it in
 this way, so what is left of all documents still shows every other repeat.
 
-The rest is sorted by the difference-cover scheme. Offsets are taken modulo 31, and
-six residues form a cover: any two offsets have a common shift below 31 that
+The rest is sorted by the difference-cover scheme. Offsets are taken modulo 21, and
+five residues form a cover: any two offsets have a common shift below 21 that
 takes both to covered offsets. So if two runs of 50 bytes are equal, then two
-covered blocks of 20 bytes within them are equal too. First the covered blocks are
+covered blocks of 30 bytes within them are equal too. First the covered blocks are
 named and sorted; blocks whose name occurs once cannot be part of a repeat. Only
 suffixes next to a repeated name go into the second sort, where neighbours are
 compared over the full length. Names are hashes: 32 bits and the
@@ -43,8 +43,8 @@ from atelier.llm.bytescan import Slice, mixed, repeats, text_slices
 from atelier.llm.storage import read_table, saved
 
 MATCH_BYTES = 50
-PERIOD = 31
-COVER = np.isin(np.arange(PERIOD), [1, 5, 11, 24, 25, 27])
+PERIOD = 21
+COVER = np.isin(np.arange(PERIOD), [3, 6, 7, 12, 14])
 BLOCK_BYTES = MATCH_BYTES - PERIOD + 1
 CHUNK_BYTES = 64
 LAST_ID = 2**63 - 1
@@ -316,9 +316,10 @@ def texts_without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     starts = _sorted_places(names(near.select("part", "owner", "piece"), "<u8", _run_names, True), "<u8", _held_earlier)
     runs = (near.select("part", "row", "start").join(starts.withColumnRenamed("row", "part"), "part")
             .groupBy("row").agg(F.collect_list(F.struct("start", "places")).alias("runs")))
-    found = chunks.withColumnRenamed("places", "chunks").join(runs, "row", "full")
-    # Copies of a whole text are settled by their owner alone.
-    cut = (texts.join(owners, ["version", "owner"], "left_semi").join(found, "row").select("version", "text", "chunks", "runs")
+    # Copies of a whole text need no cutting: their owner's smaller id settles them.
+    first = owners.join(texts.select("version", "owner", "row"), ["version", "owner"]).select("row").distinct()
+    found = first.join(chunks.withColumnRenamed("places", "chunks").join(runs, "row", "full"), "row")
+    cut = (texts.join(found, "row").select("version", "text", "chunks", "runs")
            .mapInArrow(_cut, "version long, n_removed long, n_spans long, kept binary"))
     return owners, cut
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -212,3 +213,24 @@ def test_held_out_languages_are_told_apart(spark, small_dir, docs, none):
     one = {r.doc_id: r.lang_pred for r in language.with_languages(docs).collect()}
     assert one[3] == "en" and one[11] == one[12] == one[13] == "und"
     assert language.with_languages(none).count() == 0
+
+
+def test_edited_copies_of_long_texts_keep_what_is_new(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(400)]
+    base = draw.choices(words, k=300)
+    texts = {}
+    for doc_id in range(12):  # made-up copies of one text, each with a few other words
+        copy = list(base)
+        for _ in range(doc_id):
+            copy[draw.randrange(len(copy))] = draw.choice(words)
+        texts[doc_id] = " ".join(copy[doc_id * 3 :])
+    seen, wanted = set(), []
+    for doc_id, text in texts.items():
+        data = text.encode()
+        runs = [data[k : k + 50] for k in range(len(data) - 49)]
+        gone = {k + j for k, run in enumerate(runs) if run in seen for j in range(50)}
+        seen |= set(runs)
+        wanted.append((doc_id, len(gone), sha(bytes(c for k, c in enumerate(data) if k not in gone))))
+    found = suffix_dedup.passage_dedup_digest(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert rows(found, "doc_id", "n_removed", "kept_sha256") == expected(wanted)
