@@ -126,6 +126,15 @@ def top_customers_by_spend(orders: DataFrame, n: int = 5) -> DataFrame:
         .select("rank", "customer_id", "orders", "total_spent")
 
 
+def top_orders(orders: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` orders with the highest total of their lines; lines of unknown orders do not count."""
+    per = (items.groupBy("order_id")
+           .agg(F.count(F.lit(1)).alias("num_items"), F.sum("line_total").cast("decimal(22,2)").alias("total"))
+           .join(orders.select("order_id"), "order_id", "left_semi"))
+    return top_n_global(per, [F.col("total").desc(), F.col("order_id")], n) \
+        .select("rank", "order_id", "num_items", "total")
+
+
 def normalized_payment_status(col="payment_status"):
     c = F.lower(F.trim(F.col(col)))
     return F.coalesce(F.nullif(c, F.lit("")), F.lit("pending"))
@@ -388,6 +397,11 @@ def run_top_customers_by_spend(spark: SparkSession, base: str) -> DataFrame:
     return top_customers_by_spend(Shop(spark, base).shop_orders)
 
 
+def run_top_orders(spark: SparkSession, base: str) -> DataFrame:
+    s = Shop(spark, base)
+    return top_orders(s.shop_orders, s.order_items)
+
+
 def run_payment_status_summary(spark: SparkSession, base: str) -> DataFrame:
     return payment_status_summary(Shop(spark, base).shop_orders)
 
@@ -479,6 +493,12 @@ SELECT row_number() OVER (ORDER BY total_spent DESC, customer_id) AS rank, * FRO
   SELECT customer_id, count(*) AS orders, sum(total_amount) AS total_spent FROM shop_orders GROUP BY 1)
 ORDER BY total_spent DESC, customer_id LIMIT 5"""
 
+TOP_ORDERS_SQL = """
+SELECT row_number() OVER (ORDER BY total DESC, order_id) AS rank, * FROM (
+  SELECT order_id, count(*) AS num_items, sum(line_total) AS total FROM order_items
+  WHERE order_id IN (SELECT order_id FROM shop_orders) GROUP BY 1)
+ORDER BY total DESC, order_id LIMIT 10"""
+
 PAYMENT_STATUS_SUMMARY_SQL = """
 SELECT coalesce(nullif(lower(trim(payment_status)), ''), 'pending') AS payment_status, count(*) AS orders,
        min(order_date) AS oldest, max(order_date) AS newest

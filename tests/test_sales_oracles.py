@@ -13,6 +13,7 @@ CASES = [
     ("product_demand", sales.run_product_demand, sales.PRODUCT_DEMAND_SQL),
     ("sales_by_attribute", sales.run_sales_by_attribute, sales.SALES_BY_ATTRIBUTE_SQL),
     ("top_customers_by_spend", sales.run_top_customers_by_spend, sales.TOP_CUSTOMERS_BY_SPEND_SQL),
+    ("top_orders", sales.run_top_orders, sales.TOP_ORDERS_SQL),
     ("payment_status_summary", sales.run_payment_status_summary, sales.PAYMENT_STATUS_SUMMARY_SQL),
     ("dashboard_kpis", sales.run_dashboard_kpis, sales.DASHBOARD_KPIS_SQL),
     ("monthly_growth", sales.run_monthly_growth, sales.MONTHLY_GROWTH_SQL),
