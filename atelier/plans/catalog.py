@@ -114,6 +114,19 @@ def section_counts(articles: DataFrame) -> DataFrame:
                                        F.col("total_products").cast("bigint"))
 
 
+def section_labels(articles: DataFrame) -> DataFrame:
+    """The storefront section of every free section label; the first rule that fits wins."""
+    low = F.lower(F.regexp_replace("label", r"^\s+|\s+$", ""))
+    section = (F.when(low.isin(SECTIONS), low)
+               .when(low.contains("men") & ~low.rlike("women|lady|ladies|girl|kid"), "men")
+               .when(low.rlike("women|woman|ladies|lady"), "women")
+               .when(low.rlike("kid|girl|boy|baby|teen"), "kids")
+               .when(low.contains("accessor"), "accessories")
+               .when(low.contains("unisex"), "unisex"))
+    labels = articles.select(F.explode(F.array("section_name", "index_group_name")).alias("label"))
+    return labels.where("label is not null").distinct().select("label", section.alias("section"))
+
+
 # ---------------------------------------------------------------- category tree
 
 def category_tree(categories: DataFrame) -> DataFrame:
@@ -358,6 +371,10 @@ def run_article_inventory(spark: SparkSession, base: str) -> DataFrame:
     return article_inventory(Shop(spark, base).articles)
 
 
+def run_section_labels(spark: SparkSession, base: str) -> DataFrame:
+    return section_labels(Shop(spark, base).articles)
+
+
 def run_section_counts(spark: SparkSession, base: str) -> DataFrame:
     return section_counts(Shop(spark, base).articles)
 
@@ -449,6 +466,17 @@ SELECT article_id, coalesce(stock, 0) AS stock,
        CASE WHEN coalesce(stock, 0) = 0 THEN 'Out of Stock' WHEN coalesce(stock, 0) < 5 THEN 'Low Stock'
             ELSE 'In Stock' END AS status FROM latest_articles"""
 
+SECTION_LABELS_SQL = r"""
+SELECT label, CASE
+  WHEN low IN ('men', 'women', 'kids', 'unisex', 'accessories') THEN low
+  WHEN low LIKE '%men%' AND NOT regexp_matches(low, 'women|lady|ladies|girl|kid') THEN 'men'
+  WHEN regexp_matches(low, 'women|woman|ladies|lady') THEN 'women'
+  WHEN regexp_matches(low, 'kid|girl|boy|baby|teen') THEN 'kids'
+  WHEN low LIKE '%accessor%' THEN 'accessories'
+  WHEN low LIKE '%unisex%' THEN 'unisex' END AS section
+FROM (SELECT label, lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS low FROM (
+  SELECT section_name AS label FROM articles UNION SELECT index_group_name FROM articles) WHERE label IS NOT NULL)"""
+
 SECTION_COUNTS_SQL = f"""
 WITH {LATEST_ARTICLES_SQL},
 f AS (SELECT lower(section_name) AS s, product_group_name AS g FROM latest_articles)

@@ -9,6 +9,7 @@ CASES = [
     ("product_performance", catalog.run_product_performance, catalog.PRODUCT_PERFORMANCE_SQL),
     ("category_sales", catalog.run_category_sales, catalog.CATEGORY_SALES_SQL),
     ("article_inventory", catalog.run_article_inventory, catalog.ARTICLE_INVENTORY_SQL),
+    ("section_labels", catalog.run_section_labels, catalog.SECTION_LABELS_SQL),
     ("section_counts", catalog.run_section_counts, catalog.SECTION_COUNTS_SQL),
     ("category_tree", catalog.run_category_tree, catalog.CATEGORY_TREE_SQL),
     ("category_ancestry", catalog.run_category_ancestry, catalog.CATEGORY_ANCESTRY_SQL),
