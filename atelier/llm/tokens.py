@@ -1,10 +1,4 @@
-"""Byte-level BPE token ids for whole texts, with a memory of known words.
-
-Natural text repeats its words, and byte-level BPE splits text at the space
-before a word whatever surrounds it. So a text is cut there, and every distinct
-piece is encoded once per worker. The memory holds a bounded number of pieces
-and starts anew when full; that changes speed, never ids.
-"""
+"""Byte-level BPE token ids for whole texts."""
 
 from __future__ import annotations
 
@@ -12,6 +6,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import tiktoken
@@ -19,32 +14,19 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
-MEMORY_PIECES = 200_000
-
-# A space before white space or at the end belongs to a longer run and is no safe cut.
-_UNSAFE_CUT = re.compile(r" (?!\S)")
-_SAFE_CUT = re.compile(r" (?=\S)")
-_ENDS_IN_MARK = re.compile(r".*[^\W\d_][.,;:!?]", re.DOTALL)
-
-
-class _Pieces(dict):
-    """Ids of ' ' + piece as little-endian unsigned 32-bit integers."""
+PART_CHARS = 1 << 20
 
-    def __init__(self, encode):
-        super().__init__()
-        self._encode = encode
+# The pattern always begins a new piece at a space before anything but white space.
+_PIECE_START = re.compile(r" (?=\S)")
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(piece) > 2 and _ENDS_IN_MARK.fullmatch(piece):
-            ids = self[piece[:-1]] + self.encoded(piece[-1])
-        else:
-            ids = self.encoded(" " + piece)
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
 
-    def encoded(self, text: str) -> bytes:
-        return array("I", self._encode(text)).tobytes()
+def _parts(text: str) -> Iterator[str]:
+    """A very long text in parts that are tokenised alike alone and together."""
+    at = 0
+    while len(text) - at > PART_CHARS and (cut := _PIECE_START.search(text, at + PART_CHARS)):
+        yield text[at : cut.start()]
+        at = cut.start()
+    yield text[at:]
 
 
 class TokenEncoder:
@@ -53,17 +35,12 @@ class TokenEncoder:
     def __init__(self, folder: str):
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._plain = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._pieces = _Pieces(self._plain.encode_ordinary)
+        self._encode = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
+                                         special_tokens={}).encode_ordinary
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if len(self._pieces) > MEMORY_PIECES:
-            self._pieces.clear()
-        cut = _SAFE_CUT.split(text) if _UNSAFE_CUT.search(text) else text.split(" ")
-        return self._pieces.encoded(cut[0]) + b"".join(map(self._pieces.__getitem__, cut[1:]))
+        return b"".join(array("I", self._encode(part)).tobytes() for part in _parts(text or ""))
 
 
 @lru_cache(maxsize=2)

@@ -36,6 +36,7 @@ from atelier.sources.streams import workspace
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 8192
+MAX_WRITE_TASKS = 20_000
 ORDER_KEY = 20240229
 ROUNDS = 4
 
@@ -126,10 +127,14 @@ def _restored(tokens: pa.Array) -> pa.Array:
 
 
 def write_shards(ordered: DataFrame, path: str, shard_sequences: int = SHARD_SEQUENCES) -> None:
-    """Write the folder path with one file per shard, records in slot order."""
+    """Write the folder path with one file per shard, records in slot order. Slots
+    run from 0 without gaps, so the ranges are known and nothing is sampled."""
     shard = F.expr(f"slot div {shard_sequences}")
+    n_shards = -(-ordered.count() // shard_sequences) or 1
+    shards_per_task = -(-n_shards // MAX_WRITE_TASKS)
     squeezed, restored = (F.arrow_udf(f, "binary") for f in (_squeezed, _restored))
-    moved = ordered.select(shard.alias("shard"), "slot", squeezed("tokens").alias("tokens")).repartitionByRange("shard")
+    moved = (ordered.select(shard.alias("shard"), "slot", squeezed("tokens").alias("tokens"))
+             .repartitionById(-(-n_shards // shards_per_task), F.expr(f"int(shard div {shards_per_task})")))
     (moved.select("shard", "slot", restored("tokens").cast("string").alias("value"))
      .sortWithinPartitions("shard", "slot").drop("slot")
      .write.partitionBy("shard").option("lineSep", "\n").text(path))
