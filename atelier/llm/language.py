@@ -116,7 +116,12 @@ def _duels(samples: DataFrame, names: list[str], column: str) -> list[Duel]:
 def train_language_model(labelled: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES,
                          training_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit all machines on up to training_texts texts per language, chosen by hash."""
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull())
+    # A share of the hash range that holds several times the wanted texts, so that no
+    # task sorts more than these, whatever the size of the corpus.
+    shares = labelled.groupBy("lang").agg((F.lit(4.0 * training_texts) / F.count(F.lit(1))).alias("share"))
+    known = labelled.where(F.col("text").rlike(r"\p{L}")).join(shares, "lang").where(
+        F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * F.lit(float(1 << 40)))
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = (known.select(F.col("lang").alias("label"), "text", F.row_number().over(pick).alias("n"))
               .where(F.col("n") <= training_texts))
