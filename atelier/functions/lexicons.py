@@ -35,8 +35,7 @@ STOP_WORDS_EN = [
     "over", "own", "same", "she", "so", "some", "such", "than", "that", "the", "their", "them", "then",
     "there", "these", "they", "this", "those", "through", "to", "too", "under", "until", "up", "very", "was",
     "we", "were", "what", "when", "where", "which", "while", "who", "why", "will", "with", "would", "you",
-    "your", "really", "overall", "usual", "little", "quickly", "ordered", "arrived", "expected", "looks",
-    "fits", "true", "picture", "wash", "buy",
+    "your",
 ]
 
 #: Frequent function words per language, used to tell the language of a text.

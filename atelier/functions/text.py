@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from atelier.functions.lexicons import CONTRACTIONS
+
 URL_PATTERN = r"(https?://|www\.)\S*"
 WHITESPACE = r"(?U)\s+"
 
@@ -23,7 +25,15 @@ def clean_text(col: str | Column = "review_text") -> Column:
     return F.trim(t)
 
 
-def words(col: str | Column = "review_text") -> Column:
+def expand_contractions(col: str | Column) -> Column:
+    """Lower case with short forms written out: "don't" becomes "do not"."""
+    t = F.regexp_replace(F.lower(_c(col)), "[’`]", "'")
+    for short, full in CONTRACTIONS.items():
+        t = F.regexp_replace(t, short, full)
+    return t
+
+
+def words(col:str | Column = "review_text") -> Column:
     """Pieces of the text split on white space, empty pieces dropped; null → []."""
     t = F.coalesce(_c(col), F.lit(""))
     return F.filter(F.split(t, WHITESPACE), lambda w: w != "")

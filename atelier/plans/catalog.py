@@ -262,8 +262,9 @@ def filter_options(articles: DataFrame, reviews: DataFrame, transactions: DataFr
 
 def conform_articles(articles: DataFrame, transactions: DataFrame, floor_price: float = 0.01) -> DataFrame:
     """One clean row per article: missing prices imputed from its sales, then
-    source-unit prices converted to shop units; missing stock is 0. Idempotent."""
-    arts = latest_articles(articles)
+    source-unit prices converted to shop units; missing stock is 0. Takes the raw
+    feed or its own output, which stays as it is."""
+    arts = latest_articles(articles) if "last_updated" in articles.columns else articles
     avg_tx = (unique_transactions(transactions, drop_null_date=False).where(F.col("price") > 0)
               .groupBy("article_id").agg(F.avg("price").alias("_avg")))
     out = arts.join(avg_tx, "article_id", "left")

@@ -23,6 +23,8 @@ from atelier.sources.conformed import (EVENTS_SQL, TX_ALL_SQL, TX_SQL, canon_sql
 from atelier.sources.tables import Shop
 
 TEST_DAYS = 7
+#: Split that keeps every day for training: lists for customers, not for evaluation.
+NO_TEST_DAYS = -1
 #: Summed floating scores are ranked after rounding to this many decimals, so
 #: scores equal in exact arithmetic tie (and fall back to the id) whatever the
 #: order in which partial sums were added.
@@ -63,10 +65,11 @@ def dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- factorisation
 
 def als_recommendations(transactions: DataFrame, rank: int = 100, reg: float = 0.01,
-                        iterations: int = 50, k: int = 12, seed: int = 7) -> DataFrame:
-    """Implicit ALS on purchase scores; 12 articles for each customer active in the test week."""
-    scores = cf_interactions(transactions)
-    _, test, _ = temporal_split(transactions)
+                        iterations: int = 50, k: int = 12, seed: int = 7, every_customer: bool = False) -> DataFrame:
+    """Implicit ALS on purchase scores; 12 articles for each customer active in the
+    test week, or, learned from all purchases, for every customer."""
+    scores = cf_interactions(transactions, NO_TEST_DAYS if every_customer else TEST_DAYS)
+    test = scores if every_customer else temporal_split(transactions)[1]
     users = dense_index(scores, "customer_id", "u")
     items = dense_index(scores, "article_id", "i")
     ratings = scores.join(users, "customer_id").join(items, "article_id").select("u", "i", "score")
@@ -83,8 +86,8 @@ def als_recommendations(transactions: DataFrame, rank: int = 100, reg: float = 0
 
 def als_user_factors(transactions: DataFrame, rank: int = 32, reg: float = 0.01, iterations: int = 10,
                      seed: int = 7) -> DataFrame:
-    """(customer_id, vector) user factors of implicit ALS on the purchase scores."""
-    scores = cf_interactions(transactions)
+    """(customer_id, vector) user factors of implicit ALS on the scores of all purchases."""
+    scores = cf_interactions(transactions, NO_TEST_DAYS)
     users = dense_index(scores, "customer_id", "u")
     items = dense_index(scores, "article_id", "i")
     ratings = scores.join(users, "customer_id").join(items, "article_id").select("u", "i", "score")
@@ -285,9 +288,9 @@ def personalized_feed(events: DataFrame, as_of=FEED_AS_OF, days: int = 30, decay
     """Recent engagement score per (customer, article) with daily decay; top ``k`` per customer."""
     stages = stages or DEFAULT_STAGES
     t = ts_lit(as_of)
-    ev = unique_events(events, canonical=True).where(
+    ev = unique_events(events.where(
         F.col("customer_id").isNotNull() & F.col("article_id").isNotNull()
-        & (F.col("created_at") >= t - F.expr(f"INTERVAL {days} DAYS")) & (F.col("created_at") < t))
+        & (F.col("created_at") >= t - F.expr(f"INTERVAL {days} DAYS")) & (F.col("created_at") < t)), canonical=True)
     w = F.lit(0)
     for stage, weight in FEED_WEIGHTS.items():
         w = F.when(F.col("etype").isin(stages[stage]), F.lit(weight)).otherwise(w)
@@ -401,9 +404,9 @@ def trending_articles(transactions: DataFrame, events: DataFrame, days: int = 7,
     per = per.withColumn("growth_rate", growth) \
         .withColumn("_sales", 0.6 * F.col("s7") + 0.3 * F.col("s30") + 0.1 * F.greatest(growth, F.lit(0.0)))
     top_sales = per.select(F.max("_sales")).scalar()
-    ev = unique_events(events, canonical=True).where(F.col("article_id").isNotNull())
-    last = ev.select(F.max("created_at")).scalar()
-    ev = ev.where(F.col("created_at") > last - F.expr(f"INTERVAL {days} DAYS"))
+    named = events.where(F.col("article_id").isNotNull())
+    last = named.select(F.max("created_at")).scalar()
+    ev = unique_events(named.where(F.col("created_at") > last - F.expr(f"INTERVAL {days} DAYS")), canonical=True)
     ew = F.lit(0)
     for stage, weight in TREND_EVENT_WEIGHTS.items():
         ew = F.when(F.col("etype").isin(DEFAULT_STAGES[stage]), F.lit(weight)).otherwise(ew)

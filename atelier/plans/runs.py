@@ -71,14 +71,15 @@ def run_refresh_marts(spark: SparkSession, base: str) -> DataFrame:
 FEATURES = ["lag_1", "lag_7", "rolling_7", "rolling_30", "weekday", "month", "series_mean"]
 
 
-def _features(series: DataFrame, key: str) -> DataFrame:
+def demand_features(series: DataFrame, key: str) -> DataFrame:
+    """Lags and means of the days before each day, as they are known when it is forecast."""
     w = Window.partitionBy(key).orderBy("date")
     return series.select(
         key, "date", F.col("sales").cast("double").alias("sales"),
         F.coalesce(F.lag("sales", 1).over(w), F.lit(0)).cast("double").alias("lag_1"),
         F.coalesce(F.lag("sales", 7).over(w), F.lit(0)).cast("double").alias("lag_7"),
-        F.avg("sales").over(w.rowsBetween(-6, 0)).alias("rolling_7"),
-        F.avg("sales").over(w.rowsBetween(-29, 0)).alias("rolling_30"),
+        F.coalesce(F.avg("sales").over(w.rowsBetween(-7, -1)), F.lit(0.0)).alias("rolling_7"),
+        F.coalesce(F.avg("sales").over(w.rowsBetween(-30, -1)), F.lit(0.0)).alias("rolling_30"),
         F.weekday("date").cast("double").alias("weekday"), F.month("date").cast("double").alias("month"),
         F.avg("sales").over(Window.partitionBy(key)).alias("series_mean"))
 
@@ -87,7 +88,7 @@ def recursive_model_forecast(series: DataFrame, key: str, horizon: int = 30, see
     """One gradient-boosted model over all series (the series mean is a feature),
     rolled forward day by day: every prediction is appended to the series state
     and feeds the next day's lags and means. The state is one row per series."""
-    feats = _features(series, key)
+    feats = demand_features(series, key)
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = GBTRegressor(featuresCol="features", labelCol="sales", maxIter=30, maxDepth=5, stepSize=0.1,
                          seed=seed).fit(vec.transform(feats))
@@ -151,7 +152,7 @@ def recommendation_training_run(spark: SparkSession, base: str, out_dir: str) ->
     recommendation tables, each stamped with the run time, for all customers."""
     s = Shop(spark, base)
     tables = {
-        "als": recommend.als_recommendations(s.transactions, rank=32, iterations=10),
+        "als": recommend.als_recommendations(s.transactions, every_customer=True),
         "item_based": recommend.item_based_recommendations(s.transactions),
         "user_based": recommend.user_based_recommendations(s.transactions),
         "also_bought": recommend.also_bought(s.transactions),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -341,11 +341,14 @@ def write_corrected_orders(orders: DataFrame, order_items: DataFrame, path: str)
     replace_table(orders.join(fixed, "order_id").withColumn("total_amount", F.col("_t")).drop("_t"), path)
 
 
-def approx_daily_reach(transactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct buyers and articles per day."""
+def approx_daily_reach(transactions: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimates of distinct buyers and articles per day from sketches of 2^sketch_bits
+    registers: exact for small counts, with a standard error below 1 % for large ones."""
+    def distinct(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits)), F.lit(0))
+
     return (transactions.where(F.col("t_dat").isNotNull()).groupBy("t_dat")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"),
-                 F.approx_count_distinct("article_id", rsd).alias("articles")))
+            .agg(distinct("customer_id").alias("customers"), distinct("article_id").alias("articles")))
 
 
 def approx_price_quantiles(transactions: DataFrame, articles: DataFrame,

@@ -13,9 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atelier.functions.lexicons import (ASPECTS, CONTRACTIONS, LANGUAGE_WORDS, NEGATIONS, STOP_WORDS_EN,
-                                        VALENCE)
-from atelier.functions.text import clean_text, tokens
+from atelier.functions.lexicons import ASPECTS, LANGUAGE_WORDS, NEGATIONS, STOP_WORDS_EN, VALENCE
+from atelier.functions.text import clean_text, expand_contractions, tokens
 from atelier.operators.ranking import top_n_per_group
 from atelier.operators.tfidf import tfidf
 from atelier.plans.quality import stratified_split
@@ -42,13 +41,15 @@ def text_sentiment(docs: DataFrame, id_cols: list[str], text_col: str, lexicon:
     """(ids, compound, score, label): valences of the tokens, a negation in the three
     preceding tokens flipping a word's valence, summed and normalised to [-1, 1]
     with s / sqrt(s^2 + 15); score = (compound + 1) / 2."""
-    t = docs.select(*id_cols, tokens(clean_text(F.col(text_col))).alias("_t"))
+    t = docs.select(*id_cols, tokens(clean_text(expand_contractions(text_col))).alias("_t"))
     neg = F.array(*[F.lit(w) for w in NEGATIONS])
-    ex = t.select(*id_cols, "_t", F.posexplode("_t").alias("_i", "word"))
-    hit = ex.join(F.broadcast(lexicon), "word")
-    window = F.slice("_t", F.greatest(F.col("_i") - 2, F.lit(1)), F.least(F.col("_i"), F.lit(3)))
-    negated = (F.col("_i") > 0) & (F.size(F.array_intersect(window, neg)) > 0)
-    hit = hit.withColumn("_v", F.when(negated, -0.74 * F.col("valence")).otherwise(F.col("valence")))
+
+    def with_negation(word: Column, i: Column) -> Column:
+        before = F.slice("_t", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)))
+        return F.struct(word.alias("word"), F.arrays_overlap(before, neg).alias("negated"))
+
+    hit = t.select(*id_cols, F.inline(F.transform("_t", with_negation))).join(F.broadcast(lexicon), "word")
+    hit = hit.withColumn("_v", F.when(F.col("negated"), -0.74 * F.col("valence")).otherwise(F.col("valence")))
     sums = hit.groupBy(*id_cols).agg(F.sum("_v").alias("_s"))
     out = t.select(*id_cols).join(sums, id_cols, "left").withColumn("_s", F.coalesce("_s", F.lit(0.0)))
     comp = _compound(F.col("_s"))
@@ -84,7 +85,7 @@ def aspect_sentiment(reviews: DataFrame, aspects: list[str] = ASPECTS) -> DataFr
         F.avg("score").alias("score"), F.count(F.lit(1)).alias("sentences"))
 
 
-STAR_WORDS = [(4.5, "Excellent"), (3.5, "Good"), (2.5, "Average"), (1.5, "Poor")]
+STAR_WORDS = [(4.5, "excellent"), (3.5, "good"), (2.5, "average"), (1.5, "poor")]
 
 
 def aspect_stars(reviews: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def aspect_stars(reviews: DataFrame) -> DataFrame:
     stars = (cls * 2 + 1).cast("double")
     per = a.groupBy("article_id", "aspect").agg(F.round(F.avg(stars), 1).alias("stars"),
                                                 F.count(F.lit(1)).alias("reviews"))
-    label = F.lit("Very Poor")
+    label = F.lit("very poor")
     for cut, word in reversed(STAR_WORDS):
         label = F.when(F.col("stars") >= cut, word).otherwise(label)
     return per.withColumn("meaning", label)
@@ -305,9 +306,7 @@ def review_text_preprocessing(reviews: DataFrame) -> DataFrame:
     digits, reduce words to a base form and tag the language."""
     t = F.regexp_replace(F.coalesce(F.col("review_text"), F.lit("")), "<[^>]*>", " ")
     t = F.regexp_replace(t, "[\\x{10000}-\\x{10FFFF}]", " ")
-    t = F.regexp_replace(F.lower(t), "[’`]", "'")
-    for short, full in CONTRACTIONS.items():
-        t = F.regexp_replace(t, short, full)
+    t = expand_contractions(t)
     t = F.trim(F.regexp_replace(F.regexp_replace(t, "[^\\p{L}\\s]", " "), "\\s+", " "))
     stop = F.array(*[F.lit(w) for w in STOP_WORDS_EN])
     df = reviews.select("review_id", t.alias("clean_text"))

@@ -201,9 +201,10 @@ def sales_momentum(transactions: DataFrame, days: int = 30) -> DataFrame:
 
 
 def demand_risk_level(transactions: DataFrame, days: int = 30) -> DataFrame:
-    tx = _tx(transactions)
-    d = tx.select(F.max("t_dat")).scalar()
-    recent = tx.where((F.col("t_dat") > F.date_sub(d, days)) & (F.col("t_dat") <= d))
+    """Sales of the last ``days`` days per article against the best seller's. Days are
+    chosen before copies are dropped, so that the scan skips older ones."""
+    d = transactions.select(F.max("t_dat")).scalar()
+    recent = _tx(transactions.where(F.col("t_dat") > F.date_sub(d, days)))
     per = recent.groupBy("article_id").agg(F.count(F.lit(1)).alias("sales"))
     top = per.select(F.max("sales")).scalar()
     ratio = F.col("sales") / top
