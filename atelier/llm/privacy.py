@@ -1,22 +1,25 @@
 """Personal data in texts: direct identifiers, and words that give them away.
 
 Identifiers (e-mail and IP addresses, payment cards, phone numbers) are found by
-pattern and checked. Around them, other words may still point to the same person
-or machine. How much a word t reveals of an identifier e is measured over the
-whole corpus as the share of e's information that t carries:
+pattern and checked. Other words may still point to the same person or machine.
+How much a word t reveals of an identifier e is measured over the whole corpus as
+the share of e's information that t carries:
 
     log2(p(t, e) / (p(t) p(e))) / log2(1 / p(e)),
 
 with p as shares of distinct texts. Words above the upper limit are removed, words
-above the lower one replaced by a general mark. Exact copies of a text count once,
-and a word needs to be seen with an identifier in several texts.
+above the lower one replaced by a general mark, wherever they occur: also far from
+the identifier and in texts without it. Exact copies of a text count once, and a
+word needs to be seen with an identifier in several texts. E-mail addresses are not
+searched for words.
 
 All steps are Spark expressions and joins. The patterns are possessive and start
 only where a run of characters starts, so they need linear time on any text.
 
 Defined cases: null and empty texts have no spans; rows that share doc_id and text
-give the same result each; a null doc_id is an id like any other; an empty table
-gives an empty result; other columns are ignored or, for sanitised, kept.
+give the same result each; a null doc_id is an id like any other; an identifier
+that every text holds tells nothing, so no word reveals it; an empty table gives an
+empty result; other columns are ignored or, for sanitised, kept.
 """
 
 from __future__ import annotations
@@ -32,10 +35,14 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-TERM = r"(?<=[^\p{L}\p{N}_])\p{L}[\p{L}\p{N}_]{3,}+(?=[^\p{L}\p{N}_])"
+WORD = r"(?<![\p{L}\p{N}_])\p{L}[\p{L}\p{N}_]*+"
+# A word with what stands before it, and up to 16 of these.
+STEP = r"[^\p{L}\p{N}_]*+([\p{L}\p{N}_]++)"
+STRETCH = r"(?:[^\p{L}\p{N}_]*+[\p{L}\p{N}_]++){1,16}+"
 
-CONTEXT_CHARS = 80
 MIN_TEXTS = 3
+# Up to so many terms are sent to every task, so that no other word is shuffled.
+BROADCAST_TERMS = 200_000
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.8
 MARKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
@@ -68,19 +75,16 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Matches with the length of the gap before each and the text around it.
-    Splitting at a pattern and extracting it see the same matches, so gaps and
-    matches alternate."""
+    """Matches with the length of the gap before each. Splitting at a pattern and
+    extracting it see the same matches, so gaps and matches alternate."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return F.transform(found, lambda value, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("i"), F.length(F.get(gaps, i)).alias("gap"), value.alias("value"),
-        F.substring(F.get(gaps, i), -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-        F.substring(F.get(gaps, i + 1), 1, CONTEXT_CHARS).alias("after")))
+        F.lit(kind).alias("kind"), i.alias("i"), F.length(F.get(gaps, i)).alias("gap"), value.alias("value")))
 
 
 def identifiers(docs: DataFrame) -> DataFrame:
     """One row per checked identifier: doc_id, version of the text, kind, start and
-    end in characters, value and the text around it."""
+    end in characters, and value."""
     text = F.col("text")
     numbers = F.when(text.rlike("[0-9]"), F.concat(*[
         F.coalesce(F.when(text.rlike(hint), _matches(text, kind, pattern)), F.array()) for kind, pattern, hint in (
@@ -93,66 +97,87 @@ def identifiers(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "version", "kind").orderBy("i")
     placed = found.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_order))
     return placed.where(_is_valid(F.col("kind"), F.col("value"))).select(
-        "doc_id", "version", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after")
+        "doc_id", "version", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
 
 
-def _context_terms(found: DataFrame) -> DataFrame:
-    """Whole words near each identifier: version, entity, term, start and end."""
-    def terms(context: Column, first: Column) -> Column:
-        gaps, words = F.split(context, TERM, -1), F.regexp_extract_all(context, F.lit(TERM), F.lit(0))
-        lengths = F.zip_with(gaps, words, lambda g, w: F.length(g) + F.coalesce(F.length(w), F.lit(0)))
-        return F.transform(words, lambda word, i: F.struct(
-            F.lower(word).alias("term"),
-            (first + F.aggregate(F.slice(lengths, F.lit(1), i + 1), F.lit(0), lambda a, b: a + b)).alias("end"),
-            F.length(word).alias("n")))
+def _words(text: Column) -> Column:
+    """The different words of a text, as spelled, without those of e-mail addresses."""
+    plain = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, EMAIL, "@")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)))
 
-    near = F.concat(terms(F.col("before"), F.col("start") - F.length("before")), terms(F.col("after"), F.col("end")))
-    return (found.select("doc_id", "version", F.xxhash64("kind", F.lower("value")).alias("entity"), F.inline(near))
-            .select("doc_id", "version", "entity", "term", (F.col("end") - F.col("n")).alias("start"), "end"))
 
+def _words_together(texts: DataFrame, found: DataFrame, total: float, min_texts: int, limit: float) -> DataFrame:
+    """Pairs (entity, term) that share at least min_texts texts and may pass the
+    limit, with n_both and n_entity."""
+    holders = found.select(F.xxhash64("kind", F.lower("value")).alias("entity"), "version").distinct()
+    entities = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_texts)
+    holders = saved(holders.join(entities, "entity"), "repeated-identifiers")
+    terms = saved(texts.join(holders.select("version").distinct(), "version", "left_semi")
+                  .select("version", F.explode(_words(F.col("text"))).alias("word"))
+                  .select("version", F.lower("word").alias("term")).distinct(), "words-with-identifiers")
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_near")).where(F.col("n_near") >= min_texts)
+    # A word occurs in n_near texts at least, and with the identifier in no more texts than
+    # either has. That bound alone rules out common words before any pair is made.
+    most = F.log2(F.lit(total) / F.greatest("n_near", "n_entity")) >= limit * F.log2(F.lit(total) / F.col("n_entity")) - 1e-9
+    return (terms.join(counts, "term").join(holders.withColumnRenamed("version", "holder"),
+                                            (F.col("version") == F.col("holder")) & most)
+            .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"), F.first("n_entity").alias("n_entity"))
+            .where(F.col("n_both") >= min_texts))
 
-def revealing_terms(docs: DataFrame, terms: DataFrame, found: DataFrame, min_texts: int = MIN_TEXTS,
+
+def _to_join(terms: DataFrame) -> DataFrame:
+    """A stored table of terms, sent to every task unless it is very large."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
+def revealing_terms(docs: DataFrame, found: DataFrame, min_texts: int = MIN_TEXTS,
                     limit: float = GENERALISE_FROM) -> DataFrame:
-    """Pairs (entity, term) above the limit, with the share of information revealed."""
-    together = (terms.select("entity", "term", "version").distinct()
-                .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_texts))
-    entities = (found.select(F.xxhash64("kind", F.lower("value")).alias("entity"), "version").distinct()
-                .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")))
-    texts = docs.where("text is not null")
-    total = float(texts.select(_version(F.col("text")).alias("version")).distinct().count())
-
-    def share(n_term: Column) -> Column:
-        return (F.log2(F.col("n_both") * F.lit(total) / (n_term * F.col("n_entity")))
-                / F.log2(F.lit(total) / F.col("n_entity")))
-
-    # A word occurs in at least as many texts as near identifiers. That bound alone
-    # rules out common words before the whole corpus is searched for the others.
-    nearby = terms.select("term", "version").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
-    together = saved(together.join(entities, "entity").join(nearby, "term").where(share(F.col("n_near")) >= limit),
-                     "term-pairs")
-    wanted = together.select("term").distinct()
-    padded = F.concat(F.lit(" "), F.lower("text"), F.lit(" "))
-    spoken = (texts.select(_version(F.col("text")).alias("version"),
-                           F.explode(F.array_distinct(F.regexp_extract_all(padded, F.lit(TERM), F.lit(0)))).alias("term"))
-              .join(wanted, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    return (together.join(spoken, "term").select("entity", "term", share(F.col("n_term")).alias("revealed"))
-            .where(F.col("revealed") >= limit))
+    """Terms above the limit, with the largest share of information that they reveal
+    of any identifier."""
+    texts = docs.where("text is not null").select(_version(F.col("text")).alias("version"), "text")
+    total = float(texts.select("version").distinct().count())
+    together = saved(_words_together(texts, found, total, min_texts, limit), "term-pairs")
+    wanted = saved(together.select("term").distinct(), "possible-terms")
+    spoken = (texts.select("version", F.explode(_words(F.col("text"))).alias("word"))
+              .select("version", F.lower("word").alias("term")).join(_to_join(wanted), "term")
+              .distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    revealed = F.try_divide(F.log2(F.col("n_both") * F.lit(total) / (F.col("n_term") * F.col("n_entity"))),
+                            F.log2(F.lit(total) / F.col("n_entity")))
+    return saved(together.join(spoken, "term").withColumn("revealed", revealed).where(F.col("revealed") >= limit)
+                 .groupBy("term").agg(F.max("revealed").alias("revealed")), "revealing-terms")
+
+
+def _term_spans(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Every occurrence of a revealing term: doc_id, version, start, end, kind and revealed."""
+    # Stretches of a text follow each other without gaps. Places are added up over the
+    # stretches and then within each, so the work grows with the text's length only.
+    stretches = F.transform(F.regexp_extract_all("text", F.lit(STRETCH), F.lit(0)), lambda part, i: F.struct(
+        i.alias("i"), F.length(part).alias("n"), F.regexp_extract_all(part, F.lit(STEP), F.lit(1)).alias("words"),
+        F.transform(F.regexp_extract_all(part, F.lit(STEP), F.lit(0)), F.length).alias("steps")))
+    in_order = Window.partitionBy("doc_id", "version").orderBy("i")
+    placed = (docs.select("doc_id", _version(F.col("text")).alias("version"), "text")
+              .dropDuplicates(["doc_id", "version"]).select("doc_id", "version", F.inline(stretches))
+              .withColumn("at", F.sum("n").over(in_order) - F.col("n")))
+    words = F.transform("words", lambda word, i: F.struct(
+        F.lower(word).alias("term"), F.length(word).alias("length"),
+        F.aggregate(F.slice("steps", F.lit(1), i + 1), F.lit(0), lambda a, b: a + b).alias("to")))
+    return (placed.select("doc_id", "version", "at", F.inline(words)).join(_to_join(weights), "term")
+            .withColumn("end", F.col("at") + F.col("to"))
+            .select("doc_id", "version", (F.col("end") - F.col("length")).alias("start"), "end",
+                    F.lit("term").alias("kind"), "revealed"))
 
 
 def private_spans(docs: DataFrame, min_texts: int = MIN_TEXTS, limit: float = GENERALISE_FROM) -> DataFrame:
     """Per distinct (doc_id, version) with findings: its spans in order of start,
-    then kind. `reach` is where the spans before have ended."""
+    then kind. `reach` is where the spans before have ended; words within them are left out."""
     found = saved(identifiers(docs), "identifiers")
-    terms = _context_terms(found)
-    weights = revealing_terms(docs, terms, found, min_texts, limit)
-    added = (terms.join(weights, ["entity", "term"])
-             .groupBy("doc_id", "version", "start", "end").agg(F.max("revealed").alias("revealed"))
-             .withColumn("kind", F.lit("term")))
+    added = _term_spans(docs, revealing_terms(docs, found, min_texts, limit))
     spans = found.select("doc_id", "version", "start", "end", "kind", F.lit(1.0).alias("revealed")).unionByName(added)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     before = Window.partitionBy("doc_id", "version").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     return (spans.withColumn("rank", order)
             .withColumn("reach", F.coalesce(F.max("end").over(before), F.lit(0)))
+            .where((F.col("kind") != "term") | (F.col("end") > F.col("reach")))
             .groupBy("doc_id", "version")
             .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "end", "reach", "revealed"))).alias("spans")))
 

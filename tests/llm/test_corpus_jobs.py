@@ -183,7 +183,7 @@ def test_training_order_is_a_permutation_and_reads_back(spark, docs, none):
 
 def test_identifiers_and_the_words_that_reveal_them(spark, docs, none):
     made = [(i, f"w{i} hello Bigboss mail jane@corp.example or other people said about {i} things") for i in range(6)]
-    made += [(i, f"other people said hello about {i} mail things") for i in range(6, 66)]
+    made += [(i, f"other people said hello or about {i} mail things") for i in range(6, 66)]
     found = privacy.sanitised(spark.createDataFrame(made, "doc_id long, text string")).orderBy("doc_id").collect()
     assert found[0].text == "w0 hello  mail [EMAIL] or other people said about 0 things" and found[9].text == made[9][1]
     digest = {r.doc_id: r for r in privacy.privacy_digest(docs).collect()}
@@ -195,6 +195,19 @@ def test_identifiers_and_the_words_that_reveal_them(spark, docs, none):
     assert privacy.privacy_digest(none).count() == 0
 
 
+def test_revealing_words_are_masked_wherever_they_occur(spark):
+    filler = "common words fill this line " * 8
+    # Made-up people and addresses.
+    made = [(i, f"Kowalski: jan@firm.example {filler}{i} asked Ann") for i in range(5)]
+    made += [(5, f"Ann {filler}met KOWALSKI"), (6, "jan@firm.example")] + [(i, f"{filler}{i}") for i in range(7, 90)]
+    found = privacy.sanitised(spark.createDataFrame(made, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert found[0].text == f": [EMAIL] {filler}0  "
+    assert found[5].text == f" {filler}met " and found[6].text == "[EMAIL]" and found[9].text == made[9][1]
+    same = [(i, f"{i} Ann ann@firm.example") for i in range(5)]
+    kept = privacy.sanitised(spark.createDataFrame(same, "doc_id long, text string")).orderBy("doc_id").first()
+    assert kept.text == "0 Ann [EMAIL]"
+
+
 def test_addresses(spark, none):
     made = {"https://A.Example.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
             "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
