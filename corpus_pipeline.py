@@ -23,9 +23,11 @@ from atelier.llm.storage import read_table, saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; a missing label is filled in."""
-    known = with_languages(docs).where(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with letters; a missing label is filled in where labels of other
+    documents tell the language, and stays null otherwise."""
+    known = with_languages(docs.where(F.col("text").rlike(r"\p{L}")))
+    told = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return known.withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
