@@ -113,18 +113,27 @@ def _duels(samples: DataFrame, names: list[str], column: str) -> list[Duel]:
     return out
 
 
-def train_language_model(labelled: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES,
-                         training_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit all machines on up to training_texts texts per language, chosen by hash."""
-    labelled = labelled.where(F.col("lang").isNotNull())
+def _training_sample(labelled: DataFrame, training_texts: int) -> DataFrame:
+    """Up to training_texts different texts with letters per language: label and text."""
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", F.xxhash64("text").alias("hash"), "text")
+    hashes = saved(known.select("lang", "hash").distinct(), "labelled-texts")
     # A share of the hash range that holds several times the wanted texts, so that no
     # task sorts more than these, whatever the size of the corpus.
-    shares = labelled.groupBy("lang").agg((F.lit(4.0 * training_texts) / F.count(F.lit(1))).alias("share"))
-    known = labelled.where(F.col("text").rlike(r"\p{L}")).join(shares, "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * F.lit(float(1 << 40)))
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = (known.select(F.col("lang").alias("label"), "text", F.row_number().over(pick).alias("n"))
-              .where(F.col("n") <= training_texts))
+    shares = hashes.groupBy("lang").agg((F.lit(4.0 * training_texts) / F.count(F.lit(1))).alias("share"))
+    pick = Window.partitionBy("lang").orderBy("hash")
+    chosen = (hashes.join(shares, "lang")
+              .where(F.pmod("hash", F.lit(1 << 40)) < F.col("share") * F.lit(float(1 << 40)))
+              .select("lang", "hash", F.row_number().over(pick).alias("n")).where(F.col("n") <= training_texts))
+    # At most training_texts short rows per language, so small enough to broadcast.
+    return (known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+            .select(F.col("lang").alias("label"), "text"))
+
+
+def train_language_model(labelled: DataFrame, families: dict[str, tuple[str, ...]] = FAMILIES,
+                         training_texts: int = TRAINING_TEXTS) -> LanguageModel:
+    """Fit all machines on up to training_texts different texts per language, chosen by hash."""
+    chosen = _training_sample(labelled, training_texts)
     family_of = {lang: family for family, langs in families.items() for lang in langs}
     profiles = saved(text_profiles(chosen), "language-profiles")
     langs = sorted(r[0] for r in profiles.select("label").distinct().collect())
