@@ -5,8 +5,7 @@ predecessor kept and returns the columns of documents; the last returns packed
 pieces. Stages are written as Parquet and read again in between, so a failed run
 resumes at a stage and no plan spans more than one.
 
-Rows that share an id are one document; the near-duplicate stage keeps one of
-them. It also drops documents without an id, which no group can name.
+Every row is a document of its own, also where ids are missing or shared.
 """
 
 from __future__ import annotations
@@ -38,16 +37,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number `_row` of their own, stored so that it stays the same."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of every group of near duplicates; one
+    without an id only where the whole group has none."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (rows.select("_row", "doc_id").join(groups, "_row")
+             .groupBy("component_id").agg(F.min_by("_row", order).alias("_row")))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = contamination_report(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    report = contamination_report(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    leaks = report.where("n_hit > 0").select(F.col("doc_id").alias("_row"))
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
