@@ -5,7 +5,8 @@ predecessor kept and returns the columns of documents; the last returns packed
 pieces. Stages are written as Parquet and read again in between, so a failed run
 resumes at a stage and no plan spans more than one.
 
-Every row is a document of its own, also where ids are missing or shared.
+Ids may be missing or shared: every row is kept or dropped for itself. Only the
+count of documents that share a line goes by id.
 """
 
 from __future__ import annotations
