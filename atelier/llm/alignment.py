@@ -54,16 +54,16 @@ class TokenPair:
     def __init__(self, folder: str):
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
-        self.first_bytes = [ranks.get(i, b"") for i in range(max(ranks) + 1)]
         self._first = token_encoder(folder)
         self._second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES_FILE))
         pieces = [self._second.id_to_piece(i) for i in range(self._second.get_piece_size())]
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self._second.is_byte(i) else p.replace(SPACE, " ").encode()
                              for i, p in enumerate(pieces)]
+        first_bytes = [ranks.get(i, b"") for i in range(max(ranks) + 1)]
         self.first_sizes, self.second_sizes = (np.array(list(map(len, b)), np.int64)
-                                               for b in (self.first_bytes, self.second_bytes))
+                                               for b in (first_bytes, self.second_bytes))
         # A token as it is written in a group list: followed by another, or the last of its side.
-        self.names = [f"{i}{end}" for i in range(len(self.first_bytes)) for end in ",|"]
+        self.names = [f"{i}{end}" for i in range(len(first_bytes)) for end in ",|"]
         self.second_name = len(self.names)
         self.names += [f"{i}{end}" for i in range(len(pieces)) for end in ",;"]
 
@@ -76,13 +76,10 @@ class TokenPair:
             parts.append(text[at : cut.start()])
             at = cut.end()
         second = list(chain.from_iterable(self._second.encode([*parts, text[at:]], num_threads=1)))
-        spaced = " " + text
-        first = np.frombuffer(self._first.encode(spaced), "<u4").astype(np.int64)
-        data = spaced.encode()
-        if (b"".join(map(self.second_bytes.__getitem__, second)) != data
-                or b"".join(map(self.first_bytes.__getitem__, first.tolist())) != data):
+        # The first vocabulary holds every byte, so only the second may change a text.
+        if b"".join(map(self.second_bytes.__getitem__, second)) != (" " + text).encode():
             return None
-        return first, np.array(second, np.int64)
+        return np.frombuffer(self._first.encode(" " + text), "<u4").astype(np.int64), np.array(second, np.int64)
 
 
 @lru_cache(maxsize=2)

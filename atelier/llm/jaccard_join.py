@@ -308,7 +308,8 @@ def similar_documents(docs: DataFrame, region_sets: int = REGION_SETS) -> DataFr
     least = keyed.groupBy("set", "set2").agg(F.min("doc_id").alias("least"))
     placed = least.join(grouped, ["set", "set2"], "left")
     named = placed.where("root is not null").groupBy("root").agg(F.min("least").alias("group_least"))
-    names = placed.join(named, "root", "left").select("set", "set2", F.coalesce("group_least", "least").alias("component_id"))
+    names = placed.join(named, "root").select("set", "set2", F.col("group_least").alias("component_id")).union(
+        placed.where("root is null").select("set", "set2", "least"))
     rows = sets.select("doc_id", "n_shingles", "set", "set2")
     linked = rows.where("n_shingles > 0").join(names, ["set", "set2"])
     alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
