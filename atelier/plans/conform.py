@@ -3,15 +3,17 @@ quarantine for undated rows, and the cleaned catalog and customer tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier.functions.ids import canonical_article_id
 from atelier.plans.catalog import conform_articles
 from atelier.plans.customers import conform_customers
 from atelier.sources.conformed import TX_SQL
+from atelier.sources.files import read_quoted_csv
 from atelier.sources.tables import Shop, read_table
-from atelier.sources.writers import replace_table
+from atelier.sources.writers import replace_table, stored
 
 
 def conform_transactions(transactions: DataFrame) -> DataFrame:
@@ -45,6 +47,26 @@ def write_conformed_dimensions(spark: SparkSession, base: str, out_dir: str) ->
     return {"articles": f"{out}/articles", "customers": f"{out}/customers"}
 
 
+#: The customer feed as it comes: FN is always 1, Active is 1, 0 or another number for unknown.
+CUSTOMER_FEED = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "customer_id", "FN", "Active", "age", "postal_code", "club_member_status", "fashion_news_frequency")])
+
+
+def three_valued_flag(value: Column) -> Column:
+    """True for 1, false for 0, null for anything else, text that is no number included."""
+    number = value.try_cast("double")
+    return F.when(number == 1, True).when(number == 0, False)
+
+
+def import_customers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Read raw customer files, keep the known columns once per customer and replace the
+    customer table."""
+    raw = read_quoted_csv(spark, path, CUSTOMER_FEED)
+    known = raw.select("customer_id", three_valued_flag(F.col("Active")).alias("active"),
+                       F.col("age").try_cast("int").alias("age"), "postal_code", "club_member_status", "fashion_news_frequency")
+    return stored(known.dropDuplicates(["customer_id"]), "customers", out)
+
+
 def run_conform_transactions(spark: SparkSession, base: str) -> DataFrame:
     return conform_transactions(Shop(spark, base).transactions)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from atelier.functions.events import DEFAULT_STAGES, count_stage, is_stage
 from atelier.functions.ids import canonical_article_id
-from atelier.operators.ranking import top_n_per_group
+from atelier.operators.ranking import global_row_number, top_n_per_group
 from atelier.operators import sessions as sessions_op
 from atelier.plans.sales import top_n_global
 from atelier.sources.conformed import EVENTS_SQL, LATEST_ARTICLES_SQL, canon_sql, latest_articles, unique_events
@@ -155,6 +155,31 @@ def event_search(events: DataFrame, q: str = "cart", n: int = 200) -> DataFrame:
                       "article_id", "created_at")
 
 
+#: Feeds that keep the whole history of each key, by the column that is the key.
+FULL_FEEDS = {"customer": "customer_id", "session": "session_id"}
+
+
+def event_feeds(events: DataFrame, n: int = 50) -> DataFrame:
+    """Activity feeds, newest event first: the full history of every customer and session,
+    the ``n`` newest events of each type and of all.
+
+    Full histories are numbered by one range-partitioned sort over all keys, less the number
+    at which a key begins. So a customer with a third of all events spans many tasks."""
+    ev = unique_events(events)
+    newest = [F.col("created_at").desc(), F.col("event_id").desc()]
+    columns = ["event_id", "event_type", "customer_id", "article_id", "created_at"]
+    kinds = F.array(*[F.struct(F.lit(feed).alias("feed"), F.col(key).alias("feed_key")) for feed, key in FULL_FEEDS.items()])
+    keyed = ev.select(*columns, F.inline(kinds)).where(F.col("feed_key").isNotNull())
+    numbered = global_row_number(keyed, [F.col("feed"), F.col("feed_key"), *newest], "_rn")
+    begins = numbered.groupBy("feed", "feed_key").agg(F.min("_rn").alias("_first"))
+    full = numbered.join(begins, ["feed", "feed_key"]).withColumn("position", F.col("_rn") - F.col("_first") + 1)
+    by_type = top_n_per_group(ev.where(F.col("event_type").isNotNull()), ["event_type"], newest, n, "position") \
+        .withColumns({"feed": F.lit("type"), "feed_key": F.col("event_type")})
+    recent = top_n_global(ev, newest, n, "position").withColumns({"feed": F.lit("recent"), "feed_key": F.lit("all")})
+    out = ["feed", "feed_key", F.col("position").cast("int").alias("position"), *columns]
+    return full.select(*out).union(by_type.select(*out)).union(recent.select(*out))
+
+
 # ---------------------------------------------------------------- runners
 
 def run_events_enriched(spark: SparkSession, base: str) -> DataFrame:
@@ -202,6 +227,10 @@ def run_event_search(spark: SparkSession, base: str) -> DataFrame:
     return event_search(Shop(spark, base).site_events)
 
 
+def run_event_feeds(spark: SparkSession, base: str) -> DataFrame:
+    return event_feeds(Shop(spark, base).site_events)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 EVENTS_ENRICHED_SQL = f"""
@@ -292,3 +321,14 @@ m AS (SELECT * FROM ev WHERE coalesce(contains(lower(event_type), 'cart'), false
         OR contains(CAST(event_id AS VARCHAR), 'cart'))
 SELECT row_number() OVER (ORDER BY created_at DESC, event_id DESC) AS position, event_id, event_type, customer_id,
        article_id, created_at FROM m ORDER BY created_at DESC, event_id DESC LIMIT 200"""
+
+EVENT_FEEDS_SQL = f"""
+WITH {EVENTS_SQL},
+f AS (SELECT 'customer' AS feed, customer_id AS feed_key, * FROM ev UNION ALL
+      SELECT 'session', session_id, * FROM ev UNION ALL
+      SELECT 'type', event_type, * FROM ev UNION ALL
+      SELECT 'recent', 'all', * FROM ev),
+p AS (SELECT *, row_number() OVER (PARTITION BY feed, feed_key ORDER BY created_at DESC, event_id DESC) AS position
+      FROM f WHERE feed_key IS NOT NULL)
+SELECT feed, feed_key, position, event_id, event_type, customer_id, article_id, created_at
+FROM p WHERE feed IN ('customer', 'session') OR position <= 50"""

@@ -268,6 +268,35 @@ def popular_items(transactions: DataFrame, n: int = 12) -> DataFrame:
                       F.lit("NEW_USER").alias("reason"))
 
 
+#: Weight of each score in a customer's affinity to an article.
+AFFINITY_WEIGHTS = {"cf_score": 0.3, "event_score": 0.2, "trend_score": 0.15}
+
+
+def weighted_present_mean(weights: dict[str, float]) -> Column:
+    """Weighted mean of the score columns that are not null, so that a missing one is no penalty."""
+    total = sum((F.coalesce(F.col(c), F.lit(0.0)) * w for c, w in weights.items()), F.lit(0.0))
+    present = sum((F.when(F.col(c).isNotNull(), w).otherwise(0.0) for c, w in weights.items()), F.lit(0.0))
+    return F.when(present > 0, total / present)
+
+
+def affinity_scores(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Affinity of every (customer, article) pair with a purchase or an event."""
+    keys = ["customer_id", "article_id"]
+
+    def share(rows: DataFrame, name: str) -> DataFrame:
+        """Rows per pair over the customer's highest such number."""
+        pairs = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        most = pairs.groupBy("customer_id").agg(F.max("_n").alias("_most"))
+        return pairs.join(most, "customer_id").select(*keys, (F.col("_n") / F.col("_most")).alias(name))
+
+    tx = purchases(transactions)
+    seen = unique_events(events, canonical=True).where(F.col("customer_id").isNotNull() & F.col("article_id").isNotNull())
+    sold = tx.groupBy("article_id").agg(F.count(F.lit(1)).alias("_sold"))
+    trend = sold.select("article_id", (F.col("_sold") / sold.select(F.max("_sold")).scalar()).alias("trend_score"))
+    pairs = share(tx, "cf_score").join(share(seen, "event_score"), keys, "full").join(trend, "article_id", "left")
+    return pairs.select(*keys, *AFFINITY_WEIGHTS, weighted_present_mean(AFFINITY_WEIGHTS).alias("score"))
+
+
 def interaction_stats(transactions: DataFrame) -> DataFrame:
     tx = purchases(transactions)
     users = tx.select(F.count_distinct("customer_id")).scalar()
@@ -578,6 +607,7 @@ run_user_based_recommendations = _run(user_based_recommendations, "transactions"
 run_also_bought = _run(also_bought, "transactions")
 run_popular_items = _run(popular_items, "transactions")
 run_interaction_stats = _run(interaction_stats, "transactions")
+run_affinity_scores = _run(affinity_scores, "transactions", "site_events")
 run_personalized_feed = _run(personalized_feed, "site_events")
 run_served_top_n = _run(served_top_n_default, "transactions", "customers")
 run_content_similar_items = _run(content_similar_items, "articles")
@@ -685,3 +715,17 @@ WHERE r.rank <= 5
 UNION ALL
 SELECT c.customer_id, p.rank, p.article_id, 'trending' FROM customers c, pop p
 WHERE p.rank <= 5 AND c.customer_id NOT IN (SELECT customer_id FROM recs)"""
+
+AFFINITY_SCORES_SQL = f"""
+WITH {TX_ALL_SQL}, {EVENTS_SQL},
+t AS (SELECT customer_id, article_id, count(*) AS n FROM tx_all GROUP BY 1, 2),
+e AS (SELECT customer_id, {canon_sql('article_id')} AS article_id, count(*) AS n FROM ev
+      WHERE customer_id IS NOT NULL AND article_id IS NOT NULL GROUP BY 1, 2),
+cf AS (SELECT *, n / max(n) OVER (PARTITION BY customer_id) AS cf_score FROM t),
+es AS (SELECT *, n / max(n) OVER (PARTITION BY customer_id) AS event_score FROM e),
+tr AS (SELECT article_id, n / max(n) OVER () AS trend_score FROM (SELECT article_id, count(*) AS n FROM tx_all GROUP BY 1))
+SELECT customer_id, article_id, cf_score, event_score, trend_score,
+       (coalesce(cf_score, 0) * 0.3 + coalesce(event_score, 0) * 0.2 + coalesce(trend_score, 0) * 0.15)
+       / (CASE WHEN cf_score IS NULL THEN 0 ELSE 0.3 END + CASE WHEN event_score IS NULL THEN 0 ELSE 0.2 END
+          + CASE WHEN trend_score IS NULL THEN 0 ELSE 0.15 END) AS score
+FROM cf FULL JOIN es USING (customer_id, article_id) LEFT JOIN tr USING (article_id)"""

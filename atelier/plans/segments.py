@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,10 @@ from atelier.operators import clustering
 from atelier.operators.quantiles import exact_quantiles
 from atelier.operators.ranking import exact_ntile
 from atelier.plans.sales import top_n_global
-from atelier.sources.conformed import latest_articles, unique_events, unique_transactions
-from atelier.sources.tables import Shop
+from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, TX_SQL, canon_sql, latest_articles, unique_events,
+                                       unique_transactions)
+from atelier.sources.tables import Shop, read_optional
+from atelier.sources.writers import stored
 
 SEG_AS_OF = "2025-01-01"
 FEATURES = ["recency_days", "frequency", "monetary", "cat_top1", "cat_top2", "cat_top3", "total_events",
@@ -89,6 +91,40 @@ def segmentation_features(transactions: DataFrame, events: DataFrame, articles:
         F.when(cnt > 0, 1).otherwise(0).cast("int").alias("has_purchase"))
 
 
+def segmentation_features_full(transactions: DataFrame, events: DataFrame, articles: DataFrame, categories: DataFrame,
+                               orders: DataFrame, order_items: DataFrame, wishlist: DataFrame, returns: DataFrame,
+                               customers: DataFrame, as_of=SEG_AS_OF) -> DataFrame:
+    """The wide feature table: orders, baskets, categories, sessions, wishlist, carts, returns and
+    tenure of every customer seen in sales or events. Each side is reduced to one row per
+    customer before it is joined."""
+    base = segmentation_features(transactions, events, articles, categories, as_of)
+    days = unique_transactions(transactions, canonical=False).groupBy("customer_id").agg(
+        F.count_distinct("t_dat").alias("total_orders"))
+    lines = order_items.groupBy("order_id").agg(F.sum("quantity").alias("_q"), F.sum("line_total").alias("_v"))
+    baskets = orders.join(lines, "order_id", "left").groupBy("customer_id").agg(
+        F.avg(F.col("_q").cast("double")).alias("avg_basket_size"),
+        F.avg(F.coalesce("_v", "total_amount").cast("double")).alias("avg_basket_value"))
+    seen = unique_events(events).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_distinct(F.to_date("created_at")).alias("active_days"),
+        F.count_distinct(F.when(F.col("etype").isin("add_to_cart", "cart"), F.col("session_id"))).alias("cart_sessions"))
+    wishes = wishlist.groupBy("customer_id").agg(F.count(F.lit(1)).alias("wishlist_count"))
+    back = returns.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_returns"))
+    tenure = customers.select("customer_id", F.datediff(date_lit(as_of), F.to_date("signup_date")).alias("tenure_days"))
+    for side in (days, baskets, seen, wishes, back, tenure):
+        base = base.join(side, "customer_id", "left")
+
+    def number(name: str, kind: str = "bigint") -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+
+    returned = F.when(F.col("total_orders") > 0, F.coalesce("_returns", F.lit(0)) / F.col("total_orders")).otherwise(0.0)
+    return base.select(
+        "customer_id", "recency_days", number("total_orders"), F.col("frequency").alias("total_items"),
+        F.col("monetary").alias("lifetime_value"), "avg_price", number("avg_basket_size", "double"),
+        number("avg_basket_value", "double"), "cat_top1", "cat_top2", "cat_top3", "total_events", "unique_sessions",
+        "conversion", number("active_days"), number("wishlist_count"), number("cart_sessions"),
+        returned.alias("return_rate"), number("tenure_days", "int"))
+
+
 def feature_summary(features: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     """count, mean, sample std, min, seven interpolated percentiles and max per feature."""
     probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -253,6 +289,14 @@ def run_segmentation_features(spark: SparkSession, base: str) -> DataFrame:
     return segmentation_features(*_tables(spark, base))
 
 
+def run_segmentation_features_full(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replaces the feature table. Shops without a wishlist or returns table get zeros."""
+    s = Shop(spark, base)
+    return stored(segmentation_features_full(
+        *_tables(spark, base), s.shop_orders, s.order_items, read_optional(spark, base, "wishlist"),
+        read_optional(spark, base, "order_returns"), s.customers), "segmentation_features", out)
+
+
 def run_category_preference_pivot(spark: SparkSession, base: str) -> DataFrame:
     t, e, a, c = _tables(spark, base)
     return category_preference_pivot(e, a, c)
@@ -368,3 +412,49 @@ def run_top_ltv_customers(spark: SparkSession, base: str) -> DataFrame:
 def run_category_sums(spark: SparkSession, base: str) -> DataFrame:
     t, e, a, c = _tables(spark, base)
     return category_sums(e, a, c)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SEGMENTATION_PARTS_SQL = f"""{TX_SQL}, {EVENTS_SQL}, {LATEST_ARTICLES_SQL},
+known AS (SELECT * FROM ev WHERE customer_id IS NOT NULL),
+named AS (SELECT e.*, coalesce(p.name, 'unknown') AS category FROM known e
+          LEFT JOIN latest_articles a ON a.article_id = {canon_sql('e.article_id')}
+          LEFT JOIN categories c ON c.category_id = a.category_id
+          LEFT JOIN categories p ON p.category_id = c.parent_category_id),
+top AS (SELECT category, row_number() OVER (ORDER BY count(*) DESC, category) AS place FROM named GROUP BY 1),
+t AS (SELECT customer_id, date_diff('day', max(t_dat), DATE '2025-01-01') AS rec, count(*) AS n,
+             count(DISTINCT t_dat) AS days, sum(CAST(price AS DOUBLE)) AS mon, avg(CAST(price AS DOUBLE)) AS pr
+      FROM tx GROUP BY 1),
+e AS (SELECT customer_id, count(*) AS n_events, count(DISTINCT session_id) AS n_sessions,
+             count(*) FILTER (WHERE place = 1) AS c1, count(*) FILTER (WHERE place = 2) AS c2,
+             count(*) FILTER (WHERE place = 3) AS c3, count(DISTINCT CAST(created_at AS DATE)) AS n_days,
+             count(DISTINCT session_id) FILTER (WHERE etype IN ('add_to_cart', 'cart')) AS n_carts
+      FROM named JOIN top USING (category) GROUP BY 1),
+b AS (SELECT * FROM t FULL JOIN e USING (customer_id))"""
+
+SEGMENTATION_FEATURES_SQL = f"""
+WITH {_SEGMENTATION_PARTS_SQL}
+SELECT customer_id, coalesce(rec, 9999) AS recency_days, coalesce(n, 0) AS frequency, coalesce(mon, 0) AS monetary,
+       coalesce(c1, 0) AS cat_top1, coalesce(c2, 0) AS cat_top2, coalesce(c3, 0) AS cat_top3,
+       coalesce(n_events, 0) AS total_events, coalesce(n_sessions, 0) AS unique_sessions,
+       coalesce(n, 0) AS purchase_count, coalesce(pr, 0) AS avg_price,
+       coalesce(coalesce(n, 0) / n_events, 0) AS conversion, CASE WHEN n > 0 THEN 1 ELSE 0 END AS has_purchase FROM b"""
+
+SEGMENTATION_FEATURES_FULL_SQL = f"""
+WITH {_SEGMENTATION_PARTS_SQL},
+l AS (SELECT order_id, sum(quantity) AS q, sum(line_total) AS v FROM order_items GROUP BY 1),
+o AS (SELECT customer_id, avg(q) AS size, avg(CAST(coalesce(v, total_amount) AS DOUBLE)) AS val
+      FROM shop_orders LEFT JOIN l USING (order_id) GROUP BY 1),
+w AS (SELECT customer_id, count(*) AS wishes FROM wishlist GROUP BY 1),
+r AS (SELECT customer_id, count(*) AS sent_back FROM order_returns GROUP BY 1)
+SELECT customer_id, coalesce(rec, 9999) AS recency_days, coalesce(days, 0) AS total_orders, coalesce(n, 0) AS total_items,
+       coalesce(mon, 0) AS lifetime_value, coalesce(pr, 0) AS avg_price, coalesce(size, 0) AS avg_basket_size,
+       coalesce(val, 0) AS avg_basket_value, coalesce(c1, 0) AS cat_top1, coalesce(c2, 0) AS cat_top2,
+       coalesce(c3, 0) AS cat_top3, coalesce(n_events, 0) AS total_events, coalesce(n_sessions, 0) AS unique_sessions,
+       coalesce(coalesce(n, 0) / n_events, 0) AS conversion, coalesce(n_days, 0) AS active_days,
+       coalesce(wishes, 0) AS wishlist_count, coalesce(n_carts, 0) AS cart_sessions,
+       coalesce(coalesce(sent_back, 0) / days, 0) AS return_rate,
+       coalesce(date_diff('day', CAST(signup_date AS DATE), DATE '2025-01-01'), 0) AS tenure_days
+FROM b LEFT JOIN o USING (customer_id) LEFT JOIN w USING (customer_id) LEFT JOIN r USING (customer_id)
+LEFT JOIN customers USING (customer_id)"""

@@ -10,6 +10,7 @@ from atelier.operators.ranking import global_row_number
 from atelier.operators.series import gap_fill, index_series, observed_daily
 from atelier.sources.conformed import LATEST_ARTICLES_SQL, TX_SQL, latest_articles, unique_transactions
 from atelier.sources.tables import Shop
+from atelier.sources.writers import stored
 
 HORIZON = 30
 
@@ -73,6 +74,32 @@ def gap_fill_daily(transactions: DataFrame) -> DataFrame:
     return filled_series(transactions)
 
 
+def sales_profile(transactions: DataFrame, articles: DataFrame) -> DataFrame:
+    """Units per article, category and month, and each article's share of days without a
+    sale between its first and last one.
+
+    Sales are reduced to article and month once; grouping sets over that small table
+    give all three levels. Months without a sale inside an article's span count with zero."""
+    catalog = latest_articles(articles).select("article_id", "category_id")
+    monthly = (_tx(transactions).join(catalog, "article_id")
+               .groupBy("article_id", "category_id", F.trunc("t_dat", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("units"), F.count_distinct("t_dat").alias("sale_days"),
+                    F.min("t_dat").alias("first"), F.max("t_dat").alias("last")))
+    span = monthly.groupBy("article_id", "category_id").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    quiet = span.select("article_id", "category_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    every = monthly.unionByName(quiet, allowMissingColumns=True)
+    sets = every.groupingSets([["article_id"], ["category_id"], ["month"]], "article_id", "category_id", "month").agg(
+        F.grouping_id().alias("_set"), F.sum("units").alias("units"), F.sum("sale_days").alias("_sold"),
+        F.min("first").alias("_lo"), F.max("last").alias("_hi"))
+    # Bits of the grouping id name the columns that are not in the set.
+    level = F.when(F.col("_set") == 0b011, "article").when(F.col("_set") == 0b101, "category").otherwise("month")
+    days = F.datediff("_hi", "_lo") + 1
+    return (sets.withColumn("level", level).where("level <> 'category' OR category_id IS NOT NULL").select(
+        "level", F.coalesce("article_id", F.col("category_id").cast("string"), F.date_format("month", "yyyy-MM")).alias("item"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.when(F.col("level") == "article", (days - F.col("_sold")) / days).alias("zero_share")))
+
+
 def series_quality(transactions: DataFrame) -> DataFrame:
     obs = observed_daily(_tx(transactions))
     per = obs.groupBy("article_id").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
@@ -333,6 +360,12 @@ run_forecast_metrics = _run(forecast_metrics, "transactions")
 run_recursive_forecast = _run(recursive_forecast, "transactions")
 
 
+def run_sales_profile(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the profile as one table with a folder for each level."""
+    s = Shop(spark, base)
+    return stored(sales_profile(s.transactions, s.articles), "sales_profile", out, ["level"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 OBSERVED_SQL = f"""{TX_SQL},
@@ -542,3 +575,14 @@ def forecast_slice(transactions: DataFrame, start_step: int = 1, end_step: int =
 
 
 run_forecast_slice = _run(forecast_slice, "transactions")
+
+SALES_PROFILE_SQL = f"""
+WITH {FILLED_SQL}, {LATEST_ARTICLES_SQL},
+d AS (SELECT f.*, a.category_id FROM filled f JOIN latest_articles a USING (article_id))
+SELECT 'article' AS level, article_id AS item, CAST(sum(sales) AS BIGINT) AS units,
+       count(*) FILTER (WHERE sales = 0) / count(*) AS zero_share FROM d GROUP BY 2
+UNION ALL
+SELECT 'category', CAST(category_id AS VARCHAR), CAST(sum(sales) AS BIGINT), NULL FROM d
+WHERE category_id IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'month', strftime(date, '%Y-%m'), CAST(sum(sales) AS BIGINT), NULL FROM d GROUP BY 2"""

@@ -43,6 +43,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_items": _schema(
         ("order_item_id", L), ("order_id", L), ("article_id", S), ("quantity", I),
         ("unit_price", T.DecimalType(10, 2)), ("line_total", T.DecimalType(12, 2))),
+    "order_returns": _schema(("return_id", L), ("order_id", L), ("customer_id", S), ("returned_at", TS)),
     "site_events": _schema(
         ("event_id", L), ("session_id", S), ("customer_id", S), ("article_id", S),
         ("event_type", S), ("campaign_id", I), ("created_at", TS), ("order_id", L),

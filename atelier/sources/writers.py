@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atelier.sources.streams import list_subdirs
+from atelier.sources.streams import list_subdirs, workspace
 
 VERSION_KEY = "version"
 
@@ -39,3 +39,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def stored(df: DataFrame, name: str, out: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table ``name`` below ``out`` and return it as read back. Without
+    ``out`` the table goes to a fresh folder inside the session's shared one."""
+    path = f"{(out or workspace(df.sparkSession, 'tables')).rstrip('/')}/{name}"
+    replace_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
