@@ -15,6 +15,7 @@ from atelier.operators.ranking import top_n_per_group
 from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, SHOP_PRICE_SQL, TX_ALL_SQL, canon_sql,
                                        latest_articles, unique_events, unique_transactions, valid_reviews)
 from atelier.sources.tables import Shop
+from atelier.sources.writers import output_folder, read_latest_version, replace_table, stored, write_versioned
 
 CATALOG_AS_OF = "2024-12-01 00:00:00"
 CONTENT_AS_OF = "2025-01-01 00:00:00"
@@ -317,14 +318,12 @@ def subset_by_catalog(articles: DataFrame, transactions: DataFrame, customers: D
 
 def write_subset(articles: DataFrame, transactions: DataFrame, customers: DataFrame, out_dir: str, **kw) -> None:
     """Write the kept articles, their transactions and their buyers (each once)."""
-    from atelier.sources.writers import replace_table
     for name, df in subset_by_catalog(articles, transactions, customers, **kw).items():
         replace_table(df, f"{out_dir.rstrip('/')}/{name}")
 
 
 def write_derived_categories(articles: DataFrame, out_dir: str) -> None:
     """Write the category table (id, name, null parent) and articles with the new category_id."""
-    from atelier.sources.writers import replace_table
     replace_table(derived_category_table(articles), f"{out_dir.rstrip('/')}/categories")
     ids = derive_categories(articles).select("article_id", F.col("category_id").alias("_cid"))
     arts = latest_articles(articles).join(ids, "article_id").withColumn("category_id", F.col("_cid")).drop("_cid")
@@ -410,23 +409,30 @@ def run_filter_options(spark: SparkSession, base: str) -> DataFrame:
     return filter_options(s.articles, s.reviews, s.transactions)
 
 
-def run_conform_articles(spark: SparkSession, base: str) -> DataFrame:
+def run_conform_articles(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     s = Shop(spark, base)
-    return conform_articles(s.articles, s.transactions)
+    return stored(conform_articles(s.articles, s.transactions), "articles", out)
 
 
-def run_derive_categories(spark: SparkSession, base: str) -> DataFrame:
-    return derive_categories(Shop(spark, base).articles)
+def run_derive_categories(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the category table and the articles with their new category ids."""
+    path, articles = output_folder(spark, out), Shop(spark, base).articles
+    write_derived_categories(articles, path)
+    return stored(derive_categories(articles), "article_categories", path)
 
 
-def run_subset_by_catalog(spark: SparkSession, base: str) -> DataFrame:
-    s = Shop(spark, base)
-    return subset_by_catalog(s.articles, s.transactions, s.customers)["transactions"]
+def run_subset_by_catalog(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the kept articles, transactions and customers; returns the transactions."""
+    s, path = Shop(spark, base), output_folder(spark, out)
+    write_subset(s.articles, s.transactions, s.customers, path)
+    return spark.read.parquet(f"{path}/transactions")
 
 
-def run_article_content_dataset(spark: SparkSession, base: str) -> DataFrame:
+def run_article_content_dataset(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     s = Shop(spark, base)
-    return article_content_dataset(s.articles, s.categories)
+    path = f"{output_folder(spark, out)}/article_content"
+    write_versioned(article_content_dataset(s.articles, s.categories), path)
+    return read_latest_version(spark, path)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

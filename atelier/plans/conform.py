@@ -13,7 +13,7 @@ from atelier.plans.customers import conform_customers
 from atelier.sources.conformed import TX_SQL
 from atelier.sources.files import read_quoted_csv
 from atelier.sources.tables import Shop, read_table
-from atelier.sources.writers import replace_table, stored
+from atelier.sources.writers import output_folder, replace_table, stored
 
 
 def conform_transactions(transactions: DataFrame) -> DataFrame:
@@ -67,8 +67,11 @@ def import_customers(spark: SparkSession, path: str, out: str | None = None) ->
     return stored(known.dropDuplicates(["customer_id"]), "customers", out)
 
 
-def run_conform_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return conform_transactions(Shop(spark, base).transactions)
+def run_conform_transactions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the fact by month and the quarantine; returns the fact."""
+    raw = Shop(spark, base).transactions
+    fact = write_conformed_sales(spark, base, output_folder(spark, out))["transactions"]
+    return spark.read.schema(conform_transactions(raw).schema).parquet(fact).select(*conform_transactions(raw).columns)
 
 
 CONFORM_TRANSACTIONS_SQL = f"""

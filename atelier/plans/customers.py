@@ -13,6 +13,7 @@ from atelier.plans.sales import top_n_global
 from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, TX_ALL_SQL, TX_SQL, latest_articles,
                                        unique_events, unique_transactions)
 from atelier.sources.tables import Shop
+from atelier.sources.writers import stored
 
 RFM_AS_OF = "2025-01-01"
 
@@ -314,9 +315,9 @@ def run_customer_history(spark: SparkSession, base: str) -> DataFrame:
     return customer_history(Shop(spark, base).shop_orders)
 
 
-def run_conform_customers(spark: SparkSession, base: str) -> DataFrame:
+def run_conform_customers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     s = Shop(spark, base)
-    return conform_customers(s.customers, s.transactions)
+    return stored(conform_customers(s.customers, s.transactions), "customers", out)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -15,7 +15,7 @@ from atelier.plans.customers import (channel_preference, customer_demographics,
 from atelier.plans.timeseries import daily_sales_dataset
 from atelier.sources.conformed import TX_SQL, unique_events, unique_transactions
 from atelier.sources.tables import Shop
-from atelier.sources.writers import replace_table, write_versioned
+from atelier.sources.writers import output_folder, read_latest_version, replace_table, stored, write_versioned
 
 DATASET_AS_OF = "2025-01-01"
 
@@ -93,12 +93,14 @@ def write_daily_sales(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- runners
 
-def run_interactions_dataset(spark: SparkSession, base: str) -> DataFrame:
-    return interactions_dataset(Shop(spark, base).transactions)
+def run_interactions_dataset(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    path = f"{output_folder(spark, out)}/interactions"
+    write_interactions(interactions_dataset(Shop(spark, base).transactions), path)
+    return read_latest_version(spark, path)
 
 
-def run_event_features_dataset(spark: SparkSession, base: str) -> DataFrame:
-    return event_features_dataset(Shop(spark, base).transactions)
+def run_event_features_dataset(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return stored(event_features_dataset(Shop(spark, base).transactions), "event_features", out)
 
 
 def run_customer_features_dataset(spark: SparkSession, base: str) -> DataFrame:

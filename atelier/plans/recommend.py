@@ -21,6 +21,7 @@ from atelier.plans.sales import top_n_global
 from atelier.sources.conformed import (EVENTS_SQL, TX_ALL_SQL, TX_SQL, canon_sql, latest_articles,
                                        unique_events, unique_transactions)
 from atelier.sources.tables import Shop
+from atelier.sources.writers import output_folder
 
 TEST_DAYS = 7
 #: Split that keeps every day for training: lists for customers, not for evaluation.
@@ -600,7 +601,15 @@ def _run(fn, *tables, **kw):
 
 
 run_cf_interactions = _run(cf_interactions, "transactions")
-run_als_recommendations = _run(als_recommendations, "transactions")
+
+
+def run_als_recommendations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replaces the recommendation table, stamped with the run time."""
+    path = f"{output_folder(spark, out)}/als_recommendations"
+    write_recommendations(als_recommendations(Shop(spark, base).transactions), path)
+    return spark.read.parquet(path).drop("updated_at")
+
+
 run_item_item_similarity = _run(item_item_similarity, "transactions")
 run_item_based_recommendations = _run(item_based_recommendations, "transactions")
 run_user_based_recommendations = _run(user_based_recommendations, "transactions")

@@ -10,7 +10,7 @@ from atelier.functions.dates import date_lit, first_of_month, ts_lit
 from atelier.functions.ids import canonical_article_id
 from atelier.functions.pricing import sale_price, shop_price, stock_status
 from atelier.operators.ranking import global_row_number
-from atelier.sources.writers import replace_table
+from atelier.sources.writers import output_folder, replace_table, stored
 from atelier.sources.conformed import (LATEST_ARTICLES_SQL, SHOP_PRICE_SQL, TX_SQL, canon_sql,
                                        latest_articles, unique_transactions)
 from atelier.sources.tables import Shop
@@ -427,9 +427,11 @@ def run_basket_totals(spark: SparkSession, base: str) -> DataFrame:
     return basket_totals(s.cart, s.articles)
 
 
-def run_checkout_batch(spark: SparkSession, base: str) -> DataFrame:
-    s = Shop(spark, base)
-    return checkout_batch(s.cart, s.articles)
+def run_checkout_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes orders, lines, reduced stock, remaining carts and the decision on every basket."""
+    s, path = Shop(spark, base), output_folder(spark, out)
+    write_checkout(s.cart, s.articles, path)
+    return stored(checkout_batch(s.cart, s.articles), "baskets", path)
 
 
 def run_stock_after_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -437,13 +439,16 @@ def run_stock_after_orders(spark: SparkSession, base: str) -> DataFrame:
     return stock_after_orders(s.articles, s.order_items)
 
 
-def run_recompute_order_totals(spark: SparkSession, base: str) -> DataFrame:
+def run_recompute_order_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     s = Shop(spark, base)
-    return recompute_order_totals(s.shop_orders, s.order_items)
+    return stored(recompute_order_totals(s.shop_orders, s.order_items), "order_totals", out)
 
 
-def run_orders_from_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return orders_from_transactions(Shop(spark, base).transactions)
+def run_orders_from_transactions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes order headers with ids and their lines; returns the headers."""
+    path = output_folder(spark, out)
+    write_order_tables(Shop(spark, base).transactions, path)
+    return spark.read.parquet(f"{path}/orders").drop("order_id")
 
 
 def run_approx_daily_reach(spark: SparkSession, base: str) -> DataFrame:

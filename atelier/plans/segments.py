@@ -23,7 +23,7 @@ from atelier.plans.sales import top_n_global
 from atelier.sources.conformed import (EVENTS_SQL, LATEST_ARTICLES_SQL, TX_SQL, canon_sql, latest_articles, unique_events,
                                        unique_transactions)
 from atelier.sources.tables import Shop, read_optional
-from atelier.sources.writers import stored
+from atelier.sources.writers import output_folder, stored
 
 SEG_AS_OF = "2025-01-01"
 FEATURES = ["recency_days", "frequency", "monetary", "cat_top1", "cat_top2", "cat_top3", "total_events",
@@ -335,10 +335,11 @@ def run_pca_projection(spark: SparkSession, base: str) -> DataFrame:
     return pca_projection(_standardized(*_tables(spark, base)))
 
 
-def run_customer_segmentation(spark: SparkSession, base: str) -> DataFrame:
-    tabs = _tables(spark, base)
-    segs, _, _ = customer_segments(_standardized(*tabs), segmentation_features(*tabs))
-    return segs
+def run_customer_segmentation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replaces the segment table, the stored mixture and the segment profiles."""
+    tabs, path = _tables(spark, base), output_folder(spark, out)
+    write_segmentation(*customer_segments(_standardized(*tabs), segmentation_features(*tabs)), path)
+    return spark.read.parquet(f"{path}/customer_segments")
 
 
 # ---------------------------------------------------------------- segment pages

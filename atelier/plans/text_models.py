@@ -21,6 +21,7 @@ from atelier.plans.quality import stratified_split
 from atelier.plans.reviews import norm_label, reviews_enriched
 from atelier.sources.conformed import latest_articles
 from atelier.sources.tables import Shop
+from atelier.sources.writers import output_folder
 
 NORMALIZER = 15.0
 
@@ -356,7 +357,13 @@ run_category_complaints = _run(category_complaints, "reviews", "articles")
 run_category_keywords = _run(category_keywords, "reviews", "articles")
 run_topic_model = _run(topic_model, "reviews")
 run_product_topics = _run(product_topics, "reviews")
-run_sentiment_classifiers = _run(sentiment_classifiers, "reviews")
+
+
+def run_sentiment_classifiers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Stores the fitted models and their predictions for the test part; returns their scores."""
+    return sentiment_classifiers(Shop(spark, base).reviews, out_dir=output_folder(spark, out))
+
+
 run_detect_language = _run(detect_language, "reviews")
 run_sentiment_vote = _run(sentiment_vote, "reviews")
 run_review_text_preprocessing = _run(review_text_preprocessing, "reviews")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from atelier.operators.ranking import global_row_number
 from atelier.operators.series import gap_fill, index_series, observed_daily
 from atelier.sources.conformed import LATEST_ARTICLES_SQL, TX_SQL, latest_articles, unique_transactions
+from atelier.sources.files import write_report
 from atelier.sources.tables import Shop
-from atelier.sources.writers import stored
+from atelier.sources.writers import output_folder, stored
 
 HORIZON = 30
 
@@ -341,7 +342,6 @@ def _run(fn, *tables):
     return runner
 
 
-run_daily_sales_dataset = _run(daily_sales_dataset, "transactions", "articles")
 run_daily_category_sales = _run(daily_category_sales, "transactions", "articles")
 run_weekly_sales = _run(weekly_sales, "transactions")
 run_gap_fill_daily = _run(gap_fill_daily, "transactions")
@@ -357,7 +357,19 @@ run_demand_risk_level = _run(demand_risk_level, "transactions")
 run_resample_totals = _run(resample_totals, "transactions")
 run_forecast_backtest = _run(forecast_backtest, "transactions")
 run_forecast_metrics = _run(forecast_metrics, "transactions")
-run_recursive_forecast = _run(recursive_forecast, "transactions")
+
+
+def run_daily_sales_dataset(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    s = Shop(spark, base)
+    return stored(daily_sales_dataset(s.transactions, s.articles), "daily_sales", out, ["year", "month"])
+
+
+def run_recursive_forecast(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the forecasts as a table and as forecast files."""
+    path = output_folder(spark, out)
+    forecasts = stored(recursive_forecast(Shop(spark, base).transactions), "article_forecasts", path)
+    write_report(forecasts.select("date", "predicted_sales", "article_id"), f"{path}/article_forecast_files")
+    return forecasts
 
 
 def run_sales_profile(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from atelier.operators.knn import approx_top_k, exact_top_k
 from atelier.operators.ranking import top_n_per_group
 from atelier.operators.tfidf import tfidf
 from atelier.sources.tables import Shop
+from atelier.sources.writers import stored
 
 
 def embedding_neighbors(vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -63,8 +64,8 @@ def run_approx_embedding_neighbors(spark: SparkSession, base: str) -> DataFrame:
     return approx_embedding_neighbors(Shop(spark, base).review_vectors)
 
 
-def run_product_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    return product_embeddings(Shop(spark, base).review_vectors)
+def run_product_embeddings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return stored(product_embeddings(Shop(spark, base).review_vectors), "product_embeddings", out)
 
 
 def run_embedding_topics(spark: SparkSession, base: str) -> DataFrame:

@@ -41,9 +41,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def output_folder(spark: SparkSession, out: str | None = None) -> str:
+    """``out``, or a fresh folder inside the session's shared one for a run that names none."""
+    return (out or workspace(spark, "tables")).rstrip("/")
+
+
 def stored(df: DataFrame, name: str, out: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table ``name`` below ``out`` and return it as read back. Without
-    ``out`` the table goes to a fresh folder inside the session's shared one."""
-    path = f"{(out or workspace(df.sparkSession, 'tables')).rstrip('/')}/{name}"
+    """Replace the table ``name`` below the output folder and return it as read back."""
+    path = f"{output_folder(df.sparkSession, out)}/{name}"
     replace_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
