@@ -43,6 +43,9 @@ STRETCH = r"(?:[^\p{L}\p{N}_]*+[\p{L}\p{N}_]++){1,16}+"
 MIN_TEXTS = 3
 # Up to so many terms are sent to every task, so that no other word is shuffled.
 BROADCAST_TERMS = 200_000
+# Hash buckets that tell which texts may have copies: a million rows at most.
+COPY_BUCKETS = 1 << 20
+RUN_STRETCHES = 64
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.8
 MARKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
@@ -130,6 +133,26 @@ def _to_join(terms: DataFrame) -> DataFrame:
     return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
 
 
+def _texts_by_term(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In how many different texts each wanted term occurs.
+
+    Texts without copies are counted where they are read. Only those that may have
+    copies, told by a bounded table of hash buckets, are compared by version."""
+    bucket = F.pmod(F.col("version"), F.lit(COPY_BUCKETS)).alias("bucket")
+    copied = (texts.groupBy("version").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(bucket).distinct())
+    copied = F.broadcast(saved(copied, "copied-texts"))
+    placed = texts.withColumn("bucket", bucket)
+
+    def terms(of: DataFrame) -> DataFrame:
+        return (of.select("version", F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term"))
+                .join(wanted, "term"))
+
+    several = terms(placed.join(copied, "bucket", "left_semi")).distinct()
+    single = terms(placed.join(copied, "bucket", "left_anti"))
+    counts = [of.groupBy("term").agg(F.count(F.lit(1)).alias("n")) for of in (single, several)]
+    return counts[0].unionByName(counts[1]).groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, min_texts: int = MIN_TEXTS,
                     limit: float = GENERALISE_FROM) -> DataFrame:
     """Terms above the limit, with the largest share of information that they reveal
@@ -138,9 +161,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, min_texts: int = MIN_TEXT
     total = float(texts.select("version").distinct().count())
     together = saved(_words_together(texts, found, total, min_texts, limit), "term-pairs")
     wanted = saved(together.select("term").distinct(), "possible-terms")
-    spoken = (texts.select("version", F.explode(_words(F.col("text"))).alias("word"))
-              .select("version", F.lower("word").alias("term")).join(_to_join(wanted), "term")
-              .distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    spoken = _texts_by_term(texts, _to_join(wanted))
     revealed = F.try_divide(F.log2(F.col("n_both") * F.lit(total) / (F.col("n_term") * F.col("n_entity"))),
                             F.log2(F.lit(total) / F.col("n_entity")))
     return saved(together.join(spoken, "term").withColumn("revealed", revealed).where(F.col("revealed") >= limit)
@@ -149,22 +170,28 @@ def revealing_terms(docs: DataFrame, found: DataFrame, min_texts: int = MIN_TEXT
 
 def _term_spans(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """Every occurrence of a revealing term: doc_id, version, start, end, kind and revealed."""
-    # Stretches of a text follow each other without gaps. Places are added up over the
-    # stretches and then within each, so the work grows with the text's length only.
-    stretches = F.transform(F.regexp_extract_all("text", F.lit(STRETCH), F.lit(0)), lambda part, i: F.struct(
-        i.alias("i"), F.length(part).alias("n"), F.regexp_extract_all(part, F.lit(STEP), F.lit(1)).alias("words"),
-        F.transform(F.regexp_extract_all(part, F.lit(STEP), F.lit(0)), F.length).alias("steps")))
-    in_order = Window.partitionBy("doc_id", "version").orderBy("i")
-    placed = (docs.select("doc_id", _version(F.col("text")).alias("version"), "text")
-              .dropDuplicates(["doc_id", "version"]).select("doc_id", "version", F.inline(stretches))
-              .withColumn("at", F.sum("n").over(in_order) - F.col("n")))
+    # Stretches of a text follow each other without gaps. Their lengths are added up by runs of
+    # stretches first, so the work grows with the text's length and no text leaves its row.
+    def total(lengths: Column, start: Column, count: Column) -> Column:
+        return F.aggregate(F.slice(lengths, (start + 1).cast("int"), count.cast("int")), F.lit(0), lambda a, b: a + b)
+
+    run = F.lit(RUN_STRETCHES)
+    cut = (docs.select("doc_id", _version(F.col("text")).alias("version"),
+                       F.regexp_extract_all("text", F.lit(STRETCH), F.lit(0)).alias("parts")).where(F.size("parts") > 0)
+           .withColumn("lengths", F.transform("parts", F.length))
+           .withColumn("runs", F.transform(F.sequence(F.lit(0), F.floor((F.size("parts") - 1) / run).cast("int")),
+                                           lambda r: total(F.col("lengths"), r * run, run))))
+    placed = cut.select("doc_id", "version", F.inline(F.transform("parts", lambda part, i: F.struct(
+        (total(F.col("runs"), F.lit(0), F.floor(i / run)) + total(F.col("lengths"), i - i % run, i % run)).alias("at"),
+        F.regexp_extract_all(part, F.lit(STEP), F.lit(1)).alias("words"),
+        F.transform(F.regexp_extract_all(part, F.lit(STEP), F.lit(0)), F.length).alias("steps")))))
     words = F.transform("words", lambda word, i: F.struct(
         F.lower(word).alias("term"), F.length(word).alias("length"),
         F.aggregate(F.slice("steps", F.lit(1), i + 1), F.lit(0), lambda a, b: a + b).alias("to")))
     return (placed.select("doc_id", "version", "at", F.inline(words)).join(_to_join(weights), "term")
             .withColumn("end", F.col("at") + F.col("to"))
             .select("doc_id", "version", (F.col("end") - F.col("length")).alias("start"), "end",
-                    F.lit("term").alias("kind"), "revealed"))
+                    F.lit("term").alias("kind"), "revealed").distinct())
 
 
 def private_spans(docs: DataFrame, min_texts: int = MIN_TEXTS, limit: float = GENERALISE_FROM) -> DataFrame:
