@@ -19,7 +19,7 @@ suffixes next to a repeated name go into the second sort, where neighbours are
 compared over the full length. Names are hashes: 32 bits and the
 bucket for blocks, where a clash costs time only, and 64 bits for chunks and full runs.
 
-Names travel as packed arrays, one row per slice of text and bucket, and buckets
+Texts and parts of texts travel compressed, one by one. Names travel as packed arrays, one row per slice of text and bucket, and buckets
 are even whatever repeats. Equal texts take part once: for all but the smallest
 id, the whole text is a repeat.
 
@@ -35,6 +35,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,24 @@ NAMES_SCHEMA = "bucket int, slice long, names binary, places binary, owners bina
 _NAMES = [f.split()[0] for f in NAMES_SCHEMA.split(", ")]
 
 
+def _shrunk(texts: list[bytes]) -> pa.Array:
+    """Each text compressed for itself; Spark's own codec hardly shrinks prose."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts), pa.binary())
+
+
+def _plain(column: pa.Array) -> pa.Array:
+    """Texts as they are read from the table, or what `_shrunk` made of them."""
+    if not pa.types.is_binary(column.type):
+        return column
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()), pa.large_binary())
+
+
+def _shrunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [t.encode("utf-8", "surrogatepass") if t else b"" for t in batch.column(3).to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], _shrunk(texts)], ["row", "owner", "version", "text"])
+
+
 def _hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """64-bit hashes of data[at:at + size] for every start; size is at least 8."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -112,7 +131,7 @@ def _names_of(n_buckets: int, width: str, find: Callable[[Slice], tuple[np.ndarr
         slice_no = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, owners = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for part in text_slices(batch.column(2)):
+            for part in text_slices(_plain(batch.column(2))):
                 rows = slice(part.first, part.first + part.rows)
                 at, names = find(part)
                 yield _packed(part, slice_no, ids[rows], at, names, n_buckets, width, owners[rows] if owned else None)
@@ -164,7 +183,7 @@ def _parts(ranges: Callable[[Slice, pa.Array], tuple[np.ndarray, np.ndarray]]):
         done = TaskContext.get().partitionId() << 33
         for batch in batches:
             ids, owners, starts = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            for part in text_slices(batch.column(3)):
+            for part in text_slices(_plain(batch.column(3))):
                 first, last = ranges(part, batch.column(4))
                 if not len(first):
                     continue
@@ -175,7 +194,7 @@ def _parts(ranges: Callable[[Slice, pa.Array], tuple[np.ndarray, np.ndarray]]):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(done, done + len(first))), pa.array(ids[row]), pa.array(owners[row]),
                      pa.array(starts[row] + first - part.bounds[text]),
-                     pa.array([part.data[a:b].tobytes() for a, b in zip(first, last)], pa.binary())],
+                     _shrunk([part.data[a:b].tobytes() for a, b in zip(first, last)])],
                     ["part", "row", "owner", "start", "piece"])
                 done += len(first)
     return cut
@@ -265,7 +284,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of (version, text, chunks, runs) without the covered bytes."""
     for batch in batches:
         rows = []
-        for part in text_slices(batch.column(1)):
+        for part in text_slices(_plain(batch.column(1))):
             start, end = _chunks(part)
             held = np.isin(start, _in_slice(part, batch.column(2)))
             change = np.zeros(len(part.data) + 1, np.int64)
@@ -305,9 +324,11 @@ def texts_without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     def names(of: DataFrame, width: str, find, owned: bool) -> DataFrame:
         return of.mapInArrow(_names_of(n_buckets, width, find, owned), NAMES_SCHEMA)
 
+    moved = texts.select("row", "owner", "version", "text").mapInArrow(
+        _shrunk_texts, "row long, owner long, version long, text binary")
     chunks = saved(_sorted_places(names(texts.select("row", "owner", "text"), "<u8", _chunk_names, True), "<u8",
                                   _held_earlier).dropDuplicates(["row"]), "held-chunks")
-    unsettled = saved(texts.join(chunks, "row", "left")
+    unsettled = saved(moved.join(chunks, "row", "left")
                       .select("row", "owner", F.lit(0).cast("long").alias("start"), "text", "places")
                       .mapInArrow(_parts(_unsettled), PARTS_SCHEMA), "unsettled")
     blocks = _sorted_places(names(unsettled.select("part", "owner", "piece"), "<u4", _block_names, False), "<u4", _repeated)
@@ -319,7 +340,7 @@ def texts_without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Copies of a whole text need no cutting: their owner's smaller id settles them.
     first = owners.join(texts.select("version", "owner", "row"), ["version", "owner"]).select("row").distinct()
     found = first.join(chunks.withColumnRenamed("places", "chunks").join(runs, "row", "full"), "row")
-    cut = (texts.join(found, "row").select("version", "text", "chunks", "runs")
+    cut = (moved.join(found, "row").select("version", "text", "chunks", "runs")
            .mapInArrow(_cut, "version long, n_removed long, n_spans long, kept binary"))
     return owners, cut
 
