@@ -16,8 +16,9 @@ takes both to covered offsets. So if two runs of 50 bytes are equal, then two
 covered blocks of 30 bytes within them are equal too. First the covered blocks are
 named and sorted; blocks whose name occurs once cannot be part of a repeat. Only
 suffixes next to a repeated name go into the second sort, where neighbours are
-compared over the full length. Names are hashes: 32 bits and the
-bucket for blocks, where a clash costs time only, and 64 bits for chunks and full runs.
+compared over the full length. Names are hashes. What travels are 24 bits for blocks, where
+a clash costs time only, 56 for full runs and 64 for chunks; the bucket, dealt by other bits,
+tells the rest, and buckets become more as the corpus grows.
 
 Texts and parts of texts travel compressed, one by one. Names travel as packed arrays, one row per slice of text and bucket, and buckets
 are even whatever repeats. Equal texts take part once: for all but the smallest
@@ -73,6 +74,17 @@ def _shrunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], _shrunk(texts)], ["row", "owner", "version", "text"])
 
 
+def _name_bytes(names: np.ndarray, width: int) -> bytes:
+    """The low bytes of 64-bit names. A name's bucket tells more bits of it."""
+    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _names_from(values: list, width: int) -> np.ndarray:
+    size = 4 if width <= 4 else 8
+    found = np.concatenate([np.frombuffer(v.as_buffer(), np.uint8) for v in values]).reshape(-1, width)
+    return np.pad(found, ((0, 0), (0, size - width))).view(f"<u{size}").ravel()
+
+
 def _hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """64-bit hashes of data[at:at + size] for every start; size is at least 8."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -106,12 +118,12 @@ def _chunks(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(part: Slice, slice_no: int, texts: np.ndarray, at: np.ndarray, names: np.ndarray, n_buckets: int,
-            width: str, owners: np.ndarray | None = None) -> pa.RecordBatch:
+            width: int, owners: np.ndarray | None = None) -> pa.RecordBatch:
     """One row per bucket with the names and places of a slice, and one with its texts."""
     bucket = ((names >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-    short, rows = names.astype(width), []
+    rows = []
     row_of = np.searchsorted(part.bounds, at, side="right") - 1 if owners is not None else None
     for b in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[b] : cuts[b + 1]]
@@ -119,13 +131,13 @@ def _packed(part: Slice, slice_no: int, texts: np.ndarray, at: np.ndarray, names
         if owners is not None:
             docs, n = np.unique(row_of[own], return_counts=True)
             who, count = owners[docs].tobytes(), n.astype("<u4").tobytes()
-        rows.append((int(b), slice_no, short[own].tobytes(), _squeezed(at[own]), who, count, None, None))
+        rows.append((int(b), slice_no, _name_bytes(names[own], width), _squeezed(at[own]), who, count, None, None))
     rows.append((slice_no % n_buckets, slice_no, None, None, None, None, texts.tobytes(), part.bounds.tobytes()))
     return pa.RecordBatch.from_arrays(
         [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 6))], _NAMES)
 
 
-def _names_of(n_buckets: int, width: str, find: Callable[[Slice], tuple[np.ndarray, np.ndarray]], owned: bool):
+def _names_of(n_buckets: int, width: int, find: Callable[[Slice], tuple[np.ndarray, np.ndarray]], owned: bool):
     """Names of the places that `find` gives for the texts of (row, owner, text)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slice_no = TaskContext.get().partitionId() << 32
@@ -217,14 +229,14 @@ def _numbers(values: list, kind: str) -> np.ndarray:
     return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in values])
 
 
-def _compare(width: str, chosen: Callable[[np.ndarray, np.ndarray | None], np.ndarray]):
+def _compare(width: int, chosen: Callable[[np.ndarray, np.ndarray | None], np.ndarray]):
     """Per bucket: keep the places whose name is chosen; rows with texts pass through."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 0):
             out = [(r[1].as_py(), None, r[6].as_py(), r[7].as_py()) for r in group if r[6].is_valid]
             group = [r for r in group if r[2].is_valid]
             if group:
-                names, owners = _numbers([r[2] for r in group], width), None
+                names, owners = _names_from([r[2] for r in group], width), None
                 if group[0][4].is_valid:
                     owners = np.repeat(_numbers([r[4] for r in group], "<i8"), _numbers([r[5] for r in group], "<u4"))
                 hit, at = chosen(names, owners), 0
@@ -258,7 +270,7 @@ def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row", "places"])
 
 
-def _sorted_places(names: DataFrame, width: str, chosen) -> DataFrame:
+def _sorted_places(names: DataFrame, width: int, chosen) -> DataFrame:
     """(row, places) of the chosen names."""
     kept = names.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _compare(width, chosen), "slice long, places binary, texts binary, bounds binary")
@@ -321,20 +333,20 @@ def texts_without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     owners = saved(texts.groupBy("version").agg(F.min("owner").alias("owner")), "text-owners")
     n_buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def names(of: DataFrame, width: str, find, owned: bool) -> DataFrame:
+    def names(of: DataFrame, width: int, find, owned: bool) -> DataFrame:
         return of.mapInArrow(_names_of(n_buckets, width, find, owned), NAMES_SCHEMA)
 
     moved = texts.select("row", "owner", "version", "text").mapInArrow(
         _shrunk_texts, "row long, owner long, version long, text binary")
-    chunks = saved(_sorted_places(names(texts.select("row", "owner", "text"), "<u8", _chunk_names, True), "<u8",
+    chunks = saved(_sorted_places(names(texts.select("row", "owner", "text"), 8, _chunk_names, True), 8,
                                   _held_earlier).dropDuplicates(["row"]), "held-chunks")
     unsettled = saved(moved.join(chunks, "row", "left")
                       .select("row", "owner", F.lit(0).cast("long").alias("start"), "text", "places")
                       .mapInArrow(_parts(_unsettled), PARTS_SCHEMA), "unsettled")
-    blocks = _sorted_places(names(unsettled.select("part", "owner", "piece"), "<u4", _block_names, False), "<u4", _repeated)
+    blocks = _sorted_places(names(unsettled.select("part", "owner", "piece"), 3, _block_names, False), 3, _repeated)
     near = saved(unsettled.join(blocks.withColumnRenamed("row", "part"), "part")
                  .select("row", "owner", "start", "piece", "places").mapInArrow(_parts(_near_blocks), PARTS_SCHEMA), "near")
-    starts = _sorted_places(names(near.select("part", "owner", "piece"), "<u8", _run_names, True), "<u8", _held_earlier)
+    starts = _sorted_places(names(near.select("part", "owner", "piece"), 7, _run_names, True), 7, _held_earlier)
     runs = (near.select("part", "row", "start").join(starts.withColumnRenamed("row", "part"), "part")
             .groupBy("row").agg(F.collect_list(F.struct("start", "places")).alias("runs")))
     # Copies of a whole text need no cutting: their owner's smaller id settles them.
