@@ -8,10 +8,10 @@ partial-then-final window limit merges the per-block winners. Work is
 quadratic by nature; the approximate variant is the one to use on very
 large tables.
 
-``approx_top_k`` uses random-hyperplane signatures: vectors that share a
-band of signature bits in any of several tables become candidates, and the
-candidates are scored exactly. The number of bits adapts to the table size
-so that buckets hold a few hundred vectors.
+``approx_top_k`` divides the vectors into cells around centres and compares each
+vector with the cells whose centres are nearest to it. Centres are learned from a
+bounded sample, on which the number of cells to search is measured as well: as many as
+it takes to find the wanted share of the true neighbours. Every row is indexed.
 """
 
 from __future__ import annotations
@@ -33,39 +33,63 @@ from atelier.operators.ranking import top_n_per_group
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Members compared at a time.
+TILE_MEMBERS = 4096
+#: Vectors from which cells are learned, and how many of them try the search.
+SAMPLE_ROWS, TRIED_QUERIES = 20_000, 500
+MAX_CELLS, LEARNING_STEPS = 1024, 8
+TARGET_RECALL = 0.95
+
 
 def _schema(id_type: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("id", id_type), T.StructField("other_id", id_type),
                          T.StructField("similarity", T.DoubleType()), T.StructField("common", T.DoubleType())])
 
 
-def _dense_sets(sets: pd.Series, width: int) -> np.ndarray:
-    """0/1 matrix from arrays of 1-based member ids (work proportional to members)."""
-    out = np.zeros((len(sets), width), dtype=np.float64)
-    for r, members in enumerate(sets.to_numpy()):
-        out[r, np.asarray(members, dtype=np.int64) - 1] = 1.0
-    return out
+def _members(sets: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Member ids in order, and the row that each belongs to."""
+    flat = np.concatenate([np.asarray(m, dtype=np.int64) for m in sets])
+    order = np.argsort(flat, kind="stable")
+    return flat[order], np.repeat(np.arange(len(sets)), sets.map(len))[order]
+
+
+def _common_counts(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Number of common members of every pair of sets. Only members found on both sides
+    count, a tile of them at a time, so memory does not grow with the number of ids."""
+    (ma, ra), (mb, rb) = _members(a), _members(b)
+    shared = np.intersect1d(ma, mb)
+    counts = np.zeros((len(a), len(b)), np.float32)
 
+    def tile(members: np.ndarray, rows: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+        low, high = np.searchsorted(members, ids[0]), np.searchsorted(members, ids[-1], side="right")
+        at = np.searchsorted(ids, members[low:high])
+        held = ids[at] == members[low:high]
+        out = np.zeros((n, len(ids)), np.float32)
+        out[rows[low:high][held], at[held]] = 1
+        return out
 
-def _block_top_k(k: int, binary: bool = False, width: int = 0):
+    for at in range(0, len(shared), TILE_MEMBERS):
+        ids = shared[at : at + TILE_MEMBERS]
+        counts += tile(ma, ra, ids, len(a)) @ tile(mb, rb, ids, len(b)).T
+    return counts.astype(np.float64)
+
+
+def _block_top_k(k: int, binary: bool = False):
     """Per query row of the block, its best ``k`` corpus rows. With ``binary`` each
-    row is a set of 1-based member ids below ``width`` and the similarity is
+    row is a set of member ids, only pairs with common members count, and the similarity is
     |A ∩ B| / sqrt(|A| * |B|) computed in exactly that form."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_role"] == 0]
         c = pdf[pdf["_role"] == 1]
         if q.empty or c.empty:
             return pd.DataFrame({"id": [], "other_id": [], "similarity": [], "common": []})
-        if binary:
-            qv, cv = _dense_sets(q["_v"], width), _dense_sets(c["_v"], width)
-        else:
+        if not binary:
             qv = np.vstack(q["_v"].to_numpy()).astype(np.float64)
             cv = np.vstack(c["_v"].to_numpy()).astype(np.float64)
-        dots = None
         if binary:
-            denom = np.sqrt(np.outer(qv.sum(1), cv.sum(1)))
+            denom = np.sqrt(np.outer(q["_v"].map(len), c["_v"].map(len)))
             denom[denom == 0] = np.inf
-            dots = qv @ cv.T
+            dots = _common_counts(q["_v"], c["_v"])
             sims = dots / denom
         else:
             qn = np.linalg.norm(qv, axis=1, keepdims=True)
@@ -76,24 +100,22 @@ def _block_top_k(k: int, binary: bool = False, width: int = 0):
         qid = q["_id"].to_numpy()
         cid = c["_id"].to_numpy()
         sims[qid[:, None] == cid[None, :]] = -np.inf
-        kk = min(k, sims.shape[1])
-        out_q, out_c, out_s, out_d = [], [], [], []
-        for i in range(sims.shape[0]):
-            row = sims[i]
-            # candidates: the kk best by similarity, ties by id ascending
-            order = np.lexsort((cid, -row))[:kk]
-            for j in order:
-                if np.isfinite(row[j]):
-                    out_q.append(qid[i])
-                    out_c.append(cid[j])
-                    out_s.append(float(row[j]))
-                    out_d.append(float(dots[i, j]) if dots is not None else None)
-        return pd.DataFrame({"id": out_q, "other_id": out_c, "similarity": out_s, "common": out_d})
+        keep = min(k, sims.shape[1])
+        least = np.partition(sims, -keep, axis=1)[:, -keep]
+        chosen = (sims >= least[:, None]) & (sims > (0 if binary else -np.inf))
+        row, col = np.nonzero(chosen)
+        # Best first, ties by id; equal similarities at the limit may be too many.
+        order = np.lexsort((np.unique(cid, return_inverse=True)[1][col], -sims[row, col], row))
+        row, col = row[order], col[order]
+        order = np.arange(len(row)) - np.searchsorted(row, row) < keep
+        row, col = row[order], col[order]
+        return pd.DataFrame({"id": qid[row], "other_id": cid[col], "similarity": sims[row, col],
+                             "common": dots[row, col] if binary else None})
     return fn
 
 
 def exact_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_rows: int = 4096,
-                queries: DataFrame | None = None, binary: bool = False, width: int = 0) -> DataFrame:
+                queries: DataFrame | None = None, binary: bool = False) -> DataFrame:
     """(id, rank, other_id, similarity): the ``k`` most cosine-similar other rows.
 
     ``queries`` (same columns) limits the rows searched for; the corpus is ``df``.
@@ -110,62 +132,87 @@ def exact_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_row
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     queries = qbase.select("_id", "_v", F.col("_b").alias("_qb"), every.alias("_cb"), F.lit(0).alias("_role"))
     corpus = base.select("_id", "_v", every.alias("_qb"), F.col("_b").alias("_cb"), F.lit(1).alias("_role"))
-    partial = queries.unionByName(corpus).groupBy("_qb", "_cb").applyInPandas(_block_top_k(k, binary, width),
+    partial = queries.unionByName(corpus).groupBy("_qb", "_cb").applyInPandas(_block_top_k(k, binary),
                                                                               _schema(id_type))
     top = top_n_per_group(partial, ["id"], [F.col("similarity").desc(), F.col("other_id")], k)
     cols = [F.col("id").alias(id_col), F.col("rank").cast("int"), "other_id", "similarity"]
     return top.select(*cols, F.col("common").cast("long").alias("common")) if binary else top.select(*cols)
 
 
-def _hyperplanes(dim: int, bits: int, tables: int, seed: int) -> np.ndarray:
+def learn_cells(sample: np.ndarray, cells: int, k: int = 10, recall: float = TARGET_RECALL,
+                seed: int = 17) -> tuple[np.ndarray, int]:
+    """Centres of ``cells`` groups of directions, and how many of the nearest ones hold the
+    wanted share of the ``k`` true neighbours of sampled vectors."""
     rng = np.random.default_rng(seed)
-    return rng.standard_normal((tables, bits, dim))
-
-
-def approx_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, bucket_rows: int = 256,
-                 tables: int = 8, seed: int = 17) -> DataFrame:
-    """Approximate top-``k`` cosine neighbours (exact scores for found candidates)."""
-    spark = df.sparkSession
-    n = df.count()
-    first = df.select(F.size(vec_col)).first()
-    dim = int(first[0]) if first else 0
-    bits = max(0, int(math.floor(math.log2(max(1, n / bucket_rows)))))
-    id_type = df.schema[id_col].dataType
-    if bits == 0 or dim == 0:
-        return exact_top_k(df, id_col, vec_col, k)
-    planes = spark.sparkContext.broadcast(_hyperplanes(dim, bits, tables, seed))
-
-    def signatures(it):
-        p = planes.value
-        weights = (1 << np.arange(p.shape[1])).astype(np.int64)
-        for pdf in it:
-            v = np.vstack(pdf["_v"].to_numpy()).astype(np.float64)
-            rows = []
-            for t in range(p.shape[0]):
-                code = ((v @ p[t].T) > 0).astype(np.int64) @ weights
-                rows.append(pd.DataFrame({"_id": pdf["_id"].to_numpy(), "_v": pdf["_v"],
-                                          "_bucket": t * (1 << p.shape[1]) + code}))
-            yield pd.concat(rows, ignore_index=True)
+    unit = _unit(sample)
+    centres = unit[rng.choice(len(unit), min(cells, len(unit)), replace=False)]
+    for _ in range(LEARNING_STEPS):
+        home = (unit @ centres.T).argmax(1)
+        order = np.argsort(home, kind="stable")
+        used, first = np.unique(home[order], return_index=True)
+        centres = centres.copy()
+        centres[used] = _unit(np.add.reduceat(unit[order], first, axis=0))
+    home = (unit @ centres.T).argmax(1)
+    asked = rng.choice(len(unit), min(TRIED_QUERIES, len(unit)), replace=False)
+    near = unit[asked] @ unit.T
+    near[np.arange(len(asked)), asked] = -np.inf
+    k = min(k, len(unit) - 1)
+    if k < 1:
+        return centres, 1
+    found = home[np.argpartition(-near, k - 1, axis=1)[:, :k]]
+    place = np.argsort(np.argsort(-(unit[asked] @ centres.T), axis=1), axis=1)
+    places = np.sort(np.take_along_axis(place, found, 1).ravel())
+    return centres, int(places[min(len(places) - 1, int(np.ceil(recall * len(places))) - 1)]) + 1
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    length = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return (vectors / np.where(length == 0, 1, length)).astype(np.float32)
+
+
+def approx_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_rows: int = 2048,
+                 recall: float = TARGET_RECALL) -> DataFrame:
+    """Approximate top-``k`` cosine neighbours, with exact scores of the pairs found. Each
+    vector searches enough cells to find ``k`` others, if there are that many."""
+    id_type, vec_type = df.schema[id_col].dataType, df.schema[vec_col].dataType
     base = df.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_v"))
-    sig_schema = T.StructType([T.StructField("_id", id_type),
-                               T.StructField("_v", df.schema[vec_col].dataType),
-                               T.StructField("_bucket", T.LongType())])
-    sig = base.mapInPandas(signatures, sig_schema)
-    cand = sig.select("_id", "_v", F.col("_bucket").alias("_qb"), F.col("_bucket").alias("_cb"),
-                      F.lit(0).alias("_role")).unionByName(
-        sig.select("_id", "_v", F.col("_bucket").alias("_qb"), F.col("_bucket").alias("_cb"),
-                   F.lit(1).alias("_role")))
-    partial = cand.groupBy("_qb", "_cb").applyInPandas(_block_top_k(k), _schema(id_type)) \
-        .drop("common").dropDuplicates(["id", "other_id"])
-    top = top_n_per_group(partial, ["id"], [F.col("similarity").desc(), F.col("other_id")], k) \
-        .checkpoint()
-    # Rows whose buckets held too few candidates are searched exactly.
-    want = min(k, n - 1)
-    found = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-    short = df.join(found.where(F.col("_n") >= want).select(F.col("id").alias(id_col)), id_col, "left_anti")
-    fixed = exact_top_k(df, id_col, vec_col, k, queries=short) \
-        .withColumnRenamed(id_col, "id")
-    kept = top.join(short.select(F.col(id_col).alias("id")), "id", "left_anti")
-    out = kept.select("id", "rank", "other_id", "similarity").unionByName(
-        fixed.select("id", "rank", "other_id", "similarity"))
-    return out.select(F.col("id").alias(id_col), F.col("rank").cast("int"), "other_id", "similarity")
+    sample = base.orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_ROWS).select("_v").toPandas()["_v"]
+    if sample.empty:
+        return df.sparkSession.createDataFrame([], _schema(id_type)).select(
+            F.col("id").alias(id_col), F.lit(1).alias("rank"), "other_id", "similarity")
+    cells = int(np.clip(np.sqrt(df.count()), 1, MAX_CELLS))
+    centres, probes = learn_cells(np.vstack(sample.to_numpy()), cells, k, recall)
+
+    def place(frames):
+        for pdf in frames:
+            pdf["_home"] = (_unit(np.vstack(pdf["_v"].to_numpy())) @ centres.T).argmax(1).astype(np.int32)
+            yield pdf
+
+    placed = base.mapInPandas(place, T.StructType([
+        T.StructField("_id", id_type), T.StructField("_v", vec_type), T.StructField("_home", T.IntegerType())])).checkpoint()
+    # One count for each cell: MAX_CELLS rows at most.
+    sizes = np.zeros(len(centres), np.int64)
+    for row in placed.groupBy("_home").count().collect():
+        sizes[row["_home"]] = row["count"]
+    blocks = np.maximum(1, -(-sizes // block_rows))
+
+    def search(frames):
+        for pdf in frames:
+            order = np.argsort(-(_unit(np.vstack(pdf["_v"].to_numpy())) @ centres.T), axis=1)
+            enough = (np.cumsum(sizes[order], axis=1) <= k).sum(1) + 1
+            pdf["_cells"] = [o[: max(probes, n)].astype(np.int32) for o, n in zip(order, enough)]
+            yield pdf[["_id", "_v", "_cells"]]
+
+    asking = placed.mapInPandas(search, T.StructType([
+        T.StructField("_id", id_type), T.StructField("_v", vec_type), T.StructField("_cells", T.ArrayType(T.IntegerType()))]))
+    # Large cells are cut into blocks, and what asks them into as many parts.
+    parts = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("_cell") + 1)
+    own = F.pmod(F.xxhash64("_id"), parts).cast("int")
+    every = F.explode(F.sequence(F.lit(0), parts - 1))
+    queries = (asking.select("_id", "_v", F.explode("_cells").alias("_cell"))
+               .select("_id", "_v", "_cell", own.alias("_qb"), every.alias("_cb"), F.lit(0).alias("_role")))
+    corpus = (placed.withColumnRenamed("_home", "_cell")
+              .select("_id", "_v", "_cell", every.alias("_qb"), own.alias("_cb"), F.lit(1).alias("_role")))
+    partial = queries.unionByName(corpus).groupBy("_cell", "_qb", "_cb").applyInPandas(_block_top_k(k), _schema(id_type))
+    top = top_n_per_group(partial, ["id"], [F.col("similarity").desc(), F.col("other_id")], k)
+    return top.select(F.col("id").alias(id_col), F.col("rank").cast("int"), "other_id", "similarity")

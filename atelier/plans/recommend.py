@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from atelier.functions.dates import ts_lit
 from atelier.functions.events import DEFAULT_STAGES
 from atelier.functions.pricing import shop_price
-from atelier.operators.cooccurrence import cosine_from_counts, cosine_on_ids, dense_ids_for
+from atelier.operators.cooccurrence import cosine_from_counts, dense_ids_for
 from atelier.operators.knn import exact_top_k
 from atelier.operators.ranking import global_row_number, top_n_per_group
 from atelier.operators.tfidf import dense_vectors, tfidf
@@ -155,25 +155,14 @@ def write_recommendations(recs: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- neighbourhoods
 
-#: Largest customer base for which articles are compared as dense 0/1 vectors.
-DENSE_GROUP_LIMIT = 20_000
-
-
-def set_neighbours(counts: DataFrame, row: str, col: str, k: int, dense_limit: int) -> DataFrame:
+def set_neighbours(counts: DataFrame, row: str, col: str, k: int) -> DataFrame:
     """(a, b, similarity, common): for every ``row`` id its ``k`` nearest other ids by
     |A ∩ B| / sqrt(|A| |B|) of their ``col`` sets, similarity above 0, ties by id.
 
-    Narrow sets are compared as dense 0/1 vectors with blocked matrix products
-    (no pair rows per shared member); past ``dense_limit`` columns the exact
-    salted pair count is used instead."""
-    width = counts.select(F.max(col)).first()[0] or 0
-    if width > dense_limit:
-        sims = cosine_on_ids(counts.select(F.col(col).alias("_g"), F.col(row).alias("_i")))
-        return top_n_per_group(sims.where(F.col("similarity") > 0), ["a"],
-                               [F.col("similarity").desc(), F.col("b")], k) \
-            .select("a", "b", "similarity", "common")
+    Blocks of sets are compared at once. A best-seller or a reseller is one member of
+    a set like any other, so neither makes pair rows."""
     sets = counts.groupBy(row).agg(F.collect_set(col).alias("members"))
-    top = exact_top_k(sets, row, "members", k, block_rows=2048, binary=True, width=int(width))
+    top = exact_top_k(sets, row, "members", k, block_rows=2048, binary=True)
     return top.where(F.col("similarity") > 0).select(F.col(row).alias("a"), F.col("other_id").alias("b"),
                                                      "similarity", "common")
 
@@ -181,7 +170,7 @@ def set_neighbours(counts: DataFrame, row: str, col: str, k: int, dense_limit: i
 def item_item_similarity(transactions: DataFrame, k: int = 20) -> DataFrame:
     """Top-``k`` articles by cosine similarity of buyer sets."""
     counts, users, items = indexed_counts(purchases(transactions))
-    top = set_neighbours(counts, "_i", "_u", k, DENSE_GROUP_LIMIT)
+    top = set_neighbours(counts, "_i", "_u", k)
     w = Window.partitionBy("a").orderBy(F.col("similarity").desc(), F.col("b"))
     ia = items.select(F.col("_i").alias("a"), "article_id")
     ib = items.select(F.col("_i").alias("b"), F.col("article_id").alias("other_id"))
@@ -207,7 +196,7 @@ def indexed_counts(tx: DataFrame):
 def item_based_from(tx: DataFrame, k: int = 12, neighbours: int = 20) -> DataFrame:
     """Item-based scores on integer ids; strings come back only for the final lists."""
     counts, users, items = indexed_counts(tx)
-    edges = set_neighbours(counts, "_i", "_u", neighbours, DENSE_GROUP_LIMIT) \
+    edges = set_neighbours(counts, "_i", "_u", neighbours) \
         .select(F.col("a").alias("_i"), F.col("b").alias("_c"), "similarity")
     scored = counts.join(edges, "_i").groupBy("_u", "_c") \
         .agg(F.sum(F.col("similarity") * F.col("w")).alias("score"))
@@ -223,16 +212,12 @@ def item_based_recommendations(transactions: DataFrame, k: int = 12) -> DataFram
     return item_based_from(purchases(transactions), k)
 
 
-#: Largest catalogue for which customers are compared as dense 0/1 vectors.
-DENSE_ITEM_LIMIT = 50_000
-
-
 def customer_neighbours(counts: DataFrame, neighbours: int = 20) -> DataFrame:
     """(_u, _v, similarity): each customer's nearest customers by the cosine of their
     article sets (similarity above 0, ties by id). Customer pairs meet through
     shared articles, and a best-seller bought by most customers would emit a
     quadratic number of pair rows; blocked 0/1 matrix products avoid that."""
-    return set_neighbours(counts, "_u", "_i", neighbours, DENSE_ITEM_LIMIT) \
+    return set_neighbours(counts, "_u", "_i", neighbours) \
         .select(F.col("a").alias("_u"), F.col("b").alias("_v"), "similarity")
 
 

@@ -23,7 +23,7 @@ def embedding_neighbors(vectors: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_embedding_neighbors(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """Approximate neighbours by random-hyperplane buckets, scored exactly."""
+    """Approximate neighbours from the cells nearest to each vector, scored exactly."""
     top = approx_top_k(vectors.select("review_id", "vector"), "review_id", "vector", k)
     return top.select("review_id", "rank", "other_id", "similarity")
 
