@@ -66,6 +66,10 @@ def clean_events(spark: SparkSession, base: str, ws: str) -> str:
     return out
 
 
+def clean_event_table(spark: SparkSession, ws: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["site_events"]).parquet(f"{ws}/events_clean")
+
+
 def clean_event_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["site_events"]).parquet(path)
 
@@ -122,6 +126,15 @@ def events_tumbling(clean: DataFrame, width: str = "1 hour", lateness: str = "1
         .select(ntz("w.start").alias("window_start"), ntz("w.end").alias("window_end"), "events")
 
 
+def with_open_windows(closed: DataFrame, events: DataFrame, width: str = "1 hour") -> DataFrame:
+    """The appended table of closed windows, and the windows after its end as they stand now,
+    counted from the few newest events."""
+    since = closed.select(F.max("window_end")).scalar()
+    newer = events.where(since.isNull() | (F.col("created_at") >= since))
+    open_now = newer.groupBy(F.window(event_time("created_at"), width).alias("w")).agg(F.count(F.lit(1)).alias("events"))
+    return closed.unionByName(open_now.select(ntz("w.start").alias("window_start"), ntz("w.end").alias("window_end"), "events"))
+
+
 DAY_CUSTOMER_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                                     T.StructField("customer_id", T.StringType()),
                                     T.StructField("events", T.LongType())])
@@ -165,45 +178,30 @@ SESSION_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType()),
                                T.StructField("events", T.LongType())])
 
 
-def _merge_intervals(intervals: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge (customer_id, session_start, last_event, events) intervals that lie within
-    ``gap_seconds`` of each other (gaps-and-islands over each customer's sessions)."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("customer_id").orderBy("session_start", "last_event")
-    reach = F.max(F.col("last_event") + F.expr(f"INTERVAL {gap_seconds} SECONDS")) \
-        .over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = intervals.withColumn("_new", F.when(reach.isNull() | (F.col("session_start") > reach), 1).otherwise(0))
-    flagged = flagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return flagged.groupBy("customer_id", "_island").agg(
-        F.min("session_start").alias("session_start"), F.max("last_event").alias("last_event"),
-        F.sum("events").cast("bigint").alias("events")).drop("_island")
+#: An event exactly this long after the last one still belongs to its session.
+SESSION_GAP = "30 minutes"
 
 
-def session_sink(path: str, gap_seconds: int = 1800):
-    """Sessionize each micro-batch on its own, then merge its sessions with the
-    stored sessions of the same customers: gap-based sessions of a union of events
-    are exactly the merged overlapping [first, last + gap] intervals of the parts,
-    so late and out-of-order events extend or join sessions correctly."""
-    from atelier.operators.sessions import sessionize as sessionize_batch
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ev = batch.where(F.col("customer_id").isNotNull())
-        s = sessionize_batch(ev, gap_seconds=gap_seconds)
-        new = s.groupBy("customer_id", "session_no").agg(
-            F.min("created_at").alias("session_start"), F.max("created_at").alias("last_event"),
-            F.count(F.lit(1)).alias("events")).drop("session_no")
-        current = read_latest(spark, path, SESSION_SCHEMA, before=batch_id)
-        stored = current.select("customer_id", "session_start",
-                                (F.col("session_end") - F.expr(f"INTERVAL {gap_seconds} SECONDS"))
-                                .cast("timestamp_ntz").alias("last_event"), "events")
-        touched = new.select("customer_id").distinct()
-        merged = _merge_intervals(stored.join(touched, "customer_id", "left_semi").unionByName(new), gap_seconds)
-        merged = merged.select("customer_id", "session_start",
-                               (F.col("last_event") + F.expr(f"INTERVAL {gap_seconds} SECONDS"))
-                               .cast("timestamp_ntz").alias("session_end"), "events")
-        write_version(current.join(touched, "customer_id", "left_anti").unionByName(merged), path, batch_id)
-    return sink
+def customer_sessions(events: DataFrame) -> DataFrame:
+    """Sessions of known customers closed by SESSION_GAP without an event, from a stream or a table."""
+    # Session windows end before their gap is over, so the gap is one microsecond longer.
+    window = F.session_window("_t", f"{SESSION_GAP} 1 microsecond").alias("w")
+    return (events.where(F.col("customer_id").isNotNull()).groupBy("customer_id", window).agg(F.count(F.lit(1)).alias("events"))
+            .select("customer_id", ntz("w.start").alias("session_start"), ntz(F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+                    "events"))
+
+
+def closed_sessions(clean: DataFrame, lateness: str = "4 days") -> DataFrame:
+    """Sessions that no event within the lateness allowance can change any more."""
+    return customer_sessions(clean.withColumn("_t", event_time("created_at")).withWatermark("_t", lateness))
+
+
+def with_open_sessions(closed: DataFrame, events: DataFrame) -> DataFrame:
+    """The appended table of closed sessions, and each customer's sessions after these as they stand now."""
+    last = closed.groupBy("customer_id").agg(F.max("session_end").alias("_last"))
+    newer = events.join(last, "customer_id", "left").where(F.col("_last").isNull() | (F.col("created_at") > F.col("_last")))
+    return closed.unionByName(customer_sessions(newer.withColumn("_t", event_time("created_at"))))
 
 
 def sum_merge(path: str, keys: list[str], schema: T.StructType, id_col: str | None = None):
@@ -300,26 +298,36 @@ STATUS_OUT = T.StructType([T.StructField("order_id", T.LongType()), T.StructFiel
 STATUS_STATE = T.StructType([T.StructField("status", T.StringType())])
 
 
+#: An order without news for so long, by order dates, is forgotten, so that state does not pile up.
+STATUS_MEMORY = "180 days"
+
+
 def _status_changes(key, frames, state):
-    """Per order: emit a change whenever the status differs from the stored one
-    (null-safe), then remember the newest status."""
-    prev = state.get[0] if state.exists else None
-    seen = state.exists
-    out = []
-    for pdf in frames:
-        for row in pdf.sort_values("order_date").itertuples(index=False):
-            status = row.payment_status
-            if not seen or not (prev == status or (pd.isna(prev) and pd.isna(status))):
-                out.append((key[0], None if pd.isna(prev) else prev, None if pd.isna(status) else status,
-                            row.order_date))
-            prev, seen = status, True
-    state.update((prev,))
-    yield pd.DataFrame(out, columns=["order_id", "old_status", "new_status", "changed_at"])
+    """Per order: a change whenever the status differs from the one before, spelling aside,
+    and the first status. A missing status is a status of its own."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(frames)).sort_values("order_date", kind="stable")
+    status = rows["payment_status"].astype(object).where(rows["payment_status"].notna(), None)
+    before = status.shift(1)
+    before.iloc[0] = state.get[0] if state.exists else None
+
+    def plain(values):
+        return values.map(lambda v: "" if pd.isna(v) else v.strip().lower())
+    changed = plain(status) != plain(before)
+    changed.iloc[0] |= not state.exists
+    state.update((status.iloc[-1],))
+    # The watermark stays STATUS_MEMORY behind the newest order.
+    state.setTimeoutTimestamp(int(rows["order_date"].iloc[-1].timestamp() * 1000) + 1)
+    yield pd.DataFrame({"order_id": key[0], "old_status": before[changed], "new_status": status[changed],
+                        "changed_at": rows["order_date"][changed]})
 
 
 def status_changes(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_id").applyInPandasWithState(
-        _status_changes, STATUS_OUT, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
+    timed = orders.withColumn("_t", event_time("order_date")).withWatermark("_t", STATUS_MEMORY)
+    return timed.groupBy("order_id").applyInPandasWithState(
+        _status_changes, STATUS_OUT, STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 #: Keyword classes of the automatic rating, first matching class wins.
@@ -414,8 +422,8 @@ def run_stream_event_aggregates(spark: SparkSession, base: str) -> DataFrame:
 
 def run_stream_events_tumbling(spark: SparkSession, base: str) -> DataFrame:
     ws, clean = _clean(spark, base, "hourly")
-    run_update(events_tumbling(clean), replace_by_key(f"{ws}/hourly", ["window_start"], HOUR_SCHEMA), f"{ws}/ck_h")
-    return read_latest(spark, f"{ws}/hourly", HOUR_SCHEMA)
+    start_append(events_tumbling(clean), f"{ws}/hourly", f"{ws}/ck_h").awaitTermination()
+    return with_open_windows(spark.read.schema(HOUR_SCHEMA).parquet(f"{ws}/hourly"), clean_event_table(spark, ws))
 
 
 def run_stream_events_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -436,10 +444,8 @@ def run_stream_trending_window(spark: SparkSession, base: str) -> DataFrame:
 
 def run_stream_sessions(spark: SparkSession, base: str) -> DataFrame:
     ws, clean = _clean(spark, base, "sessions")
-    q = clean.writeStream.foreachBatch(session_sink(f"{ws}/sessions")).option("checkpointLocation", f"{ws}/ck_s") \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
-    return read_latest(spark, f"{ws}/sessions", SESSION_SCHEMA)
+    start_append(closed_sessions(clean), f"{ws}/sessions", f"{ws}/ck_s").awaitTermination()
+    return with_open_sessions(spark.read.schema(SESSION_SCHEMA).parquet(f"{ws}/sessions"), clean_event_table(spark, ws))
 
 
 def run_stream_loyalty(spark: SparkSession, base: str) -> DataFrame:
