@@ -16,9 +16,9 @@ takes both to covered offsets. So if two runs of 50 bytes are equal, then two
 covered blocks of 30 bytes within them are equal too. First the covered blocks are
 named and sorted; blocks whose name occurs once cannot be part of a repeat. Only
 suffixes next to a repeated name go into the second sort, where neighbours are
-compared over the full length. Names are hashes. What travels are 24 bits for blocks, where
-a clash costs time only, 56 for full runs and 64 for chunks; the bucket, dealt by other bits,
-tells the rest, and buckets become more as the corpus grows.
+compared over the full length. Names are hashes. What travels are 32 bits for blocks, where
+a clash only sends more suffixes to the second sort, 56 for full runs and 64 for chunks; the bucket,
+dealt by other bits, tells the rest, and buckets become more as the corpus grows.
 
 Texts and parts of texts travel compressed, one by one. Names travel as packed arrays, one row per slice of text and bucket, and buckets
 are even whatever repeats. Equal texts take part once: for all but the smallest
@@ -58,7 +58,7 @@ _NAMES = [f.split()[0] for f in NAMES_SCHEMA.split(", ")]
 
 def _shrunk(texts: list[bytes]) -> pa.Array:
     """Each text compressed for itself; Spark's own codec hardly shrinks prose."""
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts), pa.binary())
+    return pa.array(map(zstandard.ZstdCompressor(level=5).compress, texts), pa.binary())
 
 
 def _plain(column: pa.Array) -> pa.Array:
@@ -95,14 +95,23 @@ def _hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _planes(numbers: np.ndarray, kind: str) -> bytes:
+    """All lowest bytes first, then the next ones, so that Spark's codec shrinks the empty high bytes."""
+    return np.ascontiguousarray(numbers, kind).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _numbers(value: pa.BinaryScalar, kind: str) -> np.ndarray:
+    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _squeezed(places: np.ndarray) -> bytes:
-    """Ascending places as differences, low bytes first, so that Spark's codec shrinks the rest."""
-    return np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Ascending places as differences."""
+    return _planes(np.diff(places, prepend=0), "<u4")
 
 
 def _places(value: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
+    return np.cumsum(_numbers(value, "<u4"), dtype=np.int64)
 
 
 def _chunks(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +139,7 @@ def _packed(part: Slice, slice_no: int, texts: np.ndarray, at: np.ndarray, names
         who = count = None
         if owners is not None:
             docs, n = np.unique(row_of[own], return_counts=True)
-            who, count = owners[docs].tobytes(), n.astype("<u4").tobytes()
+            who, count = _planes(owners[docs], "<i8"), _planes(n, "<u4")
         rows.append((int(b), slice_no, _name_bytes(names[own], width), _squeezed(at[own]), who, count, None, None))
     rows.append((slice_no % n_buckets, slice_no, None, None, None, None, texts.tobytes(), part.bounds.tobytes()))
     return pa.RecordBatch.from_arrays(
@@ -225,10 +234,6 @@ def _groups(batches: Iterator[pa.RecordBatch], key: int) -> Iterator[list[tuple]
         yield group
 
 
-def _numbers(values: list, kind: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in values])
-
-
 def _compare(width: int, chosen: Callable[[np.ndarray, np.ndarray | None], np.ndarray]):
     """Per bucket: keep the places whose name is chosen; rows with texts pass through."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +243,7 @@ def _compare(width: int, chosen: Callable[[np.ndarray, np.ndarray | None], np.nd
             if group:
                 names, owners = _names_from([r[2] for r in group], width), None
                 if group[0][4].is_valid:
-                    owners = np.repeat(_numbers([r[4] for r in group], "<i8"), _numbers([r[5] for r in group], "<u4"))
+                    owners = np.concatenate([np.repeat(_numbers(r[4], "<i8"), _numbers(r[5], "<u4")) for r in group])
                 hit, at = chosen(names, owners), 0
                 for row in group:
                     places = _places(row[3])
@@ -343,7 +348,7 @@ def texts_without_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     unsettled = saved(moved.join(chunks, "row", "left")
                       .select("row", "owner", F.lit(0).cast("long").alias("start"), "text", "places")
                       .mapInArrow(_parts(_unsettled), PARTS_SCHEMA), "unsettled")
-    blocks = _sorted_places(names(unsettled.select("part", "owner", "piece"), 3, _block_names, False), 3, _repeated)
+    blocks = _sorted_places(names(unsettled.select("part", "owner", "piece"), 4, _block_names, False), 4, _repeated)
     near = saved(unsettled.join(blocks.withColumnRenamed("row", "part"), "part")
                  .select("row", "owner", "start", "piece", "places").mapInArrow(_parts(_near_blocks), PARTS_SCHEMA), "near")
     starts = _sorted_places(names(near.select("part", "owner", "piece"), 7, _run_names, True), 7, _held_earlier)
