@@ -71,17 +71,23 @@ def run_refresh_marts(spark: SparkSession, base: str) -> DataFrame:
 FEATURES = ["lag_1", "lag_7", "rolling_7", "rolling_30", "weekday", "month", "series_mean"]
 
 
-def demand_features(series: DataFrame, key: str) -> DataFrame:
-    """Lags and means of the days before each day, as they are known when it is forecast."""
+def demand_model(seed: int = 7) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol="sales", maxIter=30, maxDepth=5, stepSize=0.1, seed=seed)
+
+
+def demand_features(series: DataFrame, key: str, known: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lags and means of the days before each day, as they are known when it is forecast.
+    The mean of the series covers the days that the column ``known`` marks, by default all."""
     w = Window.partitionBy(key).orderBy("date")
+    level = F.when(F.col(known), F.col("sales")) if known else F.col("sales")
     return series.select(
-        key, "date", F.col("sales").cast("double").alias("sales"),
+        key, *keep, "date", F.col("sales").cast("double").alias("sales"),
         F.coalesce(F.lag("sales", 1).over(w), F.lit(0)).cast("double").alias("lag_1"),
         F.coalesce(F.lag("sales", 7).over(w), F.lit(0)).cast("double").alias("lag_7"),
         F.coalesce(F.avg("sales").over(w.rowsBetween(-7, -1)), F.lit(0.0)).alias("rolling_7"),
         F.coalesce(F.avg("sales").over(w.rowsBetween(-30, -1)), F.lit(0.0)).alias("rolling_30"),
         F.weekday("date").cast("double").alias("weekday"), F.month("date").cast("double").alias("month"),
-        F.avg("sales").over(Window.partitionBy(key)).alias("series_mean"))
+        F.avg(level).over(Window.partitionBy(key)).alias("series_mean"))
 
 
 def recursive_model_forecast(series: DataFrame, key: str, horizon: int = 30, seed: int = 7) -> DataFrame:
@@ -90,8 +96,7 @@ def recursive_model_forecast(series: DataFrame, key: str, horizon: int = 30, see
     and feeds the next day's lags and means. The state is one row per series."""
     feats = demand_features(series, key)
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTRegressor(featuresCol="features", labelCol="sales", maxIter=30, maxDepth=5, stepSize=0.1,
-                         seed=seed).fit(vec.transform(feats))
+    model = demand_model(seed).fit(vec.transform(feats))
     w = Window.partitionBy(key).orderBy(F.col("date").desc())
     state = series.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= 30) \
         .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("date", F.col("sales").cast("double").alias("v"))))
