@@ -6,11 +6,15 @@ pieces. Stages are written as Parquet and read again in between, so a failed run
 resumes at a stage and no plan spans more than one.
 
 Ids may be missing or shared: every row is kept or dropped for itself. Only the
-count of documents that share a line goes by id.
+count of documents that share a line goes by id. Other columns than those of
+documents are kept as they are, whatever their names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,21 @@ from atelier.llm.packing import pack_documents
 from atelier.llm.simhash import near_duplicate_groups
 from atelier.llm.storage import read_table, saved
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _with_other_columns_apart(stage: Stage) -> Stage:
+    """The stage sees columns that do not belong to documents under neutral names, so
+    that none of them clashes with a column that the stage adds."""
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        neutral = [c if c in DOCUMENT_COLUMNS else f"other_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*neutral), folder).toDF(*docs.columns)
+    return apart
+
 
+@_with_other_columns_apart
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with letters; a missing label is filled in where labels of other
     documents tell the language, and stays null otherwise."""
@@ -30,6 +48,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return known.withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
+@_with_other_columns_apart
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the lines that many documents share. Documents left without
     any text go."""
@@ -43,6 +62,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
+@_with_other_columns_apart
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates; one
     without an id only where the whole group has none."""
@@ -55,6 +75,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
+@_with_other_columns_apart
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     rows = _numbered(docs)
@@ -65,7 +86,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of all remaining documents with their place in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs.select("doc_id", "text"))
 
 
 STAGES = [
