@@ -258,7 +258,10 @@ def region_links(rows: DataFrame) -> DataFrame:
         if homes and region is None:
             yield _link_batch(Region(*zip(*homes)).inner_links())
 
-    dealt = rows.select("cell", "visits", "number", "joined", "shingles").repartition("cell").sortWithinPartitions("cell", "visits")
+    # Rows that a join has dealt by region already would not be dealt again by the same value, and adaptive
+    # execution may then spread a region over tasks. A hash of the cell is always dealt anew.
+    dealt = (rows.select(F.xxhash64("cell").alias("cell"), "visits", "number", "joined", "shingles")
+             .repartition("cell").sortWithinPartitions("cell", "visits"))
     return dealt.mapInArrow(search, "a long, b long")
 
 
@@ -267,10 +270,9 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _by_size(members: DataFrame, region_sets: int) -> tuple[DataFrame, DataFrame]:
-    """Members of regions that one task joins, and of larger ones."""
-    sized = members.join(members.groupBy("region").agg(F.count(F.lit(1)).alias("members")), "region")
-    return tuple(sized.where(F.col("members") <= region_sets if small else F.col("members") > region_sets).drop("members")
-                 for small in (True, False))
+    """Members of regions that one task joins, and of larger ones. Large regions are few, so they are broadcast."""
+    large = F.broadcast(members.groupBy("region").count().where(F.col("count") > region_sets).select("region"))
+    return members.join(large, "region", "left_anti"), members.join(large, "region", "left_semi")
 
 
 def set_links(members: DataFrame, region_sets: int = REGION_SETS) -> DataFrame:

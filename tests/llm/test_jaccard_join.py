@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from atelier.llm.jaccard_join import similar_documents
+from atelier.llm.components import components
+from atelier.llm.jaccard_join import set_links, similar_documents
+from atelier.llm.storage import saved
 
 SCHEMA = "doc_id long, text string, region long, number string"
 
@@ -53,6 +55,24 @@ def test_links_match_all_pairs(spark, region_sets):
     assert sorted(found, key=repr) == sorted(expected(docs), key=repr)
 
 
+def test_a_region_spread_over_partitions_is_joined_as_one(spark):
+    """Joins planned by sorting and run as broadcasts leave rows where they were read."""
+    rows = [(i % 3, i, [1000 * (i % 3) + s for s in range(40)] + [-i - 1]) for i in range(120)]
+    members = saved(spark.createDataFrame(rows, "region long, number long, shingles array<long>")
+                    .selectExpr("region", "region AS set", "number", "shingles").repartition(8), "test-members")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "2KB", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.files.openCostInBytes": "128MB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        roots = {r.node: r.root for r in components(set_links(members)).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert roots == {i: i % 3 for i in range(3, 120)}
+
+
 def test_empty_tables(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     assert similar_documents(spark.createDataFrame([(1, None, 1, "x")], SCHEMA)).collect() == [(1, 0, 1)]
