@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from atelier.operators import knn
+from atelier.operators import clustering, knn
 
 
 @pytest.mark.parametrize("tile", [3, 4096])
@@ -45,3 +45,30 @@ def test_few_vectors_and_none(spark):
     one = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "id long, v array<float>")
     assert {(r.id, r.rank) for r in knn.approx_top_k(one, "id", "v", 5).collect()} == {(i, r) for i in (1, 2, 3) for r in (1, 2)}
     assert knn.approx_top_k(one.limit(0), "id", "v", 5).count() == 0
+
+
+def test_rows_travel_to_few_blocks():
+    """Twice the blocks would mean twice the rows to send."""
+    assert knn.block_count(0, 0, 4096) == 1
+    assert knn.block_count(20_000, 640_000, 4096) == 5
+    assert knn.block_count(700_000, 700_000 * 32, 4096) == 12
+
+
+def test_blocks_of_several_tiles_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(knn, "BUSY_BLOCKS", 2)
+    rng = np.random.default_rng(8)
+    points = rng.standard_normal((150, 3))
+    labels = rng.integers(0, 3, len(points))
+    frame = spark.createDataFrame([(i, p.tolist(), *p.tolist(), int(g)) for i, (p, g) in enumerate(zip(points, labels))],
+                                  "id long, v array<double>, x double, y double, z double, label long")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T - 9 * np.eye(len(unit))
+    found = {(r.id, r["rank"]): r.other_id for r in knn.exact_top_k(frame, "id", "v", 4, block_rows=16).collect()}
+    assert found == {(i, n + 1): int(j) for i in range(len(unit)) for n, j in enumerate(np.argsort(-near[i])[:4])}
+    away = np.linalg.norm(points[:, None] - points[None], axis=2)
+    means = np.array([[away[i, labels == g].sum() / ((labels == g).sum() - (g == labels[i])) for g in range(3)]
+                      for i in range(len(points))])
+    own = means[np.arange(len(points)), labels]
+    means[np.arange(len(points)), labels] = np.inf
+    expected = ((means.min(1) - own) / np.maximum(means.min(1), own)).mean()
+    assert clustering.silhouette_euclidean(frame, "id", "label", ["x", "y", "z"], block_rows=16) == pytest.approx(expected)
