@@ -72,3 +72,13 @@ def test_blocks_of_several_tiles_give_the_same_result(spark, monkeypatch):
     means[np.arange(len(points)), labels] = np.inf
     expected = ((means.min(1) - own) / np.maximum(means.min(1), own)).mean()
     assert clustering.silhouette_euclidean(frame, "id", "label", ["x", "y", "z"], block_rows=16) == pytest.approx(expected)
+
+
+def test_sets_with_most_common_members_come_first(spark):
+    """A large set shares most members with all others, though its cosine with them is low."""
+    sets = {1: [1, 2, 3], 2: [1, 2], 3: [3], 4: list(range(1, 200)), 5: [500]}
+    frame = spark.createDataFrame(list(sets.items()), "id long, members array<long>")
+    found = {(r.id, r.rank): (r.other_id, r.common)
+             for r in knn.exact_top_k(frame, "id", "members", 2, binary=True, by_common=True).collect()}
+    assert found == {(1, 1): (4, 3), (1, 2): (2, 2), (2, 1): (1, 2), (2, 2): (4, 2), (3, 1): (1, 1), (3, 2): (4, 1),
+                     (4, 1): (1, 3), (4, 2): (2, 2)}
