@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from atelier.operators import clustering, knn
+from atelier.plans import recommend
 
 
 @pytest.mark.parametrize("tile", [3, 4096])
@@ -82,3 +83,11 @@ def test_sets_with_most_common_members_come_first(spark):
              for r in knn.exact_top_k(frame, "id", "members", 2, binary=True, by_common=True).collect()}
     assert found == {(1, 1): (4, 3), (1, 2): (2, 2), (2, 1): (1, 2), (2, 2): (4, 2), (3, 1): (1, 1), (3, 2): (4, 1),
                      (4, 1): (1, 3), (4, 2): (2, 2)}
+
+
+def test_offers_are_summed_and_owned_articles_left_out(spark):
+    offers = spark.createDataFrame([(1, [10, 11, 12], [None, 0.5, 0.25]), (1, [11, 12, 10], [None, 0.5, 2.0]), (2, [11], [1.0])],
+                                   "_u long, _cs array<long>, _ss array<double>")
+    assert sorted(tuple(r) for r in recommend.unseen_scores(offers).collect()) == [(1, 12, 0.75), (2, 11, 1.0)]
+    plan = recommend.unseen_scores(offers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
