@@ -75,6 +75,27 @@ def test_blocks_of_several_tiles_give_the_same_result(spark, monkeypatch):
     assert clustering.silhouette_euclidean(frame, "id", "label", ["x", "y", "z"], block_rows=16) == pytest.approx(expected)
 
 
+def test_labellings_share_one_comparison_of_the_points(spark):
+    """Each score is the same as alone; a cluster of one point counts as 0."""
+    rng = np.random.default_rng(9)
+    points, many = rng.standard_normal((90, 2)), rng.integers(0, 4, 90)
+    labels = np.column_stack([many, 5 * (points[:, 0] > 0), np.arange(90) == 7])
+    frame = spark.createDataFrame([(f"c{i}", *p.tolist(), *map(int, own)) for i, (p, own) in enumerate(zip(points, labels))],
+                                  "id string, x double, y double, a long, b long, c long")
+    away = np.linalg.norm(points[:, None] - points[None], axis=2)
+
+    def expected(own):
+        total = 0.0
+        for i, label in enumerate(own):
+            inside = (own == label) & (np.arange(len(own)) != i)
+            if inside.any():
+                a, b = away[i, inside].mean(), min(away[i, own == g].mean() for g in set(own) - {label})
+                total += (b - a) / max(a, b)
+        return total / len(own)
+    found = clustering.silhouettes(frame, "id", ["a", "b", "c"], ["x", "y"], block_rows=16)
+    assert found == pytest.approx([expected(own) for own in labels.T])
+
+
 def test_sets_with_most_common_members_come_first(spark):
     """A large set shares most members with all others, though its cosine with them is low."""
     sets = {1: [1, 2, 3], 2: [1, 2], 3: [3], 4: list(range(1, 200)), 5: [500]}
