@@ -1,8 +1,10 @@
-"""Steps of customer segmentation."""
+"""Segmentation reads the behaviour features several times, so they are computed once."""
 
 import numpy as np
+import pytest
 
 from atelier.operators import clustering
+from atelier.plans import segments
 
 
 def test_components_of_several_mixtures_are_those_of_each(spark):
@@ -13,3 +15,22 @@ def test_components_of_several_mixtures_are_those_of_each(spark):
     for name, model in models.items():
         alone = {r.customer_id: r.component for r in clustering.mixture_labels(frame, model, "customer_id").collect()}
         assert alone == {c: r[name] for c, r in both.items()}
+
+
+class Read(Exception):
+    """Ends a run where the features are read."""
+
+
+@pytest.mark.parametrize("run, reader", [
+    ("run_customer_segmentation", "customer_segments"),
+])
+def test_features_are_not_computed_at_each_reading(spark, small_dir, monkeypatch, run, reader):
+    read = []
+
+    def reading(*frames):
+        read.extend(frames)
+        raise Read
+    monkeypatch.setattr(segments, reader, reading)
+    with pytest.raises(Read):
+        getattr(segments, run)(spark, small_dir)
+    assert read and not any("Exchange" in f._jdf.queryExecution().executedPlan().toString() for f in read)
