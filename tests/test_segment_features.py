@@ -24,6 +24,7 @@ class Read(Exception):
 @pytest.mark.parametrize("run, reader", [
     ("run_customer_segmentation", "customer_segments"),
     ("run_segment_overview", "customer_segments"),
+    ("run_segment_members", "customer_segments"),
 ])
 def test_features_are_not_computed_at_each_reading(spark, small_dir, monkeypatch, run, reader):
     read = []
