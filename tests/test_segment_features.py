@@ -27,6 +27,7 @@ class Read(Exception):
     ("run_segment_members", "customer_segments"),
     ("run_standardize_features", "standardize_features"),
     ("run_pca_projection", "pca_projection"),
+    ("run_feature_summary", "feature_summary"),
 ])
 def test_features_are_not_computed_at_each_reading(spark, small_dir, monkeypatch, run, reader):
     read = []
