@@ -1,6 +1,8 @@
 """Evaluation and affinity read all sales as rarely as they can."""
 
-from atelier.plans import recommend
+import pytest
+
+from atelier.plans import evaluate, recommend
 from atelier.sources.tables import Shop
 
 
@@ -11,3 +13,15 @@ def _plan(frame) -> str:
 def test_days_are_chosen_before_copies_are_dropped(spark, small_dir):
     for part in recommend.temporal_split(Shop(spark, small_dir).transactions)[:2]:
         assert _plan(part).index("Aggregate") < _plan(part).index("Filter")
+
+
+def test_similarity_reads_stored_buyers(spark, small_dir, monkeypatch):
+    class Read(Exception):
+        """Ends the run where buyers are read."""
+
+    def reading(buyers, *_):
+        assert "Relation" not in _plan(buyers)
+        raise Read
+    monkeypatch.setattr(evaluate, "cosine_from_counts", reading)
+    with pytest.raises(Read):
+        evaluate.diversity(Shop(spark, small_dir).transactions)
