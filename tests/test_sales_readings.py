@@ -1,5 +1,7 @@
 """Evaluation and affinity read all sales as rarely as they can."""
 
+import datetime as dt
+
 import pytest
 
 from atelier.plans import evaluate, recommend
@@ -25,3 +27,16 @@ def test_similarity_reads_stored_buyers(spark, small_dir, monkeypatch):
     monkeypatch.setattr(evaluate, "cosine_from_counts", reading)
     with pytest.raises(Read):
         evaluate.diversity(Shop(spark, small_dir).transactions)
+
+
+def test_affinity_counts_sales_and_events_together(spark):
+    """A sale delivered twice counts once; the sales are read for the pairs and for the trend only."""
+    day = dt.date(2024, 1, 1)
+    sales = spark.createDataFrame([(1, day, "c", "1"), (1, day, "c", "1"), (2, day, "c", "2"), (3, day, "c", "2"), (4, day, "d", "1")],
+                                  "transaction_id long, t_dat date, customer_id string, article_id string")
+    events = spark.createDataFrame([(1, "c", "1", "view"), (2, "c", "3", "view"), (3, "c", "3", "view"), (4, None, "3", "view")],
+                                   "event_id long, customer_id string, article_id string, event_type string")
+    scores = recommend.affinity_scores(sales, events)
+    assert sorted((r.customer_id, int(r.article_id), r.cf_score, r.event_score, r.trend_score) for r in scores.collect()) == [
+        ("c", 1, 0.5, 0.5, 1.0), ("c", 2, 1.0, None, 1.0), ("c", 3, None, 1.0, None), ("d", 1, 1.0, None, 1.0)]
+    assert _plan(scores).count("Join") == 1
