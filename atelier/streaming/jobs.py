@@ -295,7 +295,11 @@ def initial_stock(articles: DataFrame) -> DataFrame:
 STATUS_OUT = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("old_status", T.StringType()),
                            T.StructField("new_status", T.StringType()),
                            T.StructField("changed_at", T.TimestampNTZType())])
-STATUS_STATE = T.StructType([T.StructField("status", T.StringType())])
+#: The orders of a group with their newest status and its time in milliseconds, as three lists.
+STATUS_STATE = T.StructType([T.StructField("order_ids", T.ArrayType(T.LongType())),
+                             T.StructField("statuses", T.ArrayType(T.StringType())),
+                             T.StructField("seen", T.ArrayType(T.LongType()))])
+STATUS_GROUPS = 1024
 
 
 #: An order without news for so long, by order dates, is forgotten, so that state does not pile up.
@@ -303,30 +307,46 @@ STATUS_MEMORY = "180 days"
 
 
 def _status_changes(key, frames, state):
-    """Per order: a change whenever the status differs from the one before, spelling aside,
-    and the first status. A missing status is a status of its own."""
-    if state.hasTimedOut:
+    """Per order of a group: a change whenever the status differs from the one before, spelling
+    aside, and the first status. A missing status is a status of its own."""
+    known = pd.DataFrame(dict(zip(("order_id", "payment_status", "seen"), state.get if state.exists else ([], [], []))))
+    known = known.astype({"order_id": "int64", "payment_status": object, "seen": "int64"}).assign(old=True)
+    watermark = state.getCurrentWatermarkMs()
+    if not state.hasTimedOut:
+        rows = pd.concat(list(frames))
+        # Orders without an id have a group of their own.
+        rows["order_id"] = rows["order_id"].fillna(0).astype("int64")
+        rows["payment_status"] = rows["payment_status"].astype(object).where(rows["payment_status"].notna(), None)
+        rows["seen"] = rows["order_date"].astype("datetime64[ms]").fillna(pd.Timestamp(watermark, unit="ms")).astype("int64")
+        rows = rows.sort_values(["order_id", "order_date"], kind="stable").assign(old=False)
+        every = pd.concat([known, rows]) if len(known) else rows
+        every = every.sort_values("order_id", kind="stable", ignore_index=True)
+        first = every["order_id"] != every["order_id"].shift(1)
+        before = every["payment_status"].shift(1).astype(object).where(~first, None)
+
+        def plain(values):
+            return values.map(lambda v: "" if pd.isna(v) else v.strip().lower())
+        changed = ~every["old"] & (first | (plain(every["payment_status"]) != plain(before)))
+        found = every[changed]
+        yield pd.DataFrame({"order_id": found["order_id"] if key[0] >= 0 else None, "old_status": before[changed],
+                            "new_status": found["payment_status"], "changed_at": found["order_date"]})
+        known = every.drop_duplicates("order_id", keep="last")
+    # The watermark stays STATUS_MEMORY behind the newest order.
+    known = known[known["seen"] >= watermark]
+    if known.empty:
         state.remove()
         return
-    rows = pd.concat(list(frames)).sort_values("order_date", kind="stable")
-    status = rows["payment_status"].astype(object).where(rows["payment_status"].notna(), None)
-    before = status.shift(1)
-    before.iloc[0] = state.get[0] if state.exists else None
-
-    def plain(values):
-        return values.map(lambda v: "" if pd.isna(v) else v.strip().lower())
-    changed = plain(status) != plain(before)
-    changed.iloc[0] |= not state.exists
-    state.update((status.iloc[-1],))
-    # The watermark stays STATUS_MEMORY behind the newest order.
-    state.setTimeoutTimestamp(int(rows["order_date"].iloc[-1].timestamp() * 1000) + 1)
-    yield pd.DataFrame({"order_id": key[0], "old_status": before[changed], "new_status": status[changed],
-                        "changed_at": rows["order_date"][changed]})
+    statuses = known["payment_status"].astype(object).where(known["payment_status"].notna(), None)
+    state.update((known["order_id"].tolist(), statuses.tolist(), known["seen"].tolist()))
+    state.setTimeoutTimestamp(int(known["seen"].min()) + 1)
 
 
 def status_changes(orders: DataFrame) -> DataFrame:
-    timed = orders.withColumn("_t", event_time("order_date")).withWatermark("_t", STATUS_MEMORY)
-    return timed.groupBy("order_id").applyInPandasWithState(
+    """Changes of each order's payment status. Orders are followed in groups, as a call for
+    every single order would take longer than its work."""
+    group = F.when(F.col("order_id").isNull(), -1).otherwise(F.pmod(F.xxhash64("order_id"), F.lit(STATUS_GROUPS)).cast("int"))
+    timed = orders.select("order_id", "payment_status", "order_date", event_time("order_date").alias("_t"), group.alias("_group"))
+    return timed.withWatermark("_t", STATUS_MEMORY).groupBy("_group").applyInPandasWithState(
         _status_changes, STATUS_OUT, STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 

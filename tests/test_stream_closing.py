@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pandas as pd
+
 from atelier.streaming import jobs
 
 START = dt.datetime(2024, 7, 1)
@@ -64,3 +66,40 @@ def test_status_changes_ignore_spelling_and_survive_a_restart(spark, tmp_path):
     found = {(r.order_id, r.old_status, r.new_status) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert found == {(1, None, "pending"), (1, "pending", "Paid"), (2, None, None), (3, None, "paid"),
                      (1, "paid ", "refunded"), (2, None, "paid")}
+
+
+class HeldState:
+    """Stands in for the state of one group; keeps what it is given."""
+
+    hasTimedOut, exists, get, watermark = False, False, None, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def remove(self):
+        self.get, self.exists = None, False
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.watermark
+        self.timeout = at
+
+
+def test_one_call_follows_many_orders_and_forgets_old_ones():
+    state = HeldState()
+
+    def feed(*rows):
+        frame = pd.DataFrame([(i, s, START + dt.timedelta(days=d)) for i, s, d in rows],
+                             columns=["order_id", "payment_status", "order_date"])
+        out = pd.concat(jobs._status_changes((0,), iter([frame]), state))
+        return [(r.order_id, r.old_status, r.new_status) for r in out.itertuples()]
+    assert feed((8, "paid", 1), (7, "pending", 0), (8, "pending", 0)) == [
+        (7, None, "pending"), (8, None, "pending"), (8, "pending", "paid")]
+    assert feed((7, "Pending ", 2), (9, None, 2)) == [(9, None, None)]
+    state.watermark = int(pd.Timestamp(START + dt.timedelta(days=1, hours=1)).timestamp() * 1000)
+    state.hasTimedOut = True
+    assert list(jobs._status_changes((0,), iter([]), state)) == [] and sorted(state.get[0]) == [7, 9]
+    state.hasTimedOut = False
+    assert feed((8, "paid", 3), (7, "paid", 3)) == [(7, "Pending ", "paid"), (8, None, "paid")]
