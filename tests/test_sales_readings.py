@@ -40,3 +40,13 @@ def test_affinity_counts_sales_and_events_together(spark):
     assert sorted((r.customer_id, int(r.article_id), r.cf_score, r.event_score, r.trend_score) for r in scores.collect()) == [
         ("c", 1, 0.5, 0.5, 1.0), ("c", 2, 1.0, None, 1.0), ("c", 3, None, 1.0, None), ("d", 1, 1.0, None, 1.0)]
     assert _plan(scores).count("Join") == 1
+
+
+def test_lists_come_from_sales_with_copies(spark):
+    """Popularity counts a sale delivered twice once, without its customer."""
+    sales = spark.createDataFrame([(1, "c", "a"), (1, "c", "a"), (1, "c", "a"), (2, "c", "b"), (3, "d", "b"), (4, "d", "d")],
+                                  "transaction_id long, customer_id string, article_id string")
+    ranks = evaluate.popularity_ranks(sales)
+    assert {(r.article_id, r.purchases, r.prank) for r in ranks.collect()} == {("b", 2, 1), ("a", 1, 2), ("d", 1, 3)}
+    users = spark.createDataFrame([("c",)], "customer_id string")
+    assert [tuple(r) for r in evaluate.standin_lists(sales, users).collect()] == [("c", 1, "d")]
