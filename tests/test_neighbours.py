@@ -112,3 +112,13 @@ def test_offers_are_summed_and_owned_articles_left_out(spark):
     assert sorted(tuple(r) for r in recommend.unseen_scores(offers).collect()) == [(1, 12, 0.75), (2, 11, 1.0)]
     plan = recommend.unseen_scores(offers)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_rows_meet_each_block_once(spark):
+    """A row sent as a query and again as a candidate would travel twice as far."""
+    frame = spark.range(640).selectExpr("id", "array(cast(id as double), 1.0D) AS v")
+    sent = knn.exact_top_k(frame, "id", "v", 3, block_rows=64)._jdf.queryExecution().optimizedPlan().toString()
+    assert sent.count("Generate explode") == 1 and "Union" not in sent
+    some = knn.exact_top_k(frame, "id", "v", 3, block_rows=64, queries=frame.where("id < 20"))
+    whole = {(r.id, r.rank): r.other_id for r in knn.exact_top_k(frame, "id", "v", 3, block_rows=64).collect()}
+    assert len(whole) == 3 * 640 and all(whole[r.id, r.rank] == r.other_id for r in some.collect())
