@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from atelier.functions.ids import canonical_article_id
 from atelier.functions.pricing import shop_price
 from atelier.operators.cooccurrence import pair_counts
+from atelier.operators import tfidf
 from atelier.operators.knn import exact_top_k
 from atelier.operators.quantiles import exact_quantiles
 from atelier.operators.ranking import exact_ntile, global_row_number, top_n_per_group
@@ -134,3 +135,15 @@ def test_id_repair_and_shop_price_boundaries(spark):
     assert got == [("0123456789", 3990.0), ("0123456789", 3490.0), ("0000000042", 0.0),
                    ("01234567890", 100.0), (None, None)]
     assert math.isclose(got[1][1], 990 + 2500)
+
+
+def test_ngrams_evaluate_the_tokens_once_per_text(spark):
+    """Short texts have no longer n-grams, and no step repeats the tokens for each position."""
+    texts = spark.createDataFrame([(1, "red wool hat"), (2, "hat"), (3, None)], "id long, text string")
+    grams = texts.select("id", tfidf.ngram_array(tfidf.token_array(F.col("text")), (1, 3)).alias("g"))
+    assert {r.id: r.g for r in grams.collect()} == {
+        1: ["red", "wool", "hat", "red wool", "wool hat", "red wool hat"], 2: ["hat"], 3: []}
+    weights = tfidf.tfidf(texts, "id", "text")
+    vectors = {r.id: r.vector for r in tfidf.dense_vectors(weights, "id").collect()}
+    found = {(r.id, ["hat", "red", "wool"].index(r.term)): r.weight for r in weights.collect()}
+    assert vectors == {i: [found.get((i, n), 0.0) for n in range(3)] for i in (1, 2)}
